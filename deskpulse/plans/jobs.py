@@ -13,8 +13,11 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import alerts, approx, cleaning, dimensions, forecasting, measures, quality, reports, runlog, scoring
+from ..operators import alerts, approx, cleaning, dimensions, facts, forecasting, measures, quality, reports, runlog, scoring
+from ..sources.schemas import conform
 from ..sources.tables import SourceTables
+from ..sources.warehouse import Warehouse, scratch_dir
+from . import loads
 from .star import StarBuild
 
 # Business parameters of the standard runs.
@@ -316,3 +319,73 @@ def call_volume_forecast_model(spark: SparkSession, tables_dir: str) -> DataFram
 def sla_breach_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = star(spark, tables_dir)
     return forecasting.sla_breach_risk(s.clean_tickets, s.roster)
+
+
+# --------------------------------------------------------------------------- stateful jobs
+# Each runs against a new warehouse under the session's shared folder and
+# returns what it stored, read back from that warehouse.
+
+
+def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    return Warehouse(spark, scratch_dir(spark, purpose))
+
+
+def init_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.init_warehouse(_warehouse(spark, "init-warehouse"))
+
+
+def ingest_call_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "ingest-calls")
+    loads.land_feed(wh, SourceTables(spark, tables_dir).call_feed, "call_feed")
+    return loads.read_raw(wh, "call_feed")
+
+
+def ingest_ticket_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "ingest-tickets")
+    loads.land_feed(wh, SourceTables(spark, tables_dir).ticket_feed, "ticket_feed")
+    return loads.read_raw(wh, "ticket_feed")
+
+
+def reload_silver_calls_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "reload-calls")
+    return loads.reload_clean_calls(wh, SourceTables(spark, tables_dir).call_feed, RUN_DATE)
+
+
+def reload_silver_tickets_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "reload-tickets")
+    return loads.reload_clean_tickets(wh, SourceTables(spark, tables_dir).ticket_feed, RUN_DATE)
+
+
+def reload_call_fact_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "reload-call-fact")
+    s = star(spark, tables_dir)
+    key = int(SCORE_DATE.strftime("%Y%m%d"))
+    loads.reload_fact_days(wh, s.call_fact.where(F.col("date_sk") == key), "fact_calls", [SCORE_DATE])
+    return loads.read_fact(wh, "fact_calls").where(F.col("date_sk") == key).select(*facts.CALL_FACT_COLUMNS)
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = SourceTables(spark, tables_dir)
+    wh = _warehouse(spark, "daily-refresh")
+    loads.bootstrap(wh, src.call_feed, src.ticket_feed, src.roster_extract, src.agent_dim, src.department_dim, RUN_DATE)
+    return loads.daily_refresh(wh, RUN_DATE)
+
+
+def extract_roster_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = SourceTables(spark, tables_dir)
+    wh = _warehouse(spark, "roster-extract")
+    wh.write_version(conform(src.source_marks, "source_marks"), "control", "source_marks")
+    loads.extract_roster(wh, src.roster_extract, ROSTER_CUTOFF)
+    return loads.read_raw(wh, "roster_extract").drop("load_date")
+
+
+def advance_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = SourceTables(spark, tables_dir)
+    wh = _warehouse(spark, "watermarks")
+    wh.write_version(conform(src.source_marks, "source_marks"), "control", "source_marks")
+    return loads.advance_marks(wh, src.run_log)
+
+
+def sla_alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = star(spark, tables_dir)
+    return loads.send_sla_digest(_warehouse(spark, "outbox"), s.clean_tickets, s.roster, RUN_DATE)
