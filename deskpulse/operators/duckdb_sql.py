@@ -17,10 +17,9 @@ from __future__ import annotations
 def _half_up(num: str, den: str, places: int) -> str:
     """Exact a/b rounded half away from zero to ``places`` decimals, as a DECIMAL(38, places)."""
     scale = 10**places
-    return (
-        f"(CAST(sign({num}) * ((2 * abs(CAST({num} AS HUGEINT)) * {scale} + ({den})) // (2 * ({den}))) AS DECIMAL(38,0))"
-        f" * CAST(1 AS DECIMAL(38,{places})) / {scale})"
-    )
+    n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
+    whole = f"sign({n}) * sign({d}) * ((2 * abs({n}) * {scale} + abs({d})) // (2 * abs({d})))"
+    return f"(CAST({whole} AS DECIMAL(38,0)) * CAST(1 AS DECIMAL(38,{places})) / {scale})"
 
 
 def _dec(text: str, precision: int, scale: int) -> str:
@@ -55,12 +54,13 @@ def _trunc6_round(sum_expr: str, count_expr: str, places: int, precision: int, s
 
 # --------------------------------------------------------------------------- clean layer
 
-CLEAN_CALLS_CTES = f"""
+def clean_calls_ctes(source: str = "call_feed") -> str:
+    return f"""
 call_text AS (
   SELECT raw_id, loaded_at, trim(agent_id) AS a, regexp_replace(trim(call_date), '[T ].*$', '') AS d,
          trim(calls_offered) AS o, trim(calls_handled) AS h, trim(calls_abandoned) AS ab,
          trim(avg_handle_time_sec) AS t, trim(avg_hold_time_sec) AS hd, trim(csat_score) AS c
-  FROM call_feed),
+  FROM {source}),
 call_typed AS (
   SELECT raw_id, loaded_at, {_id('a')} AS agent_id, {_business_date('d')} AS call_date,
          {_int('o')} AS p_offered, {_int('h')} AS p_handled, {_int('ab')} AS p_abandoned,
@@ -92,13 +92,14 @@ clean_calls AS (
   QUALIFY row_number() OVER (PARTITION BY agent_id, call_date ORDER BY loaded_at DESC, raw_id DESC) = 1)
 """
 
-CLEAN_TICKETS_CTES = f"""
+def clean_tickets_ctes(source: str = "ticket_feed") -> str:
+    return f"""
 ticket_text AS (
   SELECT raw_id, loaded_at, NULLIF(trim(ticket_id), '') AS source_ticket_id, trim(agent_id) AS a,
          regexp_replace(trim(ticket_date), '[T ].*$', '') AS d, upper(NULLIF(trim(priority), '')) AS priority,
          NULLIF(trim(ticket_type), '') AS ticket_type, upper(NULLIF(trim(status), '')) AS status,
          trim(resolution_time_hrs) AS rh, trim(sla_target_hrs) AS st, trim(csat_rating) AS cr
-  FROM ticket_feed),
+  FROM {source}),
 ticket_typed AS (
   SELECT raw_id, loaded_at, source_ticket_id, {_id('a')} AS agent_id, {_business_date('d')} AS ticket_date,
          priority, ticket_type, status, {_dec('rh', 6, 2)} AS resolution_time_hrs, {_dec('st', 6, 2)} AS sla_target_hrs,
@@ -118,7 +119,7 @@ clean_tickets AS (
 """
 
 
-def clean_roster_ctes(run_date: str) -> str:
+def clean_roster_ctes(run_date: str, source: str = "roster_extract") -> str:
     return f"""
 roster_typed AS (
   SELECT {_id('trim(employee_id)')} AS employee_id, NULLIF(trim(employee_name), '') AS employee_name,
@@ -128,7 +129,7 @@ roster_typed AS (
          {_dec('trim(monthly_income)', 10, 2)} AS monthly_income,
          CASE WHEN lower(trim(is_active)) IN ('0', 'false') THEN false ELSE true END AS is_active,
          modified_date, loaded_at
-  FROM roster_extract),
+  FROM {source}),
 clean_roster AS (
   SELECT employee_id, employee_name, department, job_role, hire_date, monthly_income, is_active,
          CAST(date_diff('day', hire_date, DATE '{run_date}') AS INTEGER) AS tenure_days, modified_date
@@ -140,16 +141,24 @@ clean_roster AS (
 
 ROSTER_RUN_DATE = "2024-07-01"
 
+CLEAN_CALLS_CTES = clean_calls_ctes()
+CLEAN_TICKETS_CTES = clean_tickets_ctes()
 CLEAN_CALLS_SQL = f"WITH {CLEAN_CALLS_CTES} SELECT * FROM clean_calls"
 CLEAN_TICKETS_SQL = f"WITH {CLEAN_TICKETS_CTES} SELECT * FROM clean_tickets"
 CLEAN_ROSTER_SQL = f"WITH {clean_roster_ctes(ROSTER_RUN_DATE)} SELECT * FROM clean_roster"
 
 # --------------------------------------------------------------------------- dimensions and facts
 
-STAR_CTES = f"""
-{CLEAN_CALLS_CTES},
-{CLEAN_TICKETS_CTES},
-{clean_roster_ctes(ROSTER_RUN_DATE)},
+def star_ctes(run_date: str = ROSTER_RUN_DATE, cutoff: str | None = None) -> str:
+    """Clean layer, upserted dimensions, facts and daily scores; optionally only rows landed before ``cutoff``."""
+    landed = f"WHERE loaded_at < TIMESTAMPTZ '{cutoff}'" if cutoff else ""
+    return f"""
+cf AS (SELECT * FROM call_feed {landed}),
+tf AS (SELECT * FROM ticket_feed {landed}),
+rf AS (SELECT * FROM roster_extract {landed}),
+{clean_calls_ctes("cf")},
+{clean_tickets_ctes("tf")},
+{clean_roster_ctes(run_date, "rf")},
 roster_src AS (
   SELECT CAST(employee_id AS BIGINT) AS agent_id, employee_name, department, job_role, hire_date, tenure_days,
          CASE WHEN tenure_days < 365 THEN '<1yr' WHEN tenure_days < 1095 THEN '1-3yr'
@@ -174,7 +183,7 @@ agent_dim_new AS (
   UNION ALL
   SELECT (SELECT coalesce(max(agent_sk), 0) FROM agent_dim) + row_number() OVER (ORDER BY agent_id),
          agent_id, employee_name, department, job_role, hire_date, tenure_days, tenure_band, monthly_income,
-         is_active, DATE '{ROSTER_RUN_DATE}', true
+         is_active, DATE '{run_date}', true
   FROM roster_src WHERE agent_id NOT IN (SELECT agent_id FROM agent_dim WHERE is_current)),
 roster_depts AS (
   SELECT upper(department) AS dkey, min(department) AS department_name FROM clean_roster GROUP BY 1),
@@ -248,6 +257,9 @@ kpi AS (
   FROM composite)
 """
 
+
+STAR_CTES = star_ctes()
+
 UPSERT_AGENT_DIM_SQL = f"WITH {STAR_CTES} SELECT * FROM agent_dim_new"
 UPSERT_DEPARTMENT_DIM_SQL = f"WITH {STAR_CTES} SELECT * FROM dept_dim_new"
 LOAD_CALL_FACT_SQL = f"WITH {STAR_CTES} SELECT * FROM call_fact"
@@ -261,6 +273,380 @@ FROM kpi k JOIN agent_dim_new a ON a.agent_sk = k.agent_sk JOIN dept_dim_new d O
 WHERE k.date_sk = 20240305
 ORDER BY k.rank_overall, a.agent_id LIMIT 10"""
 
+# --------------------------------------------------------------------------- measure model
+
+MODEL_CTES = f"""
+{CLEAN_CALLS_CTES},
+{CLEAN_TICKETS_CTES},
+{clean_roster_ctes(ROSTER_RUN_DATE)},
+calls_m AS (
+  SELECT c.*, upper(r.department) AS department, r.employee_name, CAST(date_trunc('month', c.call_date) AS DATE) AS month
+  FROM clean_calls c LEFT JOIN clean_roster r ON r.employee_id = c.agent_id),
+tickets_m AS (
+  SELECT t.*, upper(r.department) AS department, r.employee_name, CAST(date_trunc('month', t.ticket_date) AS DATE) AS month
+  FROM clean_tickets t LEFT JOIN clean_roster r ON r.employee_id = t.agent_id)
+"""
+
+
+def _pooled(keys: list[str], where: str = "TRUE") -> str:
+    """Calls and tickets aggregated separately at ``keys`` and full-outer joined (NULL keys match)."""
+    k = ", ".join(keys)
+    on = " AND ".join(f"ca.{c} IS NOT DISTINCT FROM ta.{c}" for c in keys)
+    pick = ", ".join(f"coalesce(ca.{c}, ta.{c}) AS {c}" for c in keys)
+    return f"""
+SELECT {pick},
+       coalesce(ca.o, 0) AS o, coalesce(ca.h, 0) AS h, coalesce(ca.ab, 0) AS ab, coalesce(ca.aht_sum, 0) AS aht_sum,
+       coalesce(ca.n_calls, 0) AS n_calls, coalesce(ta.n_t, 0) AS n_t, coalesce(ta.met, 0) AS met,
+       coalesce(ta.res, 0) AS res, ta.rs AS rs, coalesce(ta.rn, 0) AS rn
+FROM (SELECT {k}, sum(calls_offered) AS o, sum(calls_handled) AS h, sum(calls_abandoned) AS ab,
+             sum(avg_handle_time_sec) AS aht_sum, count(*) AS n_calls
+      FROM calls_m WHERE {where} GROUP BY ALL) ca
+FULL JOIN (SELECT {k}, count(*) AS n_t, count(*) FILTER (WHERE is_sla_met) AS met,
+                  count(*) FILTER (WHERE status = 'RESOLVED') AS res, sum(csat_rating) AS rs, count(csat_rating) AS rn
+           FROM tickets_m WHERE {where} GROUP BY ALL) ta ON {on}"""
+
+
+HANDLE = f"CAST(least(CASE WHEN o = 0 THEN 0 ELSE {_half_up('h * 100', 'o', 2)} END, 100) AS DECIMAL(7,2))"
+CSAT = f"CAST(CASE WHEN rn > 0 THEN {_half_up('rs * 20', 'rn', 2)} END AS DECIMAL(7,2))"
+SLA = f"CAST(CASE WHEN n_t = 0 THEN 0 ELSE {_half_up('met * 100', 'n_t', 2)} END AS DECIMAL(7,2))"
+EFFICIENCY = f"CAST(least(CASE WHEN aht_sum = 0 THEN 0 ELSE {_half_up('24000 * n_calls', 'aht_sum', 2)} END, 100) AS DECIMAL(7,2))"
+VOLUME = "CAST(least(res * 10, 100) AS DECIMAL(7,2))"
+SCORE = (
+    f"CAST(ROUND(0.25 * {HANDLE} + 0.25 * coalesce({CSAT}, 0) + 0.20 * {SLA} + 0.15 * {EFFICIENCY} + 0.15 * {VOLUME}, 2) AS DECIMAL(7,2))"
+)
+
+
+def _band(x: str) -> str:
+    return (f"CASE WHEN {x} >= 90 THEN 'STAR' WHEN {x} >= 75 THEN 'HIGH' WHEN {x} >= 60 THEN 'GOOD' "
+            f"WHEN {x} >= 45 THEN 'NEEDS WORK' ELSE 'AT RISK' END")
+
+
+def _cuts(x: str, hi: str, mid: str, lo: str) -> str:
+    return f"CASE WHEN {x} >= 90 THEN '{hi}' WHEN {x} >= 80 THEN '{mid}' ELSE '{lo}' END"
+
+
+CALL_MEASURES_BY_AGENT_MONTH_SQL = f"""WITH {MODEL_CTES}
+SELECT agent_id, month, CAST(sum(calls_offered) AS BIGINT) AS total_calls_offered,
+       CAST(sum(calls_handled) AS BIGINT) AS total_calls_handled,
+       CASE WHEN sum(calls_offered) = 0 THEN 0.0 ELSE sum(calls_abandoned) * 100.0 / sum(calls_offered) END AS abandonment_rate_pct,
+       avg(avg_handle_time_sec) AS avg_handle_time_sec, avg(avg_handle_time_sec) / 60 AS avg_handle_time_min,
+       CASE WHEN avg(avg_handle_time_sec) <= 240 THEN 'GOOD' WHEN avg(avg_handle_time_sec) <= 360 THEN 'WARNING' ELSE 'OVER TARGET' END AS aht_status,
+       avg(CAST(coalesce(csat_score, 3) * 20 AS DOUBLE)) AS avg_agent_score
+FROM calls_m GROUP BY agent_id, month"""
+
+TICKET_MEASURES_BY_DEPARTMENT_MONTH_SQL = f"""WITH {MODEL_CTES},
+g AS (SELECT department, month, count(*) AS n, count(*) FILTER (WHERE is_sla_met) AS met,
+             count(*) FILTER (WHERE status = 'RESOLVED') AS res, avg(CAST(csat_rating AS DOUBLE)) AS csat
+      FROM tickets_m GROUP BY department, month),
+p AS (SELECT *, met * 100.0 / n AS pct FROM g)
+SELECT department, month, pct AS sla_compliance_pct, CAST({_half_up('met * 100', 'n', 2)} AS DECIMAL(5,2)) AS sla_compliance_score,
+       csat AS avg_csat_score, res AS total_tickets_resolved, n - met AS total_sla_breaches,
+       CAST((n - met) * 150 AS BIGINT) AS estimated_breach_cost, res * 100.0 / n AS resolution_rate_pct,
+       {_cuts('pct', 'ON TARGET', 'WARNING', 'BREACH RISK')} AS sla_status_label,
+       {_cuts('pct', 'Green', 'Yellow', 'Red')} AS sla_traffic_light,
+       {_cuts('pct', '#1DB954', '#FF9800', '#F44336')} AS sla_bar_color
+FROM p"""
+
+AT_RISK_AGENT_COUNT_SQL = f"""WITH {MODEL_CTES}
+SELECT department, month, count(DISTINCT CASE WHEN handle_rate < 0.80 THEN agent_id END) AS at_risk_agents
+FROM calls_m GROUP BY department, month"""
+
+ACTIVE_AGENT_COUNT_SQL = f"""WITH {clean_roster_ctes(ROSTER_RUN_DATE)}
+SELECT upper(department) AS department, count(*) FILTER (WHERE is_active) AS active_agents
+FROM clean_roster GROUP BY 1"""
+
+AGENT_MEASURE_SCORE_SQL = f"""WITH {MODEL_CTES}, j AS ({_pooled(['agent_id', 'month'])})
+SELECT agent_id, month, {HANDLE} AS call_handle_score, {CSAT} AS csat_score_normalized, {SLA} AS sla_compliance_score,
+       {EFFICIENCY} AS efficiency_score, {SCORE} AS agent_performance_score, {_band(SCORE)} AS measure_band,
+       CASE WHEN {SCORE} >= 90 THEN '#1DB954' WHEN {SCORE} >= 75 THEN '#4CAF50' WHEN {SCORE} >= 60 THEN '#2196F3'
+            WHEN {SCORE} >= 45 THEN '#FF9800' ELSE '#F44336' END AS score_color
+FROM j"""
+
+DEPARTMENT_POOLED_SCORE_SQL = f"""WITH {MODEL_CTES},
+agent_dept AS (SELECT DISTINCT agent_id, department FROM (SELECT agent_id, department FROM calls_m UNION ALL SELECT agent_id, department FROM tickets_m)),
+a AS (SELECT agent_id, month, {SCORE} AS s FROM ({_pooled(['agent_id', 'month'])})),
+d AS (SELECT department, month, {SCORE} AS s FROM ({_pooled(['department', 'month'])}))
+SELECT a.agent_id, a.month, ad.department, a.s AS agent_performance_score, d.s AS department_avg_score,
+       CAST(a.s - d.s AS DECIMAL(8,2)) AS score_vs_dept_avg
+FROM a JOIN agent_dept ad ON ad.agent_id = a.agent_id
+LEFT JOIN d ON d.department IS NOT DISTINCT FROM ad.department AND d.month = a.month"""
+
+COMPANY_SCORE_COMPARISON_SQL = f"""WITH {MODEL_CTES},
+a AS (SELECT agent_id, month, {SCORE} AS s FROM ({_pooled(['agent_id', 'month'])})),
+c AS (SELECT month, {SCORE} AS s FROM ({_pooled(['month'])}))
+SELECT a.agent_id, a.month, a.s AS agent_performance_score, c.s AS company_avg_score,
+       CAST(a.s - c.s AS DECIMAL(8,2)) AS score_vs_company_avg
+FROM a LEFT JOIN c ON c.month = a.month"""
+
+SLA_MONTH_OVER_MONTH_SQL = f"""WITH {MODEL_CTES},
+g AS (SELECT department, month, count(*) FILTER (WHERE is_sla_met) * 100.0 / count(*) AS sla_pct FROM tickets_m GROUP BY ALL),
+j AS (SELECT g.department, g.month, g.sla_pct, p.sla_pct AS sla_pct_last_month
+      FROM g LEFT JOIN g p ON p.department IS NOT DISTINCT FROM g.department AND p.month = CAST(g.month - INTERVAL 1 MONTH AS DATE))
+SELECT *, sla_pct - coalesce(sla_pct_last_month, 0) AS sla_mom_change,
+       CASE WHEN sla_pct - coalesce(sla_pct_last_month, 0) > 2 THEN '▲ Improving'
+            WHEN sla_pct - coalesce(sla_pct_last_month, 0) < -2 THEN '▼ Declining' ELSE '► Stable' END AS score_trend_arrow
+FROM j"""
+
+CSAT_MONTH_OVER_MONTH_SQL = f"""WITH {MODEL_CTES},
+g AS (SELECT department, month, avg(CAST(csat_rating AS DOUBLE)) AS avg_csat FROM tickets_m GROUP BY ALL),
+j AS (SELECT g.department, g.month, g.avg_csat, p.avg_csat AS csat_last_month
+      FROM g LEFT JOIN g p ON p.department IS NOT DISTINCT FROM g.department AND p.month = CAST(g.month - INTERVAL 1 MONTH AS DATE))
+SELECT *, coalesce(avg_csat, 0) - coalesce(csat_last_month, 0) AS csat_mom_change FROM j"""
+
+MEASURE_RANK_OVERALL_SQL = f"""WITH {MODEL_CTES},
+s AS (SELECT employee_name, month, {SCORE} AS score FROM ({_pooled(['employee_name', 'month'], 'employee_name IS NOT NULL')}))
+SELECT employee_name, month, score, CAST(dense_rank() OVER (PARTITION BY month ORDER BY score DESC) AS INTEGER) AS agent_rank_overall
+FROM s"""
+
+MEASURE_RANK_IN_DEPARTMENT_SQL = f"""WITH {MODEL_CTES},
+s AS (SELECT department, employee_name, month, {SCORE} AS score
+      FROM ({_pooled(['department', 'employee_name', 'month'], 'employee_name IS NOT NULL')}))
+SELECT department, employee_name, month, score,
+       CAST(dense_rank() OVER (PARTITION BY department, month ORDER BY score DESC) AS INTEGER) AS agent_rank_in_department
+FROM s"""
+
+TOP_PERFORMER_BY_MONTH_SQL = f"""WITH {MODEL_CTES},
+s AS (SELECT employee_name, month, {SCORE} AS score FROM ({_pooled(['employee_name', 'month'], 'employee_name IS NOT NULL')}))
+SELECT month, employee_name AS top_performer_name, score FROM s
+QUALIFY row_number() OVER (PARTITION BY month ORDER BY score DESC, employee_name) = 1"""
+
+TOP_DEPARTMENT_BY_MONTH_SQL = f"""WITH {MODEL_CTES},
+s AS (SELECT department, month, {SCORE} AS score FROM ({_pooled(['department', 'month'], 'department IS NOT NULL')}))
+SELECT month, department AS top_department, score FROM s
+QUALIFY row_number() OVER (PARTITION BY month ORDER BY score DESC, department) = 1"""
+
+STAR_AGENT_COUNT_SQL = f"""WITH {MODEL_CTES},
+s AS (SELECT agent_id, month, n_calls, {SCORE} AS score FROM ({_pooled(['agent_id', 'month'])}))
+SELECT month, count(*) FILTER (WHERE score >= 90) AS star_agents FROM s WHERE n_calls > 0 GROUP BY month"""
+
+BREACHES_MONTH_TO_DATE_SQL = f"""WITH {MODEL_CTES},
+d AS (SELECT department, ticket_date, month, count(*) FILTER (WHERE NOT is_sla_met) AS b FROM tickets_m GROUP BY ALL)
+SELECT department, ticket_date,
+       CAST(sum(b) OVER (PARTITION BY department, month ORDER BY ticket_date ROWS UNBOUNDED PRECEDING) AS BIGINT) AS tickets_breached_mtd
+FROM d"""
+
+WEEKLY_DEPARTMENT_PACK_SQL = f"""WITH {MODEL_CTES},
+cw AS (SELECT *, year(call_date) AS year_number,
+              CAST((dayofyear(call_date) + dayofweek(make_date(year(call_date), 1, 1)) - 1) // 7 + 1 AS INTEGER) AS week_number FROM calls_m),
+tw AS (SELECT *, year(ticket_date) AS year_number,
+              CAST((dayofyear(ticket_date) + dayofweek(make_date(year(ticket_date), 1, 1)) - 1) // 7 + 1 AS INTEGER) AS week_number FROM tickets_m),
+ca AS (SELECT department, year_number, week_number, sum(calls_offered) AS o, sum(calls_handled) AS h, sum(calls_abandoned) AS ab FROM cw GROUP BY ALL),
+ta AS (SELECT department, year_number, week_number, count(*) AS n, count(*) FILTER (WHERE is_sla_met) AS met,
+              count(*) FILTER (WHERE status = 'RESOLVED') AS res FROM tw GROUP BY ALL)
+SELECT coalesce(ca.department, ta.department) AS department, CAST(coalesce(ca.year_number, ta.year_number) AS INTEGER) AS year_number,
+       coalesce(ca.week_number, ta.week_number) AS week_number, CAST(coalesce(o, 0) AS BIGINT) AS calls_offered,
+       CAST(coalesce(h, 0) AS BIGINT) AS calls_handled,
+       CASE WHEN coalesce(o, 0) = 0 THEN 0.0 ELSE ab * 100.0 / o END AS abandonment_rate_pct,
+       coalesce(n, 0) AS tickets, CASE WHEN coalesce(n, 0) = 0 THEN 0.0 ELSE met * 100.0 / n END AS sla_compliance_pct,
+       coalesce(res, 0) AS tickets_resolved
+FROM ca FULL JOIN ta ON ca.department IS NOT DISTINCT FROM ta.department AND ca.year_number = ta.year_number AND ca.week_number = ta.week_number"""
+
+DEPARTMENT_DAILY_DASHBOARD_SQL = f"""WITH {MODEL_CTES},
+ca AS (SELECT department, call_date AS activity_date, sum(calls_offered) AS o, sum(calls_handled) AS h, sum(calls_abandoned) AS ab,
+              avg(avg_handle_time_sec) AS aht FROM calls_m GROUP BY ALL),
+ta AS (SELECT department, ticket_date AS activity_date, count(*) AS n, count(*) FILTER (WHERE is_sla_met) AS met,
+              count(*) FILTER (WHERE status = 'RESOLVED') AS res FROM tickets_m GROUP BY ALL)
+SELECT coalesce(ca.department, ta.department) AS department, coalesce(ca.activity_date, ta.activity_date) AS activity_date,
+       CAST(coalesce(o, 0) AS BIGINT) AS calls_offered, CAST(coalesce(h, 0) AS BIGINT) AS calls_handled,
+       CASE WHEN coalesce(o, 0) = 0 THEN 0.0 ELSE ab * 100.0 / o END AS abandonment_rate_pct, aht AS avg_handle_time_sec,
+       coalesce(n, 0) AS tickets, CASE WHEN coalesce(n, 0) = 0 THEN 0.0 ELSE met * 100.0 / n END AS sla_compliance_pct,
+       coalesce(res, 0) AS tickets_resolved
+FROM ca FULL JOIN ta ON ca.department IS NOT DISTINCT FROM ta.department AND ca.activity_date = ta.activity_date"""
+
+EXECUTIVE_SUMMARY_BY_MONTH_SQL = f"""WITH {MODEL_CTES},
+ca AS (SELECT month, sum(calls_offered) AS o, sum(calls_handled) AS h, sum(calls_abandoned) AS ab, avg(avg_handle_time_sec) AS aht
+       FROM calls_m GROUP BY month),
+ta AS (SELECT month, count(*) AS n, count(*) FILTER (WHERE is_sla_met) AS met, avg(CAST(csat_rating AS DOUBLE)) AS csat,
+              count(*) FILTER (WHERE status = 'RESOLVED') AS res FROM tickets_m GROUP BY month),
+s AS (SELECT month, {SCORE} AS company_score FROM ({_pooled(['month'])}))
+SELECT coalesce(ca.month, ta.month) AS month, CAST(coalesce(o, 0) AS BIGINT) AS total_calls_offered,
+       CAST(coalesce(h, 0) AS BIGINT) AS total_calls_handled,
+       CASE WHEN coalesce(o, 0) = 0 THEN 0.0 ELSE ab * 100.0 / o END AS abandonment_rate_pct, aht AS avg_handle_time_sec,
+       CASE WHEN coalesce(n, 0) = 0 THEN 0.0 ELSE met * 100.0 / n END AS sla_compliance_pct, csat AS avg_csat_score,
+       coalesce(res, 0) AS total_tickets_resolved, coalesce(n - met, 0) AS total_sla_breaches,
+       CAST(coalesce(n - met, 0) * 150 AS BIGINT) AS estimated_breach_cost, s.company_score
+FROM ca FULL JOIN ta ON ca.month = ta.month JOIN s ON s.month = coalesce(ca.month, ta.month)"""
+
+# --------------------------------------------------------------------------- reports over the star schema
+
+DEPARTMENT_SLA_SUMMARY_SQL = f"""WITH {STAR_CTES}
+SELECT d.department_name, strftime(make_date(f.date_sk // 10000, f.date_sk // 100 % 100, 1), '%B') AS month_name,
+       CAST(f.date_sk // 10000 AS INTEGER) AS year_number,
+       CAST(sum(tickets_assigned) AS BIGINT) AS total_tickets, CAST(sum(tickets_resolved) AS BIGINT) AS total_resolved,
+       CAST(sum(tickets_breached) AS BIGINT) AS total_breached,
+       {_trunc6_round('sum(sla_compliance_rate) * 100', 'count(sla_compliance_rate)', 2, 5, 4)} AS sla_compliance_pct,
+       {_trunc6_round('sum(avg_resolution_hrs)', 'count(avg_resolution_hrs)', 2, 6, 2)} AS avg_resolution_hrs,
+       {_trunc6_round('sum(avg_csat_rating)', 'count(avg_csat_rating)', 2, 4, 1)} AS avg_csat
+FROM ticket_fact f JOIN dept_dim_new d ON d.dept_sk = f.dept_sk
+GROUP BY 1, 2, 3"""
+
+MONTHLY_PERFORMANCE_TREND_SQL = f"""WITH {STAR_CTES},
+m AS (
+  SELECT d.department_name, CAST(k.date_sk // 10000 AS INTEGER) AS year_number,
+         strftime(make_date(k.date_sk // 10000, k.date_sk // 100 % 100, 1), '%B') AS month_name,
+         CAST(k.date_sk // 100 % 100 AS INTEGER) AS month_number,
+         CAST(sum(agent_performance_score) * 100 AS HUGEINT) * 10000 // count(agent_performance_score) AS mean_e6,
+         {_trunc6_round('sum(csat_score_norm)', 'count(csat_score_norm)', 2, 5, 2)} AS avg_csat_score,
+         {_trunc6_round('sum(sla_compliance_score)', 'count(sla_compliance_score)', 2, 5, 2)} AS avg_sla_score,
+         count(DISTINCT k.agent_sk) AS active_agents,
+         count(*) FILTER (WHERE performance_band = 'STAR') AS star_agents,
+         count(*) FILTER (WHERE performance_band = 'AT RISK') AS at_risk_agents
+  FROM kpi k JOIN dept_dim_new d ON d.dept_sk = k.dept_sk GROUP BY 1, 2, 3, 4)
+SELECT department_name, year_number, month_name, month_number,
+       CAST(ROUND(CAST(mean_e6 AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(38,6)), 2) AS DECIMAL(5,2)) AS avg_score,
+       avg_csat_score, avg_sla_score, active_agents, star_agents, at_risk_agents,
+       CAST(ROUND(CAST(mean_e6 - lag(mean_e6) OVER (PARTITION BY department_name ORDER BY year_number, month_number) AS DECIMAL(38,0))
+                  * CAST(0.000001 AS DECIMAL(38,6)), 2) AS DECIMAL(6,2)) AS mom_score_change
+FROM m"""
+
+CALL_PERFORMANCE_SUMMARY_SQL = f"""WITH {STAR_CTES}
+SELECT d.department_name, strftime(make_date(f.date_sk // 10000, f.date_sk // 100 % 100, 1), '%B') AS month_name,
+       CAST(sum(calls_offered) AS BIGINT) AS total_calls_offered, CAST(sum(calls_handled) AS BIGINT) AS total_calls_handled,
+       CAST(sum(calls_abandoned) AS BIGINT) AS total_abandoned,
+       {_trunc6_round('sum(abandonment_rate) * 100', 'count(abandonment_rate)', 2, 5, 4)} AS avg_abandonment_pct,
+       {_trunc6_round('sum(handle_rate) * 100', 'count(handle_rate)', 2, 5, 4)} AS avg_handle_rate_pct,
+       CAST(sum(avg_handle_time_sec) // count(avg_handle_time_sec) AS INTEGER) AS avg_handle_time_sec,
+       {_trunc6_round('sum(csat_score)', 'count(csat_score)', 2, 4, 2)} AS avg_csat_score
+FROM call_fact f JOIN dept_dim_new d ON d.dept_sk = f.dept_sk
+GROUP BY 1, 2"""
+
+AGENT_LEADERBOARD_SQL = f"""WITH {STAR_CTES}
+SELECT a.agent_name, d.department_name, k.agent_performance_score, k.performance_band, k.rank_overall, k.rank_in_department,
+       k.call_handle_score, k.csat_score_norm, k.sla_compliance_score, k.ticket_volume_score, k.efficiency_score
+FROM kpi k JOIN agent_dim_new a ON a.agent_sk = k.agent_sk JOIN dept_dim_new d ON d.dept_sk = k.dept_sk
+WHERE a.is_active"""
+
+AT_RISK_AGENTS_SQL = f"""WITH {STAR_CTES}
+SELECT a.agent_name, d.department_name, k.agent_performance_score, k.sla_compliance_score, k.csat_score_norm,
+       k.call_handle_score, k.performance_band, CAST(strptime(CAST(k.date_sk AS VARCHAR), '%Y%m%d') AS DATE) AS full_date
+FROM kpi k JOIN agent_dim_new a ON a.agent_sk = k.agent_sk JOIN dept_dim_new d ON d.dept_sk = k.dept_sk
+WHERE a.is_active AND k.performance_band IN ('AT RISK', 'NEEDS WORK')"""
+
+LOW_SCORE_STREAKS_SQL = f"""WITH {STAR_CTES},
+low AS (SELECT agent_sk, CAST(strptime(CAST(date_sk AS VARCHAR), '%Y%m%d') AS DATE) AS day, agent_performance_score
+        FROM kpi WHERE performance_band IN ('AT RISK', 'NEEDS WORK')),
+isl AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY agent_sk ORDER BY day) AS INTEGER) AS grp FROM low)
+SELECT agent_sk, min(day) AS streak_start, max(day) AS streak_end, CAST(count(*) AS INTEGER) AS days,
+       min(agent_performance_score) AS worst_score
+FROM isl GROUP BY agent_sk, grp HAVING count(*) >= 3"""
+
+BUSIEST_AGENTS_BY_MONTH_SQL = f"""WITH {CLEAN_TICKETS_CTES},
+g AS (SELECT CAST(date_trunc('month', ticket_date) AS DATE) AS month, agent_id, count(*) AS tickets FROM clean_tickets GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY tickets DESC, agent_id) AS INTEGER) AS rank,
+             sum(tickets) OVER (PARTITION BY month) AS total FROM g)
+SELECT month, rank, agent_id, tickets, CAST({_half_up('tickets * 100', 'total', 2)} AS DECIMAL(5,2)) AS share_pct
+FROM r WHERE rank <= 5"""
+
+# --------------------------------------------------------------------------- alerts
+
+SLA_BREACH_ALERT_SQL = f"""WITH {CLEAN_TICKETS_CTES}, {clean_roster_ctes(ROSTER_RUN_DATE)},
+g AS (SELECT r.employee_name AS agent_name, r.department, count(t.source_ticket_id) AS total_tickets,
+             count(*) FILTER (WHERE NOT t.is_sla_met) AS breached_tickets, count(*) FILTER (WHERE t.is_sla_met) AS met
+      FROM clean_tickets t JOIN clean_roster r ON r.employee_id = t.agent_id
+      WHERE t.ticket_date = DATE '2024-03-05' GROUP BY 1, 2),
+p AS (SELECT *, CAST({_half_up('met * 100', 'total_tickets', 1)} AS DECIMAL(4,1)) AS sla_compliance_pct FROM g WHERE total_tickets > 0)
+SELECT agent_name, department, total_tickets, breached_tickets, sla_compliance_pct FROM p WHERE sla_compliance_pct < 80"""
+
+_DEPT_MONTH_CALLS = f"""WITH {CLEAN_CALLS_CTES}, {clean_roster_ctes(ROSTER_RUN_DATE)},
+g AS (SELECT upper(r.department) AS department, CAST(date_trunc('month', c.call_date) AS DATE) AS month,
+             CAST(sum(calls_offered) AS BIGINT) AS calls_offered, CAST(sum(calls_abandoned) AS BIGINT) AS calls_abandoned,
+             CAST(sum(calls_handled) AS BIGINT) AS calls_handled,
+             sum(CAST(avg_handle_time_sec AS HUGEINT) * calls_handled) AS aht_x
+      FROM clean_calls c LEFT JOIN clean_roster r ON r.employee_id = c.agent_id WHERE c.is_valid GROUP BY 1, 2)"""
+
+ABANDONMENT_ALERT_SQL = f"""{_DEPT_MONTH_CALLS},
+p AS (SELECT *, CAST({_half_up('calls_abandoned * 100', 'calls_offered', 2)} AS DECIMAL(7,2)) AS abandonment_pct FROM g WHERE calls_offered > 0)
+SELECT department, month, calls_offered, calls_abandoned, abandonment_pct FROM p WHERE abandonment_pct > 10"""
+
+WEIGHTED_AHT_ALERT_SQL = f"""{_DEPT_MONTH_CALLS},
+p AS (SELECT *, CAST({_half_up('aht_x', 'calls_handled', 2)} AS DECIMAL(12,2)) AS weighted_aht_sec FROM g WHERE calls_handled <> 0)
+SELECT department, month, calls_handled, weighted_aht_sec FROM p WHERE weighted_aht_sec > 360"""
+
+# --------------------------------------------------------------------------- run log and control tables
+
+RUN_LOG_SUMMARY_SQL = """
+SELECT pipeline_name, run_date, count(*) AS attempts, count(*) FILTER (WHERE status = 'FAILED') AS failures,
+       arg_max(status, (logged_at, audit_id)) AS final_status,
+       CAST(arg_max(records_loaded, (logged_at, audit_id)) FILTER (WHERE status = 'SUCCESS') AS BIGINT) AS records_loaded,
+       CAST(sum(duration_sec) AS BIGINT) AS total_duration_sec
+FROM run_log GROUP BY pipeline_name, run_date"""
+
+TRANSFORM_DAYS_TO_RERUN_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY)) AS DATE) AS run_date FROM run_log),
+t AS (SELECT run_date, count(*) AS attempts, count(*) FILTER (WHERE status = 'SUCCESS') AS ok,
+             arg_max(error_message, (logged_at, audit_id)) AS last_error
+      FROM run_log WHERE pipeline_name = 'transform_daily' GROUP BY run_date)
+SELECT d.run_date, CAST(coalesce(t.attempts, 0) AS BIGINT) AS attempts, t.last_error
+FROM days d LEFT JOIN t ON t.run_date = d.run_date WHERE coalesce(t.ok, 0) = 0"""
+
+REPORT_READINESS_SQL = """
+SELECT audit_id, run_date, CAST(records_loaded AS BIGINT) AS records_loaded, logged_at FROM run_log
+WHERE pipeline_name = 'transform_daily' AND run_date = DATE '2024-03-06' AND status = 'SUCCESS'
+ORDER BY logged_at DESC, audit_id DESC LIMIT 1"""
+
+ADVANCE_WATERMARKS_SQL = """
+WITH runs AS (
+  SELECT m.pipeline_name, r.audit_id, r.status, r.records_loaded, r.logged_at
+  FROM source_marks m JOIN run_log r ON r.pipeline_name = 'extract_sources'
+       AND (m.last_successful_run IS NULL OR r.logged_at > m.last_successful_run)
+  WHERE m.pipeline_name IN ('call_extract', 'ticket_extract', 'employee_extract')),
+agg AS (
+  SELECT pipeline_name,
+         arg_max(logged_at, (logged_at, audit_id)) FILTER (WHERE status = 'SUCCESS') AS ok_at,
+         arg_max(records_loaded, (logged_at, audit_id)) FILTER (WHERE status = 'SUCCESS') AS ok_rows,
+         arg_max(status, (logged_at, audit_id)) AS last_status, max(logged_at) AS last_at
+  FROM runs GROUP BY pipeline_name)
+SELECT m.pipeline_name,
+       CASE WHEN a.ok_at IS NOT NULL THEN a.ok_at ELSE m.last_successful_run END AS last_successful_run,
+       CASE WHEN a.last_at IS NOT NULL THEN a.last_status ELSE m.last_run_status END AS last_run_status,
+       CAST(CASE WHEN a.ok_at IS NOT NULL THEN a.ok_rows ELSE m.records_processed END AS BIGINT) AS records_processed,
+       CASE WHEN a.last_at IS NOT NULL THEN a.last_at ELSE m.updated_at END AS updated_at
+FROM source_marks m LEFT JOIN agg a ON a.pipeline_name = m.pipeline_name"""
+
+EXTRACT_ROSTER_INCREMENTAL_SQL = """
+SELECT r.* FROM roster_extract r,
+     (SELECT last_successful_run AS mark FROM source_marks WHERE pipeline_name = 'employee_extract') m
+WHERE r.modified_date <= TIMESTAMPTZ '2024-04-01 00:00:00+00' AND (m.mark IS NULL OR r.modified_date > m.mark)"""
+
+LATE_ROWS_BY_DATE_SQL = f"""
+WITH c AS (SELECT {_business_date("regexp_replace(trim(call_date), '[T ].*$', '')")} AS d, {_id('trim(agent_id)')} AS a
+           FROM call_feed WHERE CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) = DATE '2024-03-06'),
+t AS (SELECT {_business_date("regexp_replace(trim(ticket_date), '[T ].*$', '')")} AS d, {_id('trim(agent_id)')} AS a
+      FROM ticket_feed WHERE CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) = DATE '2024-03-06'),
+cl AS (SELECT d, count(*) AS n FROM c WHERE a IS NOT NULL AND d < DATE '2024-03-05' GROUP BY d),
+tl AS (SELECT d, count(*) AS n FROM t WHERE a IS NOT NULL AND d < DATE '2024-03-05' GROUP BY d)
+SELECT coalesce(cl.d, tl.d) AS business_date, coalesce(cl.n, 0) AS late_call_rows, coalesce(tl.n, 0) AS late_ticket_rows
+FROM cl FULL JOIN tl ON cl.d = tl.d"""
+
+# --------------------------------------------------------------------------- data quality
+
+CALL_QUALITY_SUMMARY_SQL = f"""WITH {clean_calls_ctes("(SELECT * FROM call_feed WHERE CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) = DATE '2024-03-06')")}
+SELECT count(*) AS total_rows, CAST(sum(CASE WHEN is_valid THEN 1 ELSE 0 END) AS BIGINT) AS valid_rows,
+       CAST(sum(CASE WHEN NOT is_valid THEN 1 ELSE 0 END) AS BIGINT) AS invalid_rows FROM clean_calls"""
+
+TICKET_QUALITY_SUMMARY_SQL = f"""WITH {clean_tickets_ctes("(SELECT * FROM ticket_feed WHERE CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) = DATE '2024-03-06')")}
+SELECT count(*) AS total_rows, CAST(sum(CASE WHEN is_valid THEN 1 ELSE 0 END) AS BIGINT) AS valid_rows,
+       CAST(sum(CASE WHEN is_sla_met THEN 1 ELSE 0 END) AS BIGINT) AS sla_met,
+       CAST(sum(CASE WHEN NOT is_sla_met THEN 1 ELSE 0 END) AS BIGINT) AS sla_breached FROM clean_tickets"""
+
+QUARANTINE_BAD_ROWS_SQL = f"""WITH {CLEAN_CALLS_CTES}, {CLEAN_TICKETS_CTES},
+calls_all AS (SELECT raw_id, loaded_at, agent_id, call_date,
+                     {_int('o')} AS p_offered, {_int('h')} AS p_handled, {_int('ab')} AS p_abandoned, {_int('t')} AS p_aht,
+                     {_dec('c', 4, 2)} AS csat FROM call_text, LATERAL (SELECT {_id('a')} AS agent_id, {_business_date('d')} AS call_date)),
+calls_r AS (SELECT *, coalesce(p_offered, 0) AS o2, coalesce(p_handled, 0) AS h2, coalesce(p_abandoned, 0) AS a2 FROM calls_all),
+calls_q AS (SELECT 'calls' AS feed, raw_id,
+              CASE WHEN agent_id IS NULL THEN 'Invalid agent_id' WHEN call_date IS NULL THEN 'Invalid date format'
+                   WHEN p_offered < 0 THEN 'Negative calls_offered' WHEN p_handled > p_offered THEN 'Handled > Offered'
+                   WHEN (o2 > 0 AND ((2 * abs(CAST(a2 AS HUGEINT)) * 10000 + o2) // (2 * o2) >= 100000 AND a2 > 0))
+                     OR (o2 > 0 AND ((2 * abs(CAST(h2 AS HUGEINT)) * 10000 + o2) // (2 * o2) >= 100000 AND h2 > 0))
+                     OR csat >= 50 OR p_aht BETWEEN -24 AND -1 THEN 'Out of range' END AS reason, loaded_at
+            FROM calls_r),
+tickets_q AS (SELECT 'tickets' AS feed, raw_id,
+                CASE WHEN agent_id IS NULL THEN 'Invalid agent_id' WHEN ticket_date IS NULL THEN 'Invalid date format'
+                     WHEN resolution_time_hrs < 0 THEN 'Negative resolution_time_hrs' END AS reason, loaded_at
+              FROM ticket_typed)
+SELECT * FROM calls_q WHERE reason IS NOT NULL UNION ALL SELECT * FROM tickets_q WHERE reason IS NOT NULL"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_calls": CLEAN_CALLS_SQL,
     "clean_tickets": CLEAN_TICKETS_SQL,
@@ -273,4 +659,41 @@ ORACLE_SQL: dict[str, str] = {
     "ticket_scores": TICKET_SCORES_SQL,
     "score_agents_daily": SCORE_AGENTS_DAILY_SQL,
     "top_agents": TOP_AGENTS_SQL,
+    "call_measures_by_agent_month": CALL_MEASURES_BY_AGENT_MONTH_SQL,
+    "ticket_measures_by_department_month": TICKET_MEASURES_BY_DEPARTMENT_MONTH_SQL,
+    "at_risk_agent_count": AT_RISK_AGENT_COUNT_SQL,
+    "active_agent_count": ACTIVE_AGENT_COUNT_SQL,
+    "agent_measure_score": AGENT_MEASURE_SCORE_SQL,
+    "department_pooled_score": DEPARTMENT_POOLED_SCORE_SQL,
+    "company_score_comparison": COMPANY_SCORE_COMPARISON_SQL,
+    "sla_month_over_month": SLA_MONTH_OVER_MONTH_SQL,
+    "csat_month_over_month": CSAT_MONTH_OVER_MONTH_SQL,
+    "measure_rank_overall": MEASURE_RANK_OVERALL_SQL,
+    "measure_rank_in_department": MEASURE_RANK_IN_DEPARTMENT_SQL,
+    "top_performer_by_month": TOP_PERFORMER_BY_MONTH_SQL,
+    "top_department_by_month": TOP_DEPARTMENT_BY_MONTH_SQL,
+    "star_agent_count": STAR_AGENT_COUNT_SQL,
+    "breaches_month_to_date": BREACHES_MONTH_TO_DATE_SQL,
+    "weekly_department_pack": WEEKLY_DEPARTMENT_PACK_SQL,
+    "department_daily_dashboard": DEPARTMENT_DAILY_DASHBOARD_SQL,
+    "executive_summary_by_month": EXECUTIVE_SUMMARY_BY_MONTH_SQL,
+    "department_sla_summary": DEPARTMENT_SLA_SUMMARY_SQL,
+    "monthly_performance_trend": MONTHLY_PERFORMANCE_TREND_SQL,
+    "call_performance_summary": CALL_PERFORMANCE_SUMMARY_SQL,
+    "agent_leaderboard": AGENT_LEADERBOARD_SQL,
+    "at_risk_agents": AT_RISK_AGENTS_SQL,
+    "low_score_streaks": LOW_SCORE_STREAKS_SQL,
+    "busiest_agents_by_month": BUSIEST_AGENTS_BY_MONTH_SQL,
+    "sla_breach_alert": SLA_BREACH_ALERT_SQL,
+    "abandonment_alert": ABANDONMENT_ALERT_SQL,
+    "weighted_aht_alert": WEIGHTED_AHT_ALERT_SQL,
+    "run_log_summary": RUN_LOG_SUMMARY_SQL,
+    "transform_days_to_rerun": TRANSFORM_DAYS_TO_RERUN_SQL,
+    "report_readiness": REPORT_READINESS_SQL,
+    "advance_watermarks": ADVANCE_WATERMARKS_SQL,
+    "extract_roster_incremental": EXTRACT_ROSTER_INCREMENTAL_SQL,
+    "late_rows_by_date": LATE_ROWS_BY_DATE_SQL,
+    "call_quality_summary": CALL_QUALITY_SUMMARY_SQL,
+    "ticket_quality_summary": TICKET_QUALITY_SUMMARY_SQL,
+    "quarantine_bad_rows": QUARANTINE_BAD_ROWS_SQL,
 }
