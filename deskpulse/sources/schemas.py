@@ -8,6 +8,7 @@ cannot drift with the data.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,31 @@ from pyspark.sql import types as T
 from .tables import CALL_FEED_SCHEMA, ROSTER_EXTRACT_SCHEMA, TICKET_FEED_SCHEMA
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T._parse_datatype_string(ddl)
+_SIMPLE_TYPES = {
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "boolean": T.BooleanType(),
+    "array<string>": T.ArrayType(T.StringType()),
+}
+
+
+def _type(text: str) -> T.DataType:
+    if text.startswith("decimal("):
+        precision, scale = text[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[text]
+
+
+def _schema(columns: str) -> T.StructType:
+    """A schema from ``"name type, name type, ..."`` (types as in the list above, plus ``decimal(p,s)``)."""
+    fields = []
+    for part in re.split(r",\s*(?![0-9]+\))", columns.strip()):
+        name, type_text = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _type(type_text.strip()), True))
+    return T.StructType(fields)
 
 
 @dataclass(frozen=True)
