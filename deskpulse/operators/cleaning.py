@@ -198,9 +198,24 @@ def clean_tickets(feed: DataFrame) -> DataFrame:
     typed = check_ticket_sla(type_ticket_rows(feed)).where(
         F.col("agent_id").isNotNull() & F.col("ticket_date").isNotNull()
     )
-    with_id = keep_latest(typed.where(F.col("source_ticket_id").isNotNull()), ["source_ticket_id"])
-    without_id = typed.where(F.col("source_ticket_id").isNull())
-    return with_id.unionByName(without_id).select(*TICKET_COLUMNS)
+    return keep_latest_ticket(typed).select(*TICKET_COLUMNS)
+
+
+def ticket_version_key() -> list[Column]:
+    """De-duplication key of a ticket row: its id, or the row itself when it has no id.
+
+    Rows without an id each form their own group (keyed by their unique
+    ``raw_id``), so they all survive and are spread by hash like any other key
+    instead of meeting in one NULL group.
+    """
+    return [F.col("source_ticket_id"), F.when(F.col("source_ticket_id").isNull(), F.col("raw_id"))]
+
+
+def keep_latest_ticket(df: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """The latest landed version of each ticket id; rows without an id are all kept."""
+    keys = [F.col(k) for k in (extra_keys or [])] + ticket_version_key()
+    w = Window.partitionBy(*keys).orderBy(*_latest_first())
+    return df.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version")
 
 
 # --------------------------------------------------------------------------- roster

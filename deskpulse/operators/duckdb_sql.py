@@ -647,6 +647,66 @@ tickets_q AS (SELECT 'tickets' AS feed, raw_id,
               FROM ticket_typed)
 SELECT * FROM calls_q WHERE reason IS NOT NULL UNION ALL SELECT * FROM tickets_q WHERE reason IS NOT NULL"""
 
+# --------------------------------------------------------------------------- loads and history
+
+_LOADED_0306 = "CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) = DATE '2024-03-06'"
+
+INGEST_CALL_FEED_SQL = """
+SELECT raw_id, agent_id, call_date, calls_offered, calls_handled, calls_abandoned, avg_handle_time_sec,
+       avg_hold_time_sec, csat_score, loaded_at, source_file, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date
+FROM call_feed"""
+
+INGEST_TICKET_FEED_SQL = """
+SELECT raw_id, ticket_id, agent_id, ticket_date, priority, ticket_type, status, resolution_time_hrs, sla_target_hrs,
+       csat_rating, loaded_at, source_file, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date
+FROM ticket_feed"""
+
+RELOAD_SILVER_CALLS_BATCH_SQL = (
+    f"WITH {clean_calls_ctes(f'(SELECT * FROM call_feed WHERE {_LOADED_0306})')} SELECT * FROM clean_calls"
+)
+RELOAD_SILVER_TICKETS_BATCH_SQL = (
+    f"WITH {clean_tickets_ctes(f'(SELECT * FROM ticket_feed WHERE {_LOADED_0306})')} SELECT * FROM clean_tickets"
+)
+RELOAD_CALL_FACT_DAY_SQL = f"WITH {STAR_CTES} SELECT * FROM call_fact WHERE date_sk = 20240305"
+
+_REFRESH_CTES = star_ctes("2024-03-06", "2024-03-06 07:00:00+00")
+DAILY_REFRESH_SQL = f"""WITH {_REFRESH_CTES},
+late AS (
+  SELECT d FROM (
+    SELECT {_business_date("regexp_replace(trim(call_date), '[T ].*$', '')")} AS d, {_id('trim(agent_id)')} AS a
+    FROM cf WHERE {_LOADED_0306}
+    UNION ALL
+    SELECT {_business_date("regexp_replace(trim(ticket_date), '[T ].*$', '')")} AS d, {_id('trim(agent_id)')} AS a
+    FROM tf WHERE {_LOADED_0306})
+  WHERE a IS NOT NULL AND d < DATE '2024-03-05'),
+touched AS (SELECT DISTINCT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_sk FROM late UNION SELECT 20240305)
+SELECT * FROM kpi WHERE date_sk IN (SELECT date_sk FROM touched)"""
+
+AGENT_HISTORY_SCD2_SQL = f"""WITH {clean_roster_ctes(ROSTER_RUN_DATE)},
+v AS (SELECT DISTINCT employee_id, employee_name, department, job_role, monthly_income, is_active, modified_date, loaded_at
+      FROM roster_typed WHERE employee_id IS NOT NULL AND employee_name IS NOT NULL AND department IS NOT NULL),
+f AS (SELECT *, row_number() OVER w = 1 OR NOT (
+          lag(employee_name) OVER w IS NOT DISTINCT FROM employee_name AND lag(department) OVER w IS NOT DISTINCT FROM department
+          AND lag(job_role) OVER w IS NOT DISTINCT FROM job_role AND lag(monthly_income) OVER w IS NOT DISTINCT FROM monthly_income
+          AND lag(is_active) OVER w IS NOT DISTINCT FROM is_active) AS keep
+      FROM v WINDOW w AS (PARTITION BY employee_id ORDER BY modified_date, loaded_at)),
+k AS (SELECT * FROM f WHERE keep)
+SELECT employee_id, employee_name, department, job_role, monthly_income, is_active, modified_date AS valid_from,
+       lead(modified_date) OVER (PARTITION BY employee_id ORDER BY modified_date, loaded_at) AS valid_to,
+       lead(modified_date) OVER (PARTITION BY employee_id ORDER BY modified_date, loaded_at) IS NULL AS is_current
+FROM k"""
+
+FEED_CONSTRAINT_AUDIT_SQL = f"""WITH {CLEAN_CALLS_CTES}, {CLEAN_TICKETS_CTES}, {clean_roster_ctes(ROSTER_RUN_DATE)},
+c AS (SELECT * FROM call_typed WHERE agent_id IS NOT NULL AND call_date IS NOT NULL),
+t AS (SELECT * FROM ticket_typed WHERE agent_id IS NOT NULL AND ticket_date IS NOT NULL),
+r AS (SELECT * FROM roster_typed WHERE employee_id IS NOT NULL AND employee_name IS NOT NULL AND department IS NOT NULL)
+SELECT 'calls_agent_day_unique' AS rule, (SELECT count(*) FROM (SELECT 1 FROM c GROUP BY agent_id, call_date HAVING count(*) > 1)) AS violations
+UNION ALL SELECT 'tickets_id_not_null', (SELECT count(*) FROM t WHERE source_ticket_id IS NULL)
+UNION ALL SELECT 'tickets_id_unique', (SELECT count(*) FROM (SELECT 1 FROM t WHERE source_ticket_id IS NOT NULL GROUP BY source_ticket_id HAVING count(*) > 1))
+UNION ALL SELECT 'calls_agent_in_roster', (SELECT count(*) FROM c WHERE agent_id NOT IN (SELECT employee_id FROM clean_roster))
+UNION ALL SELECT 'tickets_agent_in_roster', (SELECT count(*) FROM t WHERE agent_id NOT IN (SELECT employee_id FROM clean_roster))
+UNION ALL SELECT 'roster_id_unique', (SELECT count(*) FROM (SELECT 1 FROM r GROUP BY employee_id HAVING count(*) > 1))"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_calls": CLEAN_CALLS_SQL,
     "clean_tickets": CLEAN_TICKETS_SQL,
@@ -696,4 +756,12 @@ ORACLE_SQL: dict[str, str] = {
     "call_quality_summary": CALL_QUALITY_SUMMARY_SQL,
     "ticket_quality_summary": TICKET_QUALITY_SUMMARY_SQL,
     "quarantine_bad_rows": QUARANTINE_BAD_ROWS_SQL,
+    "ingest_call_feed": INGEST_CALL_FEED_SQL,
+    "ingest_ticket_feed": INGEST_TICKET_FEED_SQL,
+    "reload_silver_calls_batch": RELOAD_SILVER_CALLS_BATCH_SQL,
+    "reload_silver_tickets_batch": RELOAD_SILVER_TICKETS_BATCH_SQL,
+    "reload_call_fact_day": RELOAD_CALL_FACT_DAY_SQL,
+    "daily_refresh": DAILY_REFRESH_SQL,
+    "agent_history_scd2": AGENT_HISTORY_SCD2_SQL,
+    "feed_constraint_audit": FEED_CONSTRAINT_AUDIT_SQL,
 }

@@ -87,15 +87,23 @@ def read_landed_calls(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CALL_FEED_SCHEMA).option("mode", "PERMISSIVE").json(path)
 
 
+# In landed CSV an unquoted empty field is NULL and a quoted "" is empty text;
+# the conventional \N also reads as NULL.
+NULL_MARKER = "\\N"
+
+
 def read_landed_tickets(spark: SparkSession, path: str) -> DataFrame:
     """Landed ticket CSV files with a header row, every business column read as text.
 
     Quoted fields may span lines, so long free-text ticket types stay whole;
     surrounding spaces are kept because the raw layer stores text as landed.
+    The header must list the columns in schema order, or the read fails.
     """
     return (
         spark.read.schema(TICKET_FEED_SCHEMA)
         .option("header", True)
+        .option("enforceSchema", False)
+        .option("nullValue", NULL_MARKER)
         .option("multiLine", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -146,11 +154,8 @@ def backfill_clean(warehouse: Warehouse, raw_calls: DataFrame, raw_tickets: Data
     tickets = cleaning.check_ticket_sla(cleaning.type_ticket_rows(raw_tickets)).where(
         F.col("agent_id").isNotNull() & F.col("ticket_date").isNotNull()
     ).withColumn("load_date", utc_date("loaded_at"))
-    with_id = keep_latest_per_load(tickets.where(F.col("source_ticket_id").isNotNull()), ["source_ticket_id"])
-    warehouse.overwrite_partitions(
-        conform(with_id.unionByName(tickets.where(F.col("source_ticket_id").isNull())), "tickets"),
-        "clean", "tickets", ["load_date"],
-    )
+    latest = cleaning.keep_latest_ticket(tickets, ["load_date"])
+    warehouse.overwrite_partitions(conform(latest, "tickets"), "clean", "tickets", ["load_date"])
 
 
 def _typed_calls(raw_calls: DataFrame) -> DataFrame:
@@ -176,9 +181,7 @@ def current_clean_calls(warehouse: Warehouse) -> DataFrame:
 
 def current_clean_tickets(warehouse: Warehouse) -> DataFrame:
     """Clean tickets across all loads: the latest landed version of each ticket id."""
-    stored = read_clean(warehouse, "tickets")
-    with_id = cleaning.keep_latest(stored.where(F.col("source_ticket_id").isNotNull()), ["source_ticket_id"])
-    return with_id.unionByName(stored.where(F.col("source_ticket_id").isNull())).drop("load_date")
+    return cleaning.keep_latest_ticket(read_clean(warehouse, "tickets")).drop("load_date")
 
 
 # --------------------------------------------------------------------------- facts by business date

@@ -58,12 +58,50 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+# Feeds read with an all-text schema; landing ids let a small scan be spread by hash.
+SPREAD_KEYS = {"call_feed": "raw_id", "ticket_feed": "raw_id"}
+# Below this many bytes a scan may come from a handful of row groups and run in a few tasks.
+SMALL_SCAN_BYTES = 1 << 30
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; the feeds and the roster extract with their all-text schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    if name in SPREAD_KEYS:
+        df = spread_small_scan(df, SPREAD_KEYS[name])
+    return df
+
+
+def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a small scan over all cores before the per-row text parsing.
+
+    A Parquet file is split by row group, so a small feed written as one row
+    group is scanned, typed and validated by a single task. When the files
+    are small (under ``SMALL_SCAN_BYTES``) the rows are hash-partitioned by
+    ``key`` to the cluster's default parallelism, a cheap shuffle at that size.
+    Large inputs already scan as many row groups in parallel and are left alone.
+    """
+    spark = df.sparkSession
+    total = _input_bytes(spark, df.inputFiles())
+    if total is None or total >= SMALL_SCAN_BYTES:
+        return df
+    return df.repartition(spark.sparkContext.defaultParallelism, key)
+
+
+def _input_bytes(spark: SparkSession, files: list[str]) -> int | None:
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        total = 0
+        for f in files:
+            path = jvm.org.apache.hadoop.fs.Path(f)
+            total += path.getFileSystem(conf).getFileStatus(path).getLen()
+        return total
+    except Exception:
+        return None
 
 
 @dataclass

@@ -3,10 +3,10 @@
 Parquet has no ``MERGE``, ``UPDATE`` or transactions, so every state change
 is expressed as one of three write patterns, each safe to repeat:
 
-* **Partition replacement** (:meth:`Warehouse.replace_partitions`): the
-  requested partitions are first overwritten with an empty frame (which
-  clears them, even when no new rows arrive), then the new rows are written
-  with dynamic partition overwrite. Rerunning gives the same table, and
+* **Partition replacement** (:meth:`Warehouse.replace_partitions`): the new
+  rows are written with dynamic partition overwrite, and each requested
+  partition that received no rows is then overwritten with an empty frame,
+  so an empty reload clears it. Rerunning gives the same table, and
   partitions that were not requested are never touched.
 * **Versioned tables** (:meth:`Warehouse.write_version`): a dimension is
   rewritten whole into a new ``v<N>`` folder; readers take the newest
@@ -26,7 +26,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,14 +110,14 @@ class Warehouse:
         return self.spark.createDataFrame([], schema)
 
     def append(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
+        writer = (_rebalanced(df, partition_by) if partition_by else df).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, table))
 
     def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> None:
         """Replace a whole table (used to create empty tables and for small control tables)."""
-        writer = df.write.mode("overwrite")
+        writer = (_rebalanced(df, partition_by) if partition_by else df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, table))
@@ -131,22 +131,24 @@ class Warehouse:
         A value with no rows in ``df`` leaves an empty partition.
         """
         base = self.path(layer, table)
+        # The write reports which of the requested values it produced (few: days, batches).
+        written = Observation(f"partitions_{uuid.uuid4().hex[:8]}")
+        rows = _rebalanced(df.where(F.col(column).isin(list(values))), [column]).observe(
+            written, F.collect_set(F.col(column)).alias("values")
+        )
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(base)
+        present = set(written.get.get("values", []))
         data_schema = T.StructType([f for f in df.schema.fields if f.name != column])
         empty = self.spark.createDataFrame([], data_schema)
         for v in values:
-            empty.write.mode("overwrite").parquet(os.path.join(base, f"{column}={_partition_text(v)}"))
-        (
-            df.where(F.col(column).isin(list(values)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(base)
-        )
+            if v not in present:
+                empty.write.mode("overwrite").parquet(os.path.join(base, f"{column}={_partition_text(v)}"))
 
     def overwrite_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
         """Dynamic partition overwrite: partitions present in ``df`` are replaced, others kept."""
         (
-            df.write.mode("overwrite")
+            _rebalanced(df, partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(layer, table))
@@ -175,6 +177,17 @@ class Warehouse:
         return version
 
 
+def _rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    Without it every task writes a file into every partition it holds rows
+    for. The ``rebalance`` hint shuffles by the partition columns and lets
+    adaptive execution split an oversized partition over several tasks and
+    merge small ones, so files stay near the advisory size at any scale.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def _partition_text(value) -> str:
     """Folder text of a partition value as Spark writes it (dates ISO, numbers plain)."""
     return value.isoformat() if hasattr(value, "isoformat") else str(value)
