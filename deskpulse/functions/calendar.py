@@ -38,3 +38,17 @@ def month_name(d: Column) -> Column:
 
 def quarter_label(d: Column) -> Column:
     return F.concat(F.lit("Q"), F.quarter(d).cast("string"), F.lit(" "), F.year(d).cast("string"))
+
+
+PERIODS = ("day", "week", "month")
+
+
+def period_start(d: Column, period: str) -> Column:
+    """First day of the day, Sunday-start week or month holding ``d``."""
+    if period == "day":
+        return d
+    if period == "week":
+        return F.date_sub(d, F.dayofweek(d) - 1)
+    if period == "month":
+        return F.trunc(d, "month")
+    raise ValueError(f"period must be one of {PERIODS}, not {period!r}")

@@ -347,3 +347,78 @@ def executive_summary(act: DataFrame) -> DataFrame:
         breach_cost().alias("estimated_breach_cost"),
         agent_performance_score(score_components()).alias("company_score"),
     )
+
+
+# --------------------------------------------------------------------------- report pack
+
+PACK_COLUMNS = ["page", "period", "period_start", "department", "agent_name", "measure", "value", "label"]
+
+
+def _long(df: DataFrame, page: str, period: str, department, agent, measures_: dict[str, Column], label: Column | None) -> DataFrame:
+    """One row per (group, measure): the page's numbers in a long table that any dashboard can pivot."""
+    wide = df.select(
+        F.lit(page).alias("page"),
+        F.lit(period).alias("period"),
+        "period_start",
+        (department if department is not None else F.lit(None).cast("string")).alias("department"),
+        (agent if agent is not None else F.lit(None).cast("string")).alias("agent_name"),
+        (label if label is not None else F.lit(None).cast("string")).alias("label"),
+        *[c.cast("double").alias(name) for name, c in measures_.items()],
+    )
+    return wide.unpivot(
+        ["page", "period", "period_start", "department", "agent_name", "label"], list(measures_), "measure", "value"
+    ).select(*PACK_COLUMNS)
+
+
+def report_pack(act: DataFrame, period: str = "month") -> DataFrame:
+    """The numbers behind the leaderboard, executive, call and ticket pages for a day, week or month.
+
+    * leaderboard: each employee name's pooled score measure and dense rank in the period (label: band);
+    * executive: company-wide volumes, rates, breach cost and the company score;
+    * call: per department call volumes, abandonment and handle time (label: handle-time status);
+    * ticket: per department SLA compliance, satisfaction, resolutions and breaches (label: SLA status).
+    """
+    from ..functions.calendar import period_start
+
+    a = act.withColumn("period_start", period_start(F.col("day"), period))
+    names = rollup(a.where(F.col("employee_name").isNotNull()), ["period_start", "employee_name"]).where(
+        (F.col("call_rows") > 0) | (F.col("tickets") > 0)
+    )
+    scored = dense_rank_by_score(
+        names.withColumn("score", agent_performance_score(score_components())), ["period_start"], "score", "rank"
+    )
+    leaderboard = _long(
+        scored, "leaderboard", period, None, F.col("employee_name"),
+        {"agent_performance_score": F.col("score"), "rank": F.col("rank")}, performance_band(F.col("score")),
+    )
+    company = rollup(a, ["period_start"]).where((F.col("call_rows") > 0) | (F.col("tickets") > 0))
+    executive = _long(
+        company, "executive", period, None, None,
+        {
+            "calls_offered": F.col("offered"), "calls_handled": F.col("handled"),
+            "abandonment_rate_pct": abandonment_rate_pct(), "avg_handle_time_sec": avg_handle_time_sec(),
+            "sla_compliance_pct": sla_compliance_pct(), "avg_csat_score": avg_csat_score(),
+            "tickets_resolved": F.col("resolved"), "sla_breaches": sla_breaches(),
+            "estimated_breach_cost": breach_cost(), "company_score": agent_performance_score(score_components()),
+        },
+        None,
+    )
+    depts = rollup(a, ["period_start", "department"])
+    calls = _long(
+        depts.where(F.col("call_rows") > 0), "call", period, F.col("department"), None,
+        {
+            "calls_offered": F.col("offered"), "calls_handled": F.col("handled"), "calls_abandoned": F.col("abandoned"),
+            "abandonment_rate_pct": abandonment_rate_pct(), "avg_handle_time_sec": avg_handle_time_sec(),
+        },
+        aht_status(F.coalesce(avg_handle_time_sec(), F.lit(0.0))),
+    )
+    tickets = _long(
+        depts.where(F.col("tickets") > 0), "ticket", period, F.col("department"), None,
+        {
+            "tickets": F.col("tickets"), "sla_compliance_pct": sla_compliance_pct(), "avg_csat_score": avg_csat_score(),
+            "tickets_resolved": F.col("resolved"), "sla_breaches": sla_breaches(), "estimated_breach_cost": breach_cost(),
+            "resolution_rate_pct": resolution_rate_pct(),
+        },
+        sla_status_label(sla_compliance_pct()),
+    )
+    return leaderboard.unionByName(executive).unionByName(calls).unionByName(tickets)

@@ -389,3 +389,7 @@ def advance_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sla_alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = star(spark, tables_dir)
     return loads.send_sla_digest(_warehouse(spark, "outbox"), s.clean_tickets, s.roster, RUN_DATE)
+
+
+def report_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return measures.report_pack(star(spark, tables_dir).activity, "month")
