@@ -566,15 +566,15 @@ SELECT department, month, calls_handled, weighted_aht_sec FROM p WHERE weighted_
 
 RUN_LOG_SUMMARY_SQL = """
 SELECT pipeline_name, run_date, count(*) AS attempts, count(*) FILTER (WHERE status = 'FAILED') AS failures,
-       arg_max(status, (logged_at, audit_id)) AS final_status,
-       CAST(arg_max(records_loaded, (logged_at, audit_id)) FILTER (WHERE status = 'SUCCESS') AS BIGINT) AS records_loaded,
+       arg_max_null(status, (logged_at, audit_id)) AS final_status,
+       CAST(arg_max_null(records_loaded, (logged_at, audit_id)) FILTER (WHERE status = 'SUCCESS') AS BIGINT) AS records_loaded,
        CAST(sum(duration_sec) AS BIGINT) AS total_duration_sec
 FROM run_log GROUP BY pipeline_name, run_date"""
 
 TRANSFORM_DAYS_TO_RERUN_SQL = """
 WITH days AS (SELECT CAST(unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY)) AS DATE) AS run_date FROM run_log),
 t AS (SELECT run_date, count(*) AS attempts, count(*) FILTER (WHERE status = 'SUCCESS') AS ok,
-             arg_max(error_message, (logged_at, audit_id)) AS last_error
+             arg_max_null(error_message, (logged_at, audit_id)) AS last_error
       FROM run_log WHERE pipeline_name = 'transform_daily' GROUP BY run_date)
 SELECT d.run_date, CAST(coalesce(t.attempts, 0) AS BIGINT) AS attempts, t.last_error
 FROM days d LEFT JOIN t ON t.run_date = d.run_date WHERE coalesce(t.ok, 0) = 0"""
@@ -592,9 +592,9 @@ WITH runs AS (
   WHERE m.pipeline_name IN ('call_extract', 'ticket_extract', 'employee_extract')),
 agg AS (
   SELECT pipeline_name,
-         arg_max(logged_at, (logged_at, audit_id)) FILTER (WHERE status = 'SUCCESS') AS ok_at,
-         arg_max(records_loaded, (logged_at, audit_id)) FILTER (WHERE status = 'SUCCESS') AS ok_rows,
-         arg_max(status, (logged_at, audit_id)) AS last_status, max(logged_at) AS last_at
+         arg_max_null(logged_at, (logged_at, audit_id)) FILTER (WHERE status = 'SUCCESS') AS ok_at,
+         arg_max_null(records_loaded, (logged_at, audit_id)) FILTER (WHERE status = 'SUCCESS') AS ok_rows,
+         arg_max_null(status, (logged_at, audit_id)) AS last_status, max(logged_at) AS last_at
   FROM runs GROUP BY pipeline_name)
 SELECT m.pipeline_name,
        CASE WHEN a.ok_at IS NOT NULL THEN a.ok_at ELSE m.last_successful_run END AS last_successful_run,

@@ -92,6 +92,7 @@ def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
 
 
 def _input_bytes(spark: SparkSession, files: list[str]) -> int | None:
+    """Total size of ``files``, stopping as soon as it reaches ``SMALL_SCAN_BYTES``."""
     try:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -99,6 +100,8 @@ def _input_bytes(spark: SparkSession, files: list[str]) -> int | None:
         for f in files:
             path = jvm.org.apache.hadoop.fs.Path(f)
             total += path.getFileSystem(conf).getFileStatus(path).getLen()
+            if total >= SMALL_SCAN_BYTES:
+                break
         return total
     except Exception:
         return None
