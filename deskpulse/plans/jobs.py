@@ -367,8 +367,11 @@ def reload_call_fact_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = SourceTables(spark, tables_dir)
     wh = _warehouse(spark, "daily-refresh")
-    loads.bootstrap(wh, src.call_feed, src.ticket_feed, src.roster_extract, src.agent_dim, src.department_dim, RUN_DATE)
-    return loads.daily_refresh(wh, RUN_DATE)
+    loads.bootstrap(
+        wh, src.call_feed, src.ticket_feed, src.roster_extract, src.agent_dim, src.department_dim, RUN_DATE, land_raw=False
+    )
+    landed = {"call_feed": src.call_feed, "ticket_feed": src.ticket_feed, "roster_extract": src.roster_extract}
+    return loads.daily_refresh(wh, RUN_DATE, landed)
 
 
 def extract_roster_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

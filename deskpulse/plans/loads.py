@@ -207,31 +207,36 @@ def transform_cutoff(run_date: date) -> datetime:
 
 
 def bootstrap(warehouse: Warehouse, landed_calls: DataFrame, landed_tickets: DataFrame, landed_roster: DataFrame,
-              agent_dim: DataFrame, department_dim: DataFrame, run_date: date) -> None:
-    """Prepare a new warehouse for ``run_date``: tables, raw history, earlier clean batches, prior dimensions.
+              agent_dim: DataFrame, department_dim: DataFrame, run_date: date, land_raw: bool = True) -> None:
+    """Prepare a new warehouse for ``run_date``: tables, earlier clean batches, prior dimensions.
 
     Rows landed on or after ``run_date`` 07:00 UTC are not part of the state
-    the refresh of ``run_date`` may see, so they are not landed.
+    the refresh of ``run_date`` may see. With ``land_raw`` the raw rows are
+    also stored in the warehouse's raw layer; without it the refresh is given
+    the landed tables directly (see :func:`daily_refresh`).
     """
     init_warehouse(warehouse)
     cutoff = utc_instant(transform_cutoff(run_date))
-    land_feed(warehouse, landed_calls.where(F.col("loaded_at") < cutoff), "call_feed")
-    land_feed(warehouse, landed_tickets.where(F.col("loaded_at") < cutoff), "ticket_feed")
-    roster = conform(landed_roster.where(F.col("loaded_at") < cutoff).withColumn("load_date", utc_date("loaded_at")), "roster_extract")
-    warehouse.overwrite(roster, "raw", "roster_extract", ["load_date"])
+    calls = landed_calls.where(F.col("loaded_at") < cutoff)
+    tickets = landed_tickets.where(F.col("loaded_at") < cutoff)
+    if land_raw:
+        land_feed(warehouse, calls, "call_feed")
+        land_feed(warehouse, tickets, "ticket_feed")
+        roster = conform(landed_roster.where(F.col("loaded_at") < cutoff).withColumn("load_date", utc_date("loaded_at")), "roster_extract")
+        warehouse.overwrite(roster, "raw", "roster_extract", ["load_date"])
     earlier = utc_instant(datetime.combine(run_date, dtime(0), tzinfo=timezone.utc))
-    backfill_clean(
-        warehouse,
-        read_raw(warehouse, "call_feed").where(F.col("loaded_at") < earlier),
-        read_raw(warehouse, "ticket_feed").where(F.col("loaded_at") < earlier),
-    )
+    backfill_clean(warehouse, calls.where(F.col("loaded_at") < earlier), tickets.where(F.col("loaded_at") < earlier))
     warehouse.write_version(conform(agent_dim, "dim_agent"), "gold", "dim_agent")
     warehouse.write_version(conform(department_dim, "dim_department"), "gold", "dim_department")
 
 
-def daily_refresh(warehouse: Warehouse, run_date: date | str) -> DataFrame:
+def daily_refresh(warehouse: Warehouse, run_date: date | str, landed: dict[str, DataFrame] | None = None) -> DataFrame:
     """The daily transform for ``run_date``; returns the KPI rows written.
 
+    The feeds and roster are read from the warehouse's raw layer, or from
+    ``landed`` (``call_feed``, ``ticket_feed``, ``roster_extract``) when the
+    landed tables live elsewhere; only rows landed before 07:00 UTC count.
+
     Steps, each stored before the next reads it: clean the day's load (and
     quarantine its bad rows); clean the roster; upsert the agent and department
     dimensions; make sure the date dimension covers the calendar; reload the
@@ -245,9 +250,11 @@ def daily_refresh(warehouse: Warehouse, run_date: date | str) -> DataFrame:
     started = time.monotonic()
     kpi_rows = Observation("kpi_rows")
     try:
-        raw_calls = read_raw(warehouse, "call_feed").where(F.col("loaded_at") < utc_instant(transform_cutoff(day)))
-        raw_tickets = read_raw(warehouse, "ticket_feed").where(F.col("loaded_at") < utc_instant(transform_cutoff(day)))
-        raw_roster = read_raw(warehouse, "roster_extract").where(F.col("loaded_at") < utc_instant(transform_cutoff(day)))
+        source = landed or {t: read_raw(warehouse, t) for t in ("call_feed", "ticket_feed", "roster_extract")}
+        cutoff = utc_instant(transform_cutoff(day))
+        raw_calls = source["call_feed"].where(F.col("loaded_at") < cutoff)
+        raw_tickets = source["ticket_feed"].where(F.col("loaded_at") < cutoff)
+        raw_roster = source["roster_extract"].where(F.col("loaded_at") < cutoff)
 
         # clean layer: the day's load, its quarantined rows and the current roster
         reload_clean_calls(warehouse, raw_calls, day)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from deskpulse.sources.tables import CALL_FEED_SCHEMA, ROSTER_EXTRACT_SCHEMA, TICKET_FEED_SCHEMA  # noqa: E402
+from deskpulse.sources.tables import CALL_FEED_SCHEMA, ROSTER_EXTRACT_SCHEMA, TICKET_FEED_SCHEMA
 
 
 @pytest.fixture(scope="session")

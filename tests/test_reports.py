@@ -6,7 +6,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from conftest import roster_rows, ticket_rows, utc
-from pyspark.sql import functions as F
 
 from deskpulse.operators import alerts, cleaning, measures, runlog
 

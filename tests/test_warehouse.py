@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from deskpulse.plans import jobs, loads
 from deskpulse.plans.star import StarBuild
 from deskpulse.functions.parsing import utc_instant
-from deskpulse.sources.schemas import conform
 from deskpulse.sources.tables import SourceTables
 from deskpulse.sources.warehouse import Warehouse
 
