@@ -18,6 +18,8 @@ from ..functions.calendar import date_key, day_name, month_name, quarter_label,
 from ..functions.labels import tenure_band
 from ..functions.numeric import dec
 from ..functions.parsing import as_date
+from ..sources.warehouse import shared_dir
+from .common import attach_scalars
 
 AGENT_DIM_COLUMNS = [
     "agent_sk", "agent_id", "agent_name", "department", "job_role", "hire_date", "tenure_days",
@@ -61,6 +63,12 @@ def append_keys(new_rows: DataFrame, order_col: str, offset: Column | int, key_n
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     )
+    # Sizes and positions must come from one partitioning: Spark reuses the range
+    # exchange for both branches; a session that turns reuse off gets a checkpoint
+    # in the shared folder instead.
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        shared_dir(spark)
+        positioned = positioned.checkpoint(eager=True)
     sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     starts = sizes.select(
         "_part",
@@ -117,7 +125,7 @@ def upsert_agent_dim(agent_dim: DataFrame, roster: DataFrame, run_date: date | s
 
     new_members = src.join(current.select("agent_id"), "agent_id", "left_anti")
     max_key = _max_key(agent_dim, "agent_sk")
-    added = append_keys(new_members.crossJoin(F.broadcast(max_key)), "agent_id", F.col("_max_key"), "agent_sk")
+    added = append_keys(attach_scalars(new_members, max_key), "agent_id", F.col("_max_key"), "agent_sk")
     added = added.select(
         "agent_sk", "agent_id", "agent_name", "department", "job_role", "hire_date", "tenure_days",
         "tenure_band", "monthly_income", "is_active",
@@ -180,7 +188,7 @@ def upsert_department_dim(department_dim: DataFrame, roster: DataFrame) -> DataF
     new_depts = roster_depts.join(existing.select("_dkey"), "_dkey", "left_anti")
     max_key = _max_key(department_dim, "dept_sk")
     added = append_keys(
-        new_depts.crossJoin(F.broadcast(max_key)), "department_name", F.col("_max_key"), "dept_sk"
+        attach_scalars(new_depts, max_key), "department_name", F.col("_max_key"), "dept_sk"
     ).select(
         "dept_sk",
         "department_name",

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import as_date
+from .common import attach_scalars
 from .measures import rollup
 
 # Weight of the newest day in the exponential smoothing.
@@ -166,7 +167,7 @@ def breach_rates(labelled: DataFrame) -> DataFrame:
     )
     m = F.lit(PRIOR_STRENGTH)
     rates = (
-        base.crossJoin(F.broadcast(overall))
+        attach_scalars(base, overall)
         .join(prio, F.col("priority").eqNullSafe(F.col("_pp")))
         .join(dept, F.col("priority").eqNullSafe(F.col("_dp")) & F.col("department").eqNullSafe(F.col("_dd")))
         .select("priority", "department", "agent_id", "n", "b", "n_p", "b_p", "n_d", "b_d", "p_all")
@@ -198,8 +199,8 @@ def score_breach_risk(to_score: DataFrame, rates: DataFrame) -> DataFrame:
         to_score.join(agent, p.eqNullSafe(F.col("_ap")) & d.eqNullSafe(F.col("_ad")) & (F.col("agent_id") == F.col("_aa")), "left")
         .join(dept, p.eqNullSafe(F.col("_dp")) & d.eqNullSafe(F.col("_dd")), "left")
         .join(prio, p.eqNullSafe(F.col("_pp")), "left")
-        .crossJoin(F.broadcast(overall))
     )
+    scored = attach_scalars(scored, overall)
     return scored.select(
         *to_score.columns, F.coalesce("_p_agent", "_p_dept", "_p_prio", "_p_all").alias("breach_probability")
     )
@@ -238,7 +239,7 @@ def breach_model_brier(clean_tickets: DataFrame, roster: DataFrame, split: date
     scored = score_breach_risk(test.select("agent_id", "priority", "department", "is_sla_met"), rates)
     base = rates.agg(F.first("p_all").alias("_base"))
     y = F.when(F.col("is_sla_met"), 0.0).otherwise(1.0)
-    return scored.crossJoin(F.broadcast(base)).agg(
+    return attach_scalars(scored, base).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("breach_probability") - y) ** 2).alias("model_brier"),
         F.avg((F.col("_base") - y) ** 2).alias("base_rate_brier"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import alerts, approx, cleaning, dimensions, facts, forecasting, measures, quality, reports, runlog, scoring
-from ..sources.schemas import conform
+from ..sources.schemas import conform, spec
 from ..sources.tables import SourceTables
 from ..sources.warehouse import Warehouse, scratch_dir
 from . import loads
@@ -35,20 +35,32 @@ def star(spark: SparkSession, tables_dir: str, run_date: date = ROSTER_AS_OF) ->
 
 
 def clean_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star(spark, tables_dir).clean_calls
+    """Store the clean call table (every load, bad rows quarantined); return its current rows."""
+    wh = _warehouse(spark, "clean-calls")
+    loads.store_clean_calls(wh, SourceTables(spark, tables_dir).call_feed)
+    return loads.current_clean_calls(wh).select(*cleaning.CALL_COLUMNS)
 
 
 def clean_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star(spark, tables_dir).clean_tickets
+    """Store the clean ticket table (every load, bad rows quarantined); return its current rows."""
+    wh = _warehouse(spark, "clean-tickets")
+    loads.store_clean_tickets(wh, SourceTables(spark, tables_dir).ticket_feed)
+    return loads.current_clean_tickets(wh).select(*cleaning.TICKET_COLUMNS)
 
 
 def clean_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star(spark, tables_dir).roster
+    """Store the current roster as a new version of the clean roster table and return it."""
+    wh = _warehouse(spark, "clean-roster")
+    wh.write_version(conform(star(spark, tables_dir).roster, "roster"), "clean", "roster")
+    return wh.read("clean", "roster", spec("roster").schema)
 
 
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every dropped or flagged feed row with its reason and return them."""
     src = SourceTables(spark, tables_dir)
-    return cleaning.quarantine_rows(src.call_feed, src.ticket_feed)
+    wh = _warehouse(spark, "quarantine")
+    loads.store_quarantine(wh, src.call_feed, src.ticket_feed)
+    return loads.read_quarantine(wh)
 
 
 def call_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,20 +91,38 @@ def agent_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- dimensions, facts, scores
 
 
+def _upserted(spark: SparkSession, tables_dir: str, table: str, prior: DataFrame, new: DataFrame) -> DataFrame:
+    """Store the prior dimension, then the upserted one as the next version; return the current version."""
+    wh = _warehouse(spark, f"upsert-{table}")
+    wh.write_version(conform(prior, table), "gold", table)
+    wh.write_version(conform(new, table), "gold", table)
+    return wh.read("gold", table, spec(table).schema)
+
+
 def upsert_agent_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star(spark, tables_dir).agent_dim
+    s = star(spark, tables_dir)
+    return _upserted(spark, tables_dir, "dim_agent", s.sources.agent_dim, s.agent_dim)
 
 
 def upsert_department_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star(spark, tables_dir).department_dim
+    s = star(spark, tables_dir)
+    return _upserted(spark, tables_dir, "dim_department", s.sources.department_dim, s.department_dim)
+
+
+def _stored_fact(spark: SparkSession, purpose: str, table: str, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Write a fact partitioned by business date (replacing the dates present) and read it back."""
+    wh = _warehouse(spark, purpose)
+    s = spec(table)
+    wh.overwrite_partitions(conform(rows, table), s.layer, s.name, list(s.partition_by))
+    return loads.read_fact(wh, table).select(*columns)
 
 
 def load_call_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star(spark, tables_dir).call_fact
+    return _stored_fact(spark, "call-fact", "fact_calls", star(spark, tables_dir).call_fact, facts.CALL_FACT_COLUMNS)
 
 
 def load_ticket_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star(spark, tables_dir).ticket_fact
+    return _stored_fact(spark, "ticket-fact", "fact_tickets", star(spark, tables_dir).ticket_fact, facts.TICKET_FACT_COLUMNS)
 
 
 def call_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +134,7 @@ def ticket_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_agents_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star(spark, tables_dir).kpi
+    return _stored_fact(spark, "kpi-fact", "fact_agent_kpi", star(spark, tables_dir).kpi, scoring.KPI_COLUMNS)
 
 
 def low_score_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,13 +149,42 @@ def reload_clean_tickets(warehouse: Warehouse, raw_tickets: DataFrame, load_date
 
 def backfill_clean(warehouse: Warehouse, raw_calls: DataFrame, raw_tickets: DataFrame) -> None:
     """Clean every load date of the raw layer in one pass (each batch de-duplicated on its own)."""
+    store_clean_calls(warehouse, raw_calls)
+    store_clean_tickets(warehouse, raw_tickets)
+
+
+def store_clean_calls(warehouse: Warehouse, raw_calls: DataFrame) -> None:
+    """Write the clean call rows of every load date present, and their quarantined rows."""
     calls = keep_latest_per_load(cleaning.validate_calls(_typed_calls(raw_calls)), ["agent_id", "call_date"])
     warehouse.overwrite_partitions(conform(calls, "calls"), "clean", "calls", ["load_date"])
+    store_quarantine(warehouse, raw_calls, None)
+
+
+def store_clean_tickets(warehouse: Warehouse, raw_tickets: DataFrame) -> None:
+    """Write the clean ticket rows of every load date present, and their quarantined rows."""
     tickets = cleaning.check_ticket_sla(cleaning.type_ticket_rows(raw_tickets)).where(
         F.col("agent_id").isNotNull() & F.col("ticket_date").isNotNull()
     ).withColumn("load_date", utc_date("loaded_at"))
     latest = cleaning.keep_latest_ticket(tickets, ["load_date"])
     warehouse.overwrite_partitions(conform(latest, "tickets"), "clean", "tickets", ["load_date"])
+    store_quarantine(warehouse, None, raw_tickets)
+
+
+def store_quarantine(warehouse: Warehouse, raw_calls: DataFrame | None, raw_tickets: DataFrame | None) -> None:
+    """Write the dropped or flagged rows of the given feeds, partitioned by feed and load date."""
+    spark = warehouse.spark
+    empty_calls = spark.createDataFrame([], spec("call_feed").schema).drop("load_date")
+    empty_tickets = spark.createDataFrame([], spec("ticket_feed").schema).drop("load_date")
+    bad = cleaning.quarantine_rows(
+        raw_calls if raw_calls is not None else empty_calls,
+        raw_tickets if raw_tickets is not None else empty_tickets,
+    ).withColumn("load_date", utc_date("loaded_at"))
+    warehouse.overwrite_partitions(conform(bad, "quarantine"), "clean", "quarantine", ["feed", "load_date"])
+
+
+def read_quarantine(warehouse: Warehouse) -> DataFrame:
+    s = spec("quarantine")
+    return warehouse.read(s.layer, s.name, s.schema).select("feed", "raw_id", "reason", "loaded_at")
 
 
 def _typed_calls(raw_calls: DataFrame) -> DataFrame:
@@ -259,8 +288,7 @@ def daily_refresh(warehouse: Warehouse, run_date: date | str, landed: dict[str,
         # clean layer: the day's load, its quarantined rows and the current roster
         reload_clean_calls(warehouse, raw_calls, day)
         reload_clean_tickets(warehouse, raw_tickets, day)
-        bad = cleaning.quarantine_rows(raw_calls.where(landed_on("loaded_at", day)), raw_tickets.where(landed_on("loaded_at", day)))
-        warehouse.replace_partitions(conform(bad.withColumn("load_date", F.lit(day)), "quarantine"), "clean", "quarantine", "load_date", [day])
+        store_quarantine(warehouse, raw_calls.where(landed_on("loaded_at", day)), raw_tickets.where(landed_on("loaded_at", day)))
         warehouse.write_version(conform(cleaning.clean_roster(raw_roster, day), "roster"), "clean", "roster")
         roster = warehouse.read("clean", "roster", spec("roster").schema)
 

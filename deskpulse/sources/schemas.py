@@ -206,8 +206,8 @@ EXTRA_TABLES: dict[str, TableSpec] = {
     "quarantine": TableSpec(
         "clean",
         "quarantine",
-        _schema("feed string, raw_id bigint, reason string, loaded_at timestamp, load_date date"),
-        ("load_date",),
+        _schema("raw_id bigint, reason string, loaded_at timestamp, feed string, load_date date"),
+        ("feed", "load_date"),
     ),
     "outbox": TableSpec(
         "control",
