@@ -112,20 +112,30 @@ def read_landed_tickets(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Landed-file value of rows that come from a table rather than from landed files.
+WHOLE_TABLE = "(table)"
+
+
 def land_feed(warehouse: Warehouse, landed: DataFrame, table: str) -> None:
-    """Store landed rows in the raw layer, unchanged, partitioned by landing day and file.
+    """Store landed rows in the raw layer, unchanged, partitioned by landing day and landed file.
 
-    Each landed file owns its own partition, so landing the same files again
-    replaces them with identical rows instead of adding duplicates.
+    ``landed`` may carry a ``landed_file`` column naming the file each row was
+    read from (the streaming readers add it); rows read from a table share one
+    value. Each landed file owns its own partitions, so landing the same files
+    again replaces them with identical rows instead of adding duplicates,
+    whatever the rows' own ``source_file`` text says (it may be missing).
     """
     s = spec(table)
+    if "landed_file" not in landed.columns:
+        landed = landed.withColumn("landed_file", F.lit(WHOLE_TABLE))
     rows = conform(landed.withColumn("load_date", utc_date("loaded_at")), table)
     warehouse.overwrite_partitions(rows, s.layer, s.name, list(s.partition_by))
 
 
 def read_raw(warehouse: Warehouse, table: str) -> DataFrame:
+    """The raw table as landed: the feed's own columns plus the landing date."""
     s = spec(table)
-    return warehouse.read(s.layer, s.name, s.schema).select(*s.schema.fieldNames())
+    return warehouse.read(s.layer, s.name, s.schema).select(*[c for c in s.schema.fieldNames() if c != "landed_file"])
 
 
 # --------------------------------------------------------------------------- clean batches

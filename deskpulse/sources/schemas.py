@@ -68,8 +68,8 @@ TABLES: dict[str, TableSpec] = {
     spec.name: spec
     for spec in [
         # raw layer: landed text, partitioned by landing day and file
-        TableSpec("raw", "call_feed", _with(CALL_FEED_SCHEMA, "load_date date"), ("load_date", "source_file")),
-        TableSpec("raw", "ticket_feed", _with(TICKET_FEED_SCHEMA, "load_date date"), ("load_date", "source_file")),
+        TableSpec("raw", "call_feed", _with(CALL_FEED_SCHEMA, "load_date date, landed_file string"), ("load_date", "landed_file")),
+        TableSpec("raw", "ticket_feed", _with(TICKET_FEED_SCHEMA, "load_date date, landed_file string"), ("load_date", "landed_file")),
         TableSpec("raw", "roster_extract", _with(ROSTER_EXTRACT_SCHEMA, "load_date date"), ("load_date",)),
         # control layer
         TableSpec(

@@ -115,3 +115,15 @@ def test_ticket_versions_replace_earlier_ones(spark, base):
     batch = changes.where("batch_id = 0").drop("batch_id")
     upserts.store_changes(wh, batch, 0)
     assert _rows(upserts.sla_counts_by_day(upserts.read_changes(wh))) == _rows(expected)
+
+
+def test_rows_without_source_file_in_two_batches_all_land(spark, base):
+    # made-up rows: the landing metadata names no source file, both waves land on the same day
+    first = call_rows(spark, [{"raw_id": 1, "agent_id": "1", "source_file": None, "loaded_at": utc(2024, 1, 5, 6)}])
+    second = call_rows(spark, [{"raw_id": 2, "agent_id": "2", "source_file": None, "loaded_at": utc(2024, 1, 5, 7)}])
+    wh = Warehouse(spark, os.path.join(base, "wh"))
+    folder, ckpt = os.path.join(base, "landing"), os.path.join(base, "ck")
+    for wave in (first, second):
+        _write_calls(wave, folder)
+        _run(landing.land_stream(landing.call_file_stream(spark, folder), wh, "call_feed", ckpt))
+    assert sorted(r.raw_id for r in loads.read_raw(wh, "call_feed").collect()) == [1, 2]
