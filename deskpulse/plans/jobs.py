@@ -75,7 +75,7 @@ def ticket_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = star(spark, tables_dir)
-    return quality.feed_constraint_audit(spark, s.call_feed, s.ticket_feed, s.roster_extract, s.roster)
+    return quality.feed_constraint_audit(s.call_feed, s.ticket_feed, s.roster_extract, s.roster)
 
 
 def late_rows_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
