@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pandas as pd
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,10 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 COORDINATES = 128
 BAND_ROWS = 4
-HUB_ROUNDS = 3
-BLOCK_NODES = 1024
-# A pair at the least similarity shares 96 of 128 coordinates on average; fewer than 68 is 5.7 deviations below.
-MIN_SHARED = 68
+BLOCK_NODES = 512
+BLOCK_SHINGLES = 1 << 21
+# A pair at the least similarity shares 96 of 128 coordinates on average; fewer than 72 is 5 deviations below.
+MIN_SHARED = 72
 
 _MULTIPLIERS = np.array([xxhash.xxh3_64_intdigest(bytes([i])) | 1 for i in range(16)], dtype=np.uint64)
 _SHIFTS = np.arange(COORDINATES, dtype=np.uint32)
@@ -106,10 +106,15 @@ def shared_bands(nodes: DataFrame) -> DataFrame:
     """The (band, node) rows of bands that at least two different nodes have."""
     rows = nodes.select(F.explode("bands").alias("band"), "node")
     several = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    return rows.join(several, "band")
+    return rows.join(several.select("band"), "band", "left_semi")
 
 
-def shingle_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+def with_roots(components: DataFrame) -> DataFrame:
+    """Add the least vertex of each component to its nodes."""
+    return components.unionByName(components.select(F.col("root").alias("node"), "root").distinct())
+
+
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The full shingle sets of the ``wanted`` nodes: (node, shingles)."""
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -122,90 +127,102 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFr
             names=["node", "shingles"],
         )
 
-    chosen = nodes.join(wanted, "node", "left_semi").select("text_hash").distinct()
+    chosen = wanted.select("text_hash").distinct()
     texts = texts_of(docs).select("text_hash", "text").join(chosen, "text_hash", "left_semi").dropDuplicates(["text_hash"])
     return map_batches(texts, sets, "node binary, shingles binary").dropDuplicates(["node"])
 
 
-def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (u, v) whose full sets are similar enough."""
-
-    def similar(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keep = []
-        for one, other in zip(batch.column("a"), batch.column("b"), strict=True):
-            a, b = np.frombuffer(one.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64)
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(100 * common >= MIN_PERCENT * (len(a) + len(b) - common))
-        return batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
-
-    left = sets.select(F.col("node").alias("u"), F.col("shingles").alias("a"))
-    right = sets.select(F.col("node").alias("v"), F.col("shingles").alias("b"))
-    return map_batches(pairs.join(left, "u").join(right, "v").select("u", "v", "a", "b"), similar, "u binary, v binary")
-
-
-def _with_roots(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """Add the component known so far of each node."""
-    if roots is None:
-        return rows.withColumn("root", F.col("node"))
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
-def _unsettled(bands: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """Rows of the bands whose nodes still belong to several components."""
-    rows = _with_roots(bands.select("band", "node"), roots)
-    several = rows.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-    return rows.join(several.where("low <> high").drop("low", "high"), "band")
-
-
-def hub_pairs(bands: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
-    """Pair each node with one hub of another component: that with which it shares most bands."""
-    rows = _unsettled(bands, roots).withColumn("rank", F.xxhash64("node", F.lit(turn)))
-    hubs = rows.groupBy("band").agg(F.min_by(F.struct("node", "root"), "rank").alias("hub"))
-    offers = rows.join(hubs, "band").where("root <> hub.root").groupBy("node", F.col("hub.node").alias("v")).count()
-    best = offers.groupBy("node").agg(F.max_by("v", F.struct("count", "v")).alias("v"))
-    return best.withColumnRenamed("node", "u")
-
-
-def remaining_pairs(bands: DataFrame, roots: DataFrame | None, nodes: DataFrame) -> DataFrame:
-    """Every pair of nodes of different components that share a band and enough of their sketches.
-
-    Large bands are compared block by block, so no task holds a whole band.
+class Groups:
+    """Groups of rows that merge as links are found; keeps only links that merge two of them."""
+
+    def __init__(self, size: int):
+        self.of = np.arange(size)
+        self.links: list[tuple[int, int]] = []
+
+    def link(self, one: int, other: int) -> None:
+        if self.of[one] != self.of[other]:
+            self.links.append((one, other))
+            self.of[self.of == self.of[other]] = self.of[one]
+
+
+def _link_blocks(rows: pa.RecordBatch, sketches: np.ndarray, confirm: bool) -> list[tuple[int, int]]:
+    """Link the nodes of two blocks, or of one, by their sketches or their full sets."""
+    groups, blocks = Groups(rows.num_rows), rows.column("block").to_numpy()
+    low, high = rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
+    sets = [np.frombuffer(found.as_py(), np.uint64) for found in rows.column("shingles")] if confirm else []
+    right = np.flatnonzero(blocks == high)
+    for i in np.flatnonzero(blocks == low):
+        others = right[right > i] if low == high else right
+        others = others[groups.of[others] != groups.of[i]]
+        if not len(others):
+            continue
+        shared = (sketches[others] == sketches[i]).sum(axis=1)
+        for k in others[np.argsort(-shared, kind="stable")][: np.count_nonzero(shared >= MIN_SHARED)]:
+            if groups.of[i] != groups.of[k] and (not confirm or similar(sets[i], sets[k])):
+                groups.link(i, k)
+    return groups.links
+
+
+def _sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Rows with the same keys together, from batches that are sorted by them."""
+    held: pa.RecordBatch | None = None
+    for batch in batches:
+        if held is not None:
+            batch = pa.concat_batches([held, batch])
+        changed = np.zeros(max(0, batch.num_rows - 1), bool)
+        for key in keys:
+            column = batch.column(key)
+            changed |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        starts = [0, *(np.flatnonzero(changed) + 1).tolist()]
+        for start, end in zip(starts, starts[1:], strict=False):
+            yield batch.slice(start, end - start)
+        held = batch.slice(starts[-1])
+    if held is not None and held.num_rows:
+        yield held
+
+
+def similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two full sets have the least similarity."""
+    if 100 * min(len(one), len(other)) < MIN_PERCENT * max(len(one), len(other)):
+        return False
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * common >= MIN_PERCENT * (len(one) + len(other) - common)
+
+
+def link_within(rows: DataFrame, key: str, blocks: DataFrame, confirm: bool) -> DataFrame:
+    """Links (u, v) that connect all similar nodes with the same ``key``.
+
+    ``blocks`` has the number of blocks of each key. Every pair of blocks is a task
+    of its own, and each returns fewer links than it has nodes, never all pairs.
     """
-
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        _, low, high = key
-        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-        roots = pd.factorize(rows["root"])[0]
-        blocks, names = rows["block"].to_numpy(), rows["node"].to_numpy()
-        right = np.flatnonzero(blocks == high)
-        u, v = [], []
-        for i in np.flatnonzero(blocks == low):
-            others = right[(roots[right] != roots[i]) & ((right > i) | (low != high))]
-            close = others[(sketches[others] == sketches[i]).sum(axis=1) >= MIN_SHARED]
-            u += [min(names[i], names[k]) for k in close]
-            v += [max(names[i], names[k]) for k in close]
-        return pd.DataFrame({"u": u, "v": v})
-
-    rows = _unsettled(bands, roots).join(nodes.select("node", "sketch"), "node")
-    blocks = F.ceil(F.col("n") / BLOCK_NODES).cast("int")
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1))
-    )
-    rows = rows.select(
-        "band", "node", "root", "sketch", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    )
-    return rows.groupBy("band", "low", "high").applyInPandas(compare, "u binary, v binary").distinct()
+    count = F.col("blocks").cast("int")
+    placed = rows.join(blocks, key).withColumn("block", F.pmod(F.xxhash64("node"), count).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
+    placed = placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "blocks")
+    keys = [key, "low", "high"]
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        u: list[bytes] = []
+        v: list[bytes] = []
+        for rows in _sorted_groups(batches, keys):
+            if rows.num_rows > 1:
+                sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(rows.num_rows, -1)
+                for i, k in _link_blocks(rows, sketches, confirm):
+                    u.append(rows.column("node")[i].as_py())
+                    v.append(rows.column("node")[k].as_py())
+        yield pa.RecordBatch.from_arrays([pa.array(u, pa.binary()), pa.array(v, pa.binary())], names=["u", "v"])
+
+    return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "u binary, v binary")
 
 
 def link_near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose sets of 5-word shingles have a Jaccard similarity of at least 0.75.
 
     1. Circulant MinHash signs each document; equal sets become one node.
-    2. Nodes that share one of 32 bands of 4 coordinates are candidates. A pair at
-       0.75 shares none with a probability of 5 in a million.
-    3. In a few rounds, each node is checked against one hub of its bands on the
-       full sets. This joins the members of large groups without listing their pairs.
-    4. All remaining candidate pairs between different groups are checked likewise.
+    2. Nodes that share one of 32 bands of 4 coordinates and most of their sketches form
+       loose clusters. A pair at 0.75 is missed with a probability of 6 in a million.
+    3. Within each cluster, links are confirmed on the full sets until no further link
+       could join two groups.
 
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (the
     smallest doc_id reachable over links), kept (doc_id = component_id), text_hash. A null
@@ -217,20 +234,24 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = stored(
         signed.where("node IS NOT NULL")
         .groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min("text_hash").alias("text_hash"),
+            *[F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")],
+        ),
         "nodes",
     )
-    bands = stored(shared_bands(nodes).select("band", "node"), "bands")
-    sets = stored(shingle_sets(docs, nodes, bands.select("node").distinct()), "sets")
-    links: DataFrame | None = None
-    roots: DataFrame | None = None
-    for turn in range(HUB_ROUNDS + 1):
-        last = turn == HUB_ROUNDS
-        pairs = remaining_pairs(bands, roots, nodes) if last else hub_pairs(bands, roots, turn)
-        found = stored(confirm(pairs, sets), "pairs")
-        links = found if links is None else links.unionByName(found)
-        roots = connected_components(links)
-    named = _with_roots(nodes.select("node", "doc_id"), roots)
+    bands = stored(shared_bands(nodes).join(nodes.select("node", "sketch"), "node"), "bands")
+    in_blocks = bands.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("blocks"))
+    clusters = connected_components(link_within(bands, "band", in_blocks, confirm=False))
+    clusters = stored(with_roots(clusters).join(nodes, "node").drop("bands", "doc_id"), "clusters")
+    in_blocks = clusters.groupBy("root").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
+    )
+    sets = shingle_sets(docs, clusters)
+    members = clusters.select("root", "node", "sketch").join(sets, "node")
+    roots = connected_components(link_within(members, "root", in_blocks, confirm=True))
+    named = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     components = named.join(least, "root").select("node", "component_id")
     return signed.join(components, "node", "left").select(
