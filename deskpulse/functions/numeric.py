@@ -44,11 +44,6 @@ def round_to(c: Column, places: int, precision: int) -> Column:
     return F.round(c, places).try_cast(f"decimal({precision},{places})")
 
 
-def cap(c: Column, limit: int = 100) -> Column:
-    """``min(c, limit)`` that keeps NULL as NULL (``least`` alone would return the limit)."""
-    return F.when(c.isNotNull(), F.least(c, dec(limit)))
-
-
 def truncated_mean(total: Column, count: Column, places: int = 6) -> Column:
     """Mean of a decimal column truncated toward zero at ``places`` decimals.
 

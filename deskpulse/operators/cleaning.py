@@ -74,17 +74,25 @@ def keep_latest(df: DataFrame, keys: list[str]) -> DataFrame:
 # --------------------------------------------------------------------------- calls
 
 
+def _with_call_keys(feed: DataFrame) -> DataFrame:
+    return feed.withColumns({"agent_id": parse_id("agent_id"), "call_date": parse_business_date("call_date")})
+
+
 def type_call_rows(feed: DataFrame) -> DataFrame:
     """Parse every landed call row; keys that fail to parse are NULL, nothing is dropped.
 
     Adds the parsed-but-not-zero-filled counts (``_offered`` ...), used by the
     validation rules, which look at values before zero-filling.
     """
-    return feed.select(
+    return _type_call_values(_with_call_keys(feed))
+
+
+def _type_call_values(keyed: DataFrame) -> DataFrame:
+    return keyed.select(
         "raw_id",
         "loaded_at",
-        parse_id("agent_id").alias("agent_id"),
-        parse_business_date("call_date").alias("call_date"),
+        "agent_id",
+        "call_date",
         parse_int("calls_offered").alias("_offered"),
         parse_int("calls_handled").alias("_handled"),
         parse_int("calls_abandoned").alias("_abandoned"),
@@ -139,8 +147,11 @@ def clean_calls(feed: DataFrame) -> DataFrame:
 
     Rows whose agent or date does not parse are dropped; flagged rows stay with
     ``is_valid`` false and their note. The latest landed version of an agent-day wins.
+    Only the keys are parsed before the one shuffle, so the other columns are parsed
+    by all tasks even if the feed is a single row group.
     """
-    typed = type_call_rows(feed).where(F.col("agent_id").isNotNull() & F.col("call_date").isNotNull())
+    keyed = _with_call_keys(feed).where(F.col("agent_id").isNotNull() & F.col("call_date").isNotNull())
+    typed = _type_call_values(keyed.repartition("agent_id", "call_date"))
     return keep_latest(validate_calls(typed), ["agent_id", "call_date"]).select(*CALL_COLUMNS)
 
 
@@ -154,11 +165,19 @@ def call_batch(feed: DataFrame, load_date: date | str) -> DataFrame:
 
 def type_ticket_rows(feed: DataFrame) -> DataFrame:
     """Parse and normalise every landed ticket row; nothing is dropped here."""
+    return _type_ticket_values(_with_ticket_id(feed))
+
+
+def _with_ticket_id(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("source_ticket_id", clean_text("ticket_id"))
+
+
+def _type_ticket_values(keyed: DataFrame) -> DataFrame:
     hours = parse_decimal("resolution_time_hrs", 6, 2)
     target = parse_decimal("sla_target_hrs", 6, 2)
-    return feed.select(
+    return keyed.select(
         "raw_id",
-        clean_text("ticket_id").alias("source_ticket_id"),
+        "source_ticket_id",
         parse_id("agent_id").alias("agent_id"),
         parse_business_date("ticket_date").alias("ticket_date"),
         F.upper(clean_text("priority")).alias("priority"),
@@ -193,9 +212,11 @@ def clean_tickets(feed: DataFrame) -> DataFrame:
     """Clean ticket table: typed, SLA-checked tickets, latest version of each ticket id.
 
     Rows whose agent or date does not parse are dropped. Rows without a ticket
-    id all stay. Invalid rows (negative hours) stay, flagged.
+    id all stay. Invalid rows (negative hours) stay, flagged. The feed is shuffled
+    once, by ticket id (rows without one by their own number), and parsed after that.
     """
-    typed = check_ticket_sla(type_ticket_rows(feed)).where(
+    keyed = _with_ticket_id(feed).repartition(*ticket_version_key())
+    typed = check_ticket_sla(_type_ticket_values(keyed)).where(
         F.col("agent_id").isNotNull() & F.col("ticket_date").isNotNull()
     )
     return keep_latest_ticket(typed).select(*TICKET_COLUMNS)

@@ -18,7 +18,6 @@ from ..functions.calendar import date_key, day_name, month_name, quarter_label,
 from ..functions.labels import tenure_band
 from ..functions.numeric import dec
 from ..functions.parsing import as_date
-from ..sources.warehouse import shared_dir
 from .common import attach_scalars
 
 AGENT_DIM_COLUMNS = [
@@ -46,40 +45,34 @@ AGENT_TYPE1_COLUMNS = [
 ]
 
 
+# Consecutive ids that are numbered together.
+KEY_RANGE = 10_000
+
+
 def append_keys(new_rows: DataFrame, order_col: str, offset: Column | int, key_name: str) -> DataFrame:
     """Give each new row ``offset + rank by order_col`` as ``key_name`` (ranks 1, 2, ...).
 
-    ``order_col`` must be unique among ``new_rows``. Rows are range-partitioned and
-    sorted within partitions; each partition's size is counted, and a prefix sum of
-    those (one row per partition) turns a row's position in its partition into a
-    global rank. No step needs all rows in one task.
+    ``order_col`` must be unique among ``new_rows``. Rows are numbered within ranges
+    of the column's own values (10,000 consecutive numbers, or texts with the same
+    first two characters), and a running sum of the ranges' sizes gives where each
+    range starts. Both depend on the values alone, not on how Spark partitions them.
     """
-    spark = new_rows.sparkSession
-    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    positioned = (
-        new_rows.repartitionByRange(n_parts, order_col)
-        .sortWithinPartitions(order_col)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    )
-    # Sizes and positions must come from one partitioning: Spark reuses the range
-    # exchange for both branches; a session that turns reuse off gets a checkpoint
-    # in the shared folder instead.
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        shared_dir(spark)
-        positioned = positioned.checkpoint(eager=True)
-    sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    starts = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    ).fillna(0, subset=["_before"])
-    # One row per partition: bounded by the partition count, safe to broadcast.
+    value = F.col(order_col)
+    if new_rows.schema[order_col].dataType.typeName() == "string":
+        key_range = F.substring(value, 1, 2)
+    else:
+        key_range = F.floor(value / KEY_RANGE)
+    ranged = new_rows.withColumn("_range", key_range)
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
     offset_col = offset if isinstance(offset, Column) else F.lit(offset)
+    position = F.row_number().over(Window.partitionBy("_range").orderBy(order_col))
     return (
-        positioned.join(F.broadcast(starts), "_part")
-        .withColumn(key_name, (offset_col + F.col("_before") + F.col("_pos") + 1).cast("bigint"))
-        .drop("_mid", "_part", "_pos", "_before")
+        ranged.withColumn("_pos", position)
+        .join(starts, "_range")
+        .withColumn(key_name, (offset_col + F.col("_before") + F.col("_pos")).cast("bigint"))
+        .drop("_range", "_pos", "_before")
     )
 
 
@@ -238,12 +231,6 @@ def build_date_dim(spark: SparkSession, start: date | str, end: date | str) -> D
     )
 
 
-def extend_date_dim(date_dim: DataFrame, spark: SparkSession, start: date | str, end: date | str) -> DataFrame:
-    """Add the days of ``[start, end]`` that are not already in the dimension."""
-    wanted = build_date_dim(spark, start, end)
-    return date_dim.unionByName(wanted.join(date_dim.select("date_sk"), "date_sk", "left_anti"))
-
-
 def build_priority_dim(spark: SparkSession) -> DataFrame:
     """The four ticket priorities with keys 1 to 4, SLA hours and weight."""
     rows = [(i + 1, name, hours, weight) for i, (name, hours, weight) in enumerate(PRIORITIES)]

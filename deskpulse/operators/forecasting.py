@@ -22,8 +22,8 @@ from .measures import rollup
 
 # Weight of the newest day in the exponential smoothing.
 SMOOTHING_ALPHA = 0.3
-# Days of history the volume forecast's level is fitted on, and days forecast.
-TREND_WINDOW_DAYS = 56
+# Days after which a day of history weighs half as much in the trend, and days forecast.
+HALF_LIFE_DAYS = 28
 FORECAST_DAYS = 28
 # Pseudo-counts pulling a sparse group's breach rate toward its parent group's rate.
 PRIOR_STRENGTH = 20.0
@@ -69,18 +69,19 @@ def smoothed_calls_forecast(act: DataFrame) -> DataFrame:
     )
 
 
-def call_volume_forecast(act: DataFrame, horizon_days: int = FORECAST_DAYS, window_days: int = TREND_WINDOW_DAYS) -> DataFrame:
+def call_volume_forecast(act: DataFrame, horizon_days: int = FORECAST_DAYS, half_life_days: int = HALF_LIFE_DAYS) -> DataFrame:
     """Forecast daily calls offered per department for ``horizon_days`` after its last call day.
 
-    Model per department: a straight-line trend fitted by least squares to the
-    last ``window_days`` days (deseasonalised), times a weekday factor (mean of
+    Model per department: a straight-line trend fitted by least squares to all its
+    days (deseasonalised), of which each weighs half as much as one
+    ``half_life_days`` later, times a weekday factor (mean of
     that weekday over the mean of all days). Fitted from one aggregation of
     sums; forecast days are generated with ``sequence``.
     """
-    return forecast_from_history(daily_calls_by_department(act), horizon_days, window_days)
+    return forecast_from_history(daily_calls_by_department(act), horizon_days, half_life_days)
 
 
-def forecast_from_history(series: DataFrame, horizon_days: int = FORECAST_DAYS, window_days: int = TREND_WINDOW_DAYS) -> DataFrame:
+def forecast_from_history(series: DataFrame, horizon_days: int = FORECAST_DAYS, half_life_days: int = HALF_LIFE_DAYS) -> DataFrame:
     """Weekday-aware trend forecast from a (department, activity_date, calls_offered) series."""
     by_dept = Window.partitionBy("department")
     s = series.select(
@@ -98,21 +99,21 @@ def forecast_from_history(series: DataFrame, horizon_days: int = FORECAST_DAYS,
         "weekday_factor", F.when(F.col("weekday_factor").isNull() | F.isnan("weekday_factor"), 1.0).otherwise(F.col("weekday_factor"))
     )
     recent = (
-        s.where(F.datediff("_last", "activity_date") < window_days)
-        .join(factors, ["department", "weekday"])
+        s.join(factors, ["department", "weekday"])
         .select(
             "department",
             "_last",
             F.datediff("activity_date", "_last").cast("double").alias("t"),
+            F.pow(F.lit(0.5), F.datediff("_last", "activity_date") / half_life_days).alias("w"),
             F.when(F.col("weekday_factor") > 0, F.col("y") / F.col("weekday_factor")).otherwise(F.col("y")).alias("d"),
         )
     )
     fit = recent.groupBy("department", "_last").agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum("t").alias("st"),
-        F.sum("d").alias("sd"),
-        F.sum(F.col("t") * F.col("d")).alias("std"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
+        F.sum("w").alias("n"),
+        F.sum(F.col("w") * F.col("t")).alias("st"),
+        F.sum(F.col("w") * F.col("d")).alias("sd"),
+        F.sum(F.col("w") * F.col("t") * F.col("d")).alias("std"),
+        F.sum(F.col("w") * F.col("t") * F.col("t")).alias("stt"),
     )
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(denom != 0, (F.col("n") * F.col("std") - F.col("st") * F.col("sd")) / denom).otherwise(0.0)
@@ -209,15 +210,16 @@ def score_breach_risk(to_score: DataFrame, rates: DataFrame) -> DataFrame:
 def sla_breach_risk(clean_tickets: DataFrame, roster: DataFrame, as_of: date | str | None = None) -> DataFrame:
     """Score open tickets with the breach probability learned from tickets already resolved.
 
-    Training rows: valid tickets with a resolution time (their SLA outcome is
-    known), optionally only those dated before ``as_of``. Scored rows: tickets
-    without a resolution time (still open or in progress).
+    Training rows: valid tickets with status resolved or closed and a resolution time
+    (their SLA outcome is known), optionally only those dated before ``as_of``. Scored
+    rows: tickets that are open or in progress, whatever their resolution time says.
     """
     tickets = _with_department(clean_tickets, roster)
-    labelled = tickets.where(F.col("is_valid") & F.col("resolution_time_hrs").isNotNull())
+    done = F.col("status").isin("RESOLVED", "CLOSED")
+    labelled = tickets.where(done & F.col("is_valid") & F.col("resolution_time_hrs").isNotNull())
     if as_of is not None:
         labelled = labelled.where(F.col("ticket_date") < F.lit(as_date(as_of)))
-    open_tickets = tickets.where(F.col("resolution_time_hrs").isNull())
+    open_tickets = tickets.where(F.col("status").isin("OPEN", "IN PROGRESS"))
     scored = score_breach_risk(
         open_tickets.select("raw_id", "source_ticket_id", "agent_id", "ticket_date", "priority", "status", "department"),
         breach_rates(labelled),

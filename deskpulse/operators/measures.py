@@ -19,6 +19,8 @@ denominator; plain means are NULL there and read as 0 when composed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,11 +78,16 @@ def _zero(name: str) -> Column:
     return F.lit(0).cast("bigint").alias(name)
 
 
-def stacked_partials(calls: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Call and ticket agent-day partials in one frame, the other side's columns zero."""
-    c = call_partials(calls).select("agent_id", "day", *CALL_PARTIALS, *[_zero(n) for n in TICKET_PARTIALS])
-    t = ticket_partials(tickets).select("agent_id", "day", *[_zero(n) for n in CALL_PARTIALS], *TICKET_PARTIALS)
-    return c.unionByName(t)
+def stacked_partials(calls: DataFrame | None, tickets: DataFrame | None) -> DataFrame:
+    """Call and ticket agent-day partials in one frame, the other side's columns zero; a side may be left out."""
+    sides = []
+    if calls is not None:
+        zeros = [_zero(n) for n in TICKET_PARTIALS]
+        sides.append(call_partials(calls).select("agent_id", "day", *CALL_PARTIALS, *zeros))
+    if tickets is not None:
+        zeros = [_zero(n) for n in CALL_PARTIALS]
+        sides.append(ticket_partials(tickets).select("agent_id", "day", *zeros, *TICKET_PARTIALS))
+    return reduce(DataFrame.unionByName, sides)
 
 
 def roster_attributes(roster: DataFrame) -> DataFrame:
@@ -92,9 +99,11 @@ def roster_attributes(roster: DataFrame) -> DataFrame:
     )
 
 
-def activity(calls: DataFrame, tickets: DataFrame, roster: DataFrame) -> DataFrame:
+def activity(calls: DataFrame | None, tickets: DataFrame | None, roster: DataFrame) -> DataFrame:
     """Stacked agent-day partials with department, name and period columns.
 
+    Measures of one feed leave the other out, so that it is never read.
+
     Unknown agents keep NULL department and name. Periods: ``month`` (first day),
     ``year_number`` / ``week_number`` (Sunday weeks) and the day itself.
     """

@@ -215,15 +215,15 @@ def report_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def call_measures_by_agent_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.call_measures(star(spark, tables_dir).activity, ["agent_id", "month"])
+    return measures.call_measures(star(spark, tables_dir).call_activity, ["agent_id", "month"])
 
 
 def ticket_measures_by_department_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.ticket_measures(star(spark, tables_dir).activity, ["department", "month"])
+    return measures.ticket_measures(star(spark, tables_dir).ticket_activity, ["department", "month"])
 
 
 def at_risk_agent_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.at_risk_agent_count(star(spark, tables_dir).activity)
+    return measures.at_risk_agent_count(star(spark, tables_dir).call_activity)
 
 
 def active_agent_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,7 +306,7 @@ def star_agent_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def breaches_month_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.breaches_month_to_date(star(spark, tables_dir).activity)
+    return measures.breaches_month_to_date(star(spark, tables_dir).ticket_activity)
 
 
 def weekly_department_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,11 +339,11 @@ def heavy_hitter_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def smoothed_calls_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecasting.smoothed_calls_forecast(star(spark, tables_dir).activity)
+    return forecasting.smoothed_calls_forecast(star(spark, tables_dir).call_activity)
 
 
 def call_volume_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecasting.call_volume_forecast(star(spark, tables_dir).activity)
+    return forecasting.call_volume_forecast(star(spark, tables_dir).call_activity)
 
 
 def sla_breach_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ from ..operators import alerts, cleaning, dimensions, facts, runlog, scoring
 from ..sources.schemas import EXTRA_TABLES, TABLES, conform, spec
 from ..sources.tables import CALL_FEED_SCHEMA, TICKET_FEED_SCHEMA
 from ..sources.warehouse import Warehouse
-from .star import CALENDAR_END, CALENDAR_START
 
 TRANSFORM_PIPELINE = runlog.TRANSFORM_PIPELINE
 # Hour (UTC) by which the morning's feeds have landed and the transform starts.
@@ -120,15 +119,20 @@ def land_feed(warehouse: Warehouse, landed: DataFrame, table: str) -> None:
     """Store landed rows in the raw layer, unchanged, partitioned by landing day and landed file.
 
     ``landed`` may carry a ``landed_file`` column naming the file each row was
-    read from (the streaming readers add it); rows read from a table share one
-    value. Each landed file owns its own partitions, so landing the same files
-    again replaces them with identical rows instead of adding duplicates,
-    whatever the rows' own ``source_file`` text says (it may be missing).
+    read from (the streaming readers add it). Each landed file owns its own
+    partitions, so landing the same files again replaces them with identical rows
+    instead of adding duplicates, whatever the rows' own ``source_file`` text says
+    (it may be missing). Rows read from a table are appended unless the raw layer
+    already has their ``raw_id`` for that landing day.
     """
     s = spec(table)
+    rows = landed.withColumn("load_date", utc_date("loaded_at"))
     if "landed_file" not in landed.columns:
-        landed = landed.withColumn("landed_file", F.lit(WHOLE_TABLE))
-    rows = conform(landed.withColumn("load_date", utc_date("loaded_at")), table)
+        there = warehouse.read_or_empty(s.layer, s.name, s.schema).select("load_date", "raw_id")
+        new = rows.join(there, ["load_date", "raw_id"], "left_anti").withColumn("landed_file", F.lit(WHOLE_TABLE))
+        warehouse.append(conform(new, table), s.layer, s.name, list(s.partition_by))
+        return
+    rows = conform(rows, table)
     warehouse.overwrite_partitions(rows, s.layer, s.name, list(s.partition_by))
 
 
@@ -278,7 +282,7 @@ def daily_refresh(warehouse: Warehouse, run_date: date | str, landed: dict[str,
 
     Steps, each stored before the next reads it: clean the day's load (and
     quarantine its bad rows); clean the roster; upsert the agent and department
-    dimensions; make sure the date dimension covers the calendar; reload the
+    dimensions; add the calendar years of the dates to load; reload the
     call and ticket facts and the KPI fact for yesterday and for every business
     date that received late rows in the day's load. One audit row is appended:
     SUCCESS with the number of KPI rows, or FAILED with the error, after which
@@ -307,14 +311,14 @@ def daily_refresh(warehouse: Warehouse, run_date: date | str, landed: dict[str,
         prior_depts = warehouse.read("gold", "dim_department", spec("dim_department").schema)
         warehouse.write_version(conform(dimensions.upsert_agent_dim(prior_agents, roster, day), "dim_agent"), "gold", "dim_agent")
         warehouse.write_version(conform(dimensions.upsert_department_dim(prior_depts, roster), "dim_department"), "gold", "dim_department")
-        ensure_date_dim(warehouse, CALENDAR_START, CALENDAR_END)
+        touched = dates_to_score(raw_calls, raw_tickets, day)
+        ensure_date_dim(warehouse, {d.year for d in touched})
         agent_dim = warehouse.read("gold", "dim_agent", spec("dim_agent").schema)
         dept_dim = warehouse.read("gold", "dim_department", spec("dim_department").schema)
         date_dim = read_fact(warehouse, "dim_date")
         priority_dim = read_fact(warehouse, "dim_priority")
 
         # facts for yesterday and the dates that received late rows
-        touched = dates_to_score(raw_calls, raw_tickets, day)
         keys = facts.agent_keys(agent_dim, roster, dept_dim)
         in_touched_calls = F.col("call_date").isin(touched)
         calls = current_clean_calls(warehouse).where(in_touched_calls)
@@ -328,7 +332,7 @@ def daily_refresh(warehouse: Warehouse, run_date: date | str, landed: dict[str,
         kpi = scoring.score_agents_daily(call_fact, ticket_fact).observe(kpi_rows, F.count(F.lit(1)).alias("n"))
         reload_fact_days(warehouse, kpi, "fact_agent_kpi", touched)
     except Exception as err:
-        log_run(warehouse, TRANSFORM_PIPELINE, day, "FAILED", None, str(err)[:4000], started)
+        log_run(warehouse, TRANSFORM_PIPELINE, day, "FAILED", None, str(err), started)
         raise
     log_run(warehouse, TRANSFORM_PIPELINE, day, "SUCCESS", kpi_rows.get.get("n", 0), None, started)
     return (
@@ -350,17 +354,13 @@ def dates_to_score(raw_calls: DataFrame, raw_tickets: DataFrame, run_date: date)
     return sorted(days)
 
 
-def ensure_date_dim(warehouse: Warehouse, start: date, end: date) -> None:
-    """Add the calendar years of ``[start, end]`` that are not loaded yet (a loaded year is skipped)."""
+def ensure_date_dim(warehouse: Warehouse, years: set[int]) -> None:
+    """Add the calendar of each of ``years`` that is not loaded yet."""
     stored = read_fact(warehouse, "dim_date")
-    years = {r.year_number for r in stored.select("year_number").distinct().collect()}
-    for year in range(start.year, end.year + 1):
-        if year in years:
-            continue
-        lo, hi = max(start, date(year, 1, 1)), min(end, date(year, 12, 31))
-        warehouse.replace_partitions(
-            conform(dimensions.build_date_dim(warehouse.spark, lo, hi), "dim_date"), "gold", "dim_date", "year_number", [year]
-        )
+    loaded = {r.year_number for r in stored.select("year_number").distinct().collect()}
+    for year in sorted(years - loaded):
+        days = dimensions.build_date_dim(warehouse.spark, date(year, 1, 1), date(year, 12, 31))
+        warehouse.replace_partitions(conform(days, "dim_date"), "gold", "dim_date", "year_number", [year])
 
 
 def log_run(warehouse: Warehouse, pipeline: str, run_date: date, status: str, records: int | None,

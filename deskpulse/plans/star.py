@@ -119,3 +119,13 @@ class StarBuild:
     def activity(self) -> DataFrame:
         """Agent-day partials of all clean calls and tickets (validity ignored) with roster attributes."""
         return measures.activity(self.clean_calls, self.clean_tickets, self.roster)
+
+    @cached_property
+    def call_activity(self) -> DataFrame:
+        """Agent-day partials of calls alone."""
+        return measures.activity(self.clean_calls, None, self.roster)
+
+    @cached_property
+    def ticket_activity(self) -> DataFrame:
+        """Agent-day partials of tickets alone."""
+        return measures.activity(None, self.clean_tickets, self.roster)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.labels import tenure_band
 from deskpulse.operators import cleaning, dimensions
-from deskpulse.sources.schemas import TABLES
+from deskpulse.sources.schemas import TABLES, spec
 
 
 def test_tenure_bands(spark):
@@ -75,6 +75,21 @@ def test_append_keys_are_dense_across_partitions(spark):
     assert [r.sk for r in by_key] == list(range(41, 41 + len(by_key)))
 
 
+def test_new_agents_get_the_largest_key_plus_their_rank(spark):
+    ids = spark.range(1, 20_001).select((F.col("id") * 37).alias("n"))
+    roster = cleaning.clean_roster(ids.select(
+        F.col("n").cast("string").alias("employee_id"), F.lit("Name").alias("employee_name"), F.lit("Billing").alias("department"),
+        F.lit("Agent").alias("job_role"), F.lit("01/02/2023").alias("hire_date"), F.lit("100").alias("monthly_income"),
+        F.lit("1").alias("is_active"), F.current_timestamp().alias("modified_date"), F.current_timestamp().alias("loaded_at"),
+    ), "2024-07-01")
+    before = spark.createDataFrame([], spec("dim_agent").schema)
+    for partitions in ("8", "50"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = dimensions.upsert_agent_dim(before, roster, "2024-07-01").select("agent_id", "agent_sk").collect()
+        assert sorted((r.agent_id, r.agent_sk) for r in rows) == [(37 * k, k) for k in range(1, 20_001)]
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 def test_type2_history(spark):
     extract = roster_rows(spark, [
         {"employee_id": "7", "department": "Billing", "modified_date": utc(2024, 1, 1)},

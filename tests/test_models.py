@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from deskpulse.operators import approx, forecasting, measures
+from conftest import roster_rows, ticket_rows
+from deskpulse.operators import approx, cleaning, forecasting, measures
 from deskpulse.plans import jobs
 from deskpulse.plans.star import StarBuild
 from deskpulse.sources.tables import SourceTables
@@ -67,10 +68,20 @@ def test_breach_risk_beats_base_rate_on_held_out_days(spark, model):
     open_scored = forecasting.sla_breach_risk(model.clean_tickets, model.roster)
     stats = open_scored.agg(F.count("*").alias("n"), F.min("breach_probability").alias("lo"),
                             F.max("breach_probability").alias("hi")).first()
-    open_count = model.clean_tickets.where(F.col("resolution_time_hrs").isNull()).count()
+    open_count = model.clean_tickets.where("status IN ('OPEN', 'IN PROGRESS')").count()
     assert stats.n == open_count and 0 <= stats.lo <= stats.hi <= 1
 
 
+def test_breach_risk_goes_by_status_not_by_resolution_time(spark):
+    tickets = cleaning.clean_tickets(ticket_rows(spark, [
+        {"ticket_id": "TK-1", "status": "Closed", "resolution_time_hrs": "n/a"},
+        {"ticket_id": "TK-2", "status": "Open", "resolution_time_hrs": "5"},
+        {"ticket_id": "TK-3", "status": "Resolved", "resolution_time_hrs": "1"},
+    ]))
+    roster = cleaning.clean_roster(roster_rows(spark, [{"employee_id": "1"}]), "2024-07-01")
+    assert [r.source_ticket_id for r in forecasting.sla_breach_risk(tickets, roster).collect()] == ["TK-2"]
+
+
 def test_percentiles_within_rank_bound(spark, model):
     got = approx.approx_resolution_percentiles(model.clean_tickets).toPandas()
     rows = model.clean_tickets.where(

@@ -35,10 +35,16 @@ def test_landing_day_filter_reaches_the_scan(spark, small_tables, capsys):
     assert scan and any("loaded_at" in line for line in scan)
 
 
-def test_column_pruning_reaches_the_scan(spark, small_tables, capsys):
-    plan = _plan(jobs.at_risk_agent_count(spark, small_tables), capsys)
-    ticket_scans = [line for line in plan.splitlines() if "ReadSchema" in line and "ticket_id" in line]
-    assert ticket_scans and all("ticket_type" not in line for line in ticket_scans)
+def test_measures_of_one_feed_do_not_read_the_other(spark, small_tables, capsys):
+    calls_only = [jobs.call_measures_by_agent_month, jobs.at_risk_agent_count, jobs.call_volume_forecast_model]
+    tickets_only = [jobs.ticket_measures_by_department_month, jobs.sla_month_over_month, jobs.csat_month_over_month,
+                    jobs.breaches_month_to_date]
+    for job in calls_only:
+        plan = _plan(job(spark, small_tables), capsys)
+        assert "call_feed" in plan and "ticket_feed" not in plan
+    for job in tickets_only:
+        plan = _plan(job(spark, small_tables), capsys)
+        assert "ticket_feed" in plan and "call_feed" not in plan and "ticket_type" not in plan
 
 
 def test_results_do_not_depend_on_partitioning(spark, small_tables):

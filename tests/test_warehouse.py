@@ -7,12 +7,13 @@ import uuid
 from datetime import date, datetime, timezone
 
 import pytest
-from conftest import call_rows, roster_rows, utc
+from conftest import call_rows, roster_rows, ticket_rows, utc
 from pyspark.sql import functions as F
 
 from deskpulse.plans import jobs, loads
 from deskpulse.plans.star import StarBuild
 from deskpulse.functions.parsing import utc_instant
+from deskpulse.sources.schemas import spec
 from deskpulse.sources.tables import SourceTables
 from deskpulse.sources.warehouse import Warehouse
 
@@ -64,6 +65,22 @@ def test_clean_batch_reload_and_landing_are_repeatable(spark, warehouse):
     assert raw.count() == 3 and _rows(raw.drop("load_date")) == _rows(feed.select(*raw.drop("load_date").columns))
 
 
+def test_second_file_of_a_day_is_added(spark, warehouse):
+    rows = call_rows(spark, [{"agent_id": str(k), "loaded_at": utc(2024, 3, 6, 6)} for k in (1, 2)])
+    for agent in ("1", "2", "1"):
+        loads.land_feed(warehouse, rows.where(F.col("agent_id") == agent), "call_feed")
+    assert sorted(r.agent_id for r in loads.read_raw(warehouse, "call_feed").collect()) == ["1", "2"]
+
+
+def test_refresh_of_another_year_scores_its_days(spark, warehouse):
+    calls = call_rows(spark, [{"agent_id": "1", "call_date": "2025-01-05", "loaded_at": utc(2025, 1, 6, 6)}])
+    tickets = ticket_rows(spark, [{"agent_id": "1", "ticket_date": "2025-01-05", "loaded_at": utc(2025, 1, 6, 6)}])
+    roster = roster_rows(spark, [{"employee_id": "1"}])
+    dims = [spark.createDataFrame([], spec(name).schema) for name in ("dim_agent", "dim_department")]
+    loads.bootstrap(warehouse, calls, tickets, roster, *dims, date(2025, 1, 6))
+    assert [r.date_sk for r in loads.daily_refresh(warehouse, "2025-01-06").select("date_sk").collect()] == [20250105]
+
+
 def test_init_warehouse_is_repeatable(spark, warehouse):
     catalogue = loads.init_warehouse(warehouse)
     loads.init_warehouse(warehouse)
