@@ -67,6 +67,8 @@ def log_likelihoods(counts: np.ndarray) -> np.ndarray:
     """Smoothed log probabilities: a column per language and, last, an even one for any other."""
     smooth = (counts + 0.1) / (counts.sum(axis=1, keepdims=True) + 0.1 * counts.shape[1])
     even = np.full((1, counts.shape[1]), 1 / counts.shape[1])
+    # a language without any text must not pass for the even model
+    smooth[counts.sum(axis=1) == 0] /= 2
     return np.log(np.concatenate([smooth, even])).T.astype(np.float32)
 
 
