@@ -18,6 +18,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 COORDINATES = 128
 BAND_ROWS = 4
+FILTER_BITS = 1 << 23
 BLOCK_NODES = 512
 BLOCK_SHINGLES = 1 << 21
 # A pair at the least similarity shares 96 of 128 coordinates on average; fewer than 72 is 5 deviations below.
@@ -114,6 +115,21 @@ def with_roots(components: DataFrame) -> DataFrame:
     return components.unionByName(components.select(F.col("root").alias("node"), "root").distinct())
 
 
+def likely_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Texts whose hash may be among the ``chosen``, so that few others are shuffled to find out.
+
+    The chosen hashes set bits of a map of fixed size (1 MB), which is broadcast. It lets
+    through all chosen texts and, the fuller it is, some others.
+    """
+    slot = F.pmod("text_hash", F.lit(FILTER_BITS)) + 1
+    part, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bits = chosen.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    rows = texts_of(docs).select("text_hash", "text", part.alias("part"), place.alias("place")).join(F.broadcast(bits), "part")
+    byte = F.expr("cast(conv(hex(substring(bits, cast(place div 8 AS int) + 1, 1)), 16, 10) AS int)")
+    is_set = F.expr("cast(pow(2, place % 8) AS int)").bitwiseAND(byte) != 0
+    return rows.where(is_set).select("text_hash", "text")
+
+
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The full shingle sets of the ``wanted`` nodes: (node, shingles)."""
 
@@ -128,7 +144,7 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         )
 
     chosen = wanted.select("text_hash").distinct()
-    texts = texts_of(docs).select("text_hash", "text").join(chosen, "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    texts = likely_texts(docs, chosen).join(chosen, "text_hash", "left_semi").dropDuplicates(["text_hash"])
     return map_batches(texts, sets, "node binary, shingles binary").dropDuplicates(["node"])
 
 
