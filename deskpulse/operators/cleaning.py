@@ -123,8 +123,8 @@ def validate_calls(typed: DataFrame) -> DataFrame:
         rate(handled).alias("_handle_rate"),
     )
     out_of_range = (
-        (F.col("_abandonment_rate") >= 10)
-        | (F.col("_handle_rate") >= 10)
+        (F.abs("_abandonment_rate") >= 10)
+        | (F.abs("_handle_rate") >= 10)
         | (F.col("csat_score") >= 50)
         | F.col("_aht").between(-24, -1)
     )
@@ -222,6 +222,11 @@ def clean_tickets(feed: DataFrame) -> DataFrame:
     return keep_latest_ticket(typed).select(*TICKET_COLUMNS)
 
 
+def ticket_versions(feed: DataFrame) -> DataFrame:
+    """Every typed version of every ticket; rows whose agent or date does not parse are dropped."""
+    return type_ticket_rows(feed).where(F.col("agent_id").isNotNull() & F.col("ticket_date").isNotNull())
+
+
 def ticket_version_key() -> list[Column]:
     """De-duplication key of a ticket row: its id, or the row itself when it has no id.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import date_key, day_name, month_name, quarter_label, sunday_week_number
 from ..functions.labels import tenure_band
 from ..functions.numeric import dec
-from ..functions.parsing import as_date
+from ..functions.parsing import as_date, utc_date
 from .common import attach_scalars
 
 AGENT_DIM_COLUMNS = [
@@ -255,6 +255,24 @@ def agent_history_scd2(typed_roster: DataFrame) -> DataFrame:
     tracked attributes equal the previous kept version is merged into it; each
     kept version is valid from its ``modified_date`` to the next one's.
     """
+    return _numbered_history(typed_roster).drop("version_number")
+
+
+def department_periods(typed_roster: DataFrame) -> DataFrame:
+    """The department each agent worked in, as periods of days: from ``from_day`` until before ``until_day``.
+
+    The version in force at the end of a day (UTC) counts for the whole day. The first
+    period has no start and the last no end, so every day lies in exactly one period.
+    """
+    return _numbered_history(typed_roster).select(
+        F.col("employee_id").alias("agent_id"),
+        department_key("department").alias("department"),
+        F.when(F.col("version_number") > 1, utc_date("valid_from")).alias("from_day"),
+        utc_date("valid_to").alias("until_day"),
+    )
+
+
+def _numbered_history(typed_roster: DataFrame) -> DataFrame:
     versions = typed_roster.select("employee_id", *HISTORY_ATTRIBUTES, "modified_date", "loaded_at").distinct()
     order = Window.partitionBy("employee_id").orderBy("modified_date", "loaded_at")
     prev_same = None
@@ -268,4 +286,5 @@ def agent_history_scd2(typed_roster: DataFrame) -> DataFrame:
         *HISTORY_ATTRIBUTES,
         F.col("modified_date").alias("valid_from"),
         F.lead("modified_date").over(order).alias("valid_to"),
+        F.row_number().over(order).alias("version_number"),
     ).withColumn("is_current", F.col("valid_to").isNull())

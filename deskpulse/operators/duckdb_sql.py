@@ -79,7 +79,7 @@ call_rated AS (
 call_noted AS (
   SELECT *, CASE WHEN p_offered < 0 THEN 'Negative calls_offered'
                  WHEN p_handled > p_offered THEN 'Handled > Offered'
-                 WHEN ab_e4 >= 100000 OR h_e4 >= 100000 OR csat_score >= 50 OR p_aht BETWEEN -24 AND -1 THEN 'Out of range'
+                 WHEN abs(ab_e4) >= 100000 OR abs(h_e4) >= 100000 OR csat_score >= 50 OR p_aht BETWEEN -24 AND -1 THEN 'Out of range'
                  ELSE 'OK' END AS validation_notes
   FROM call_rated),
 clean_calls AS (
@@ -288,7 +288,7 @@ tickets_m AS (
 """
 
 
-def _pooled(keys: list[str], where: str = "TRUE") -> str:
+def _pooled(keys: list[str], where: str = "TRUE", calls: str = "calls_m", tickets: str = "tickets_m") -> str:
     """Calls and tickets aggregated separately at ``keys`` and full-outer joined (NULL keys match)."""
     k = ", ".join(keys)
     on = " AND ".join(f"ca.{c} IS NOT DISTINCT FROM ta.{c}" for c in keys)
@@ -300,10 +300,10 @@ SELECT {pick},
        coalesce(ta.res, 0) AS res, ta.rs AS rs, coalesce(ta.rn, 0) AS rn
 FROM (SELECT {k}, sum(calls_offered) AS o, sum(calls_handled) AS h, sum(calls_abandoned) AS ab,
              sum(avg_handle_time_sec) AS aht_sum, count(*) AS n_calls
-      FROM calls_m WHERE {where} GROUP BY ALL) ca
+      FROM {calls} WHERE {where} GROUP BY ALL) ca
 FULL JOIN (SELECT {k}, count(*) AS n_t, count(*) FILTER (WHERE is_sla_met) AS met,
                   count(*) FILTER (WHERE status = 'RESOLVED') AS res, sum(csat_rating) AS rs, count(csat_rating) AS rn
-           FROM tickets_m WHERE {where} GROUP BY ALL) ta ON {on}"""
+           FROM {tickets} WHERE {where} GROUP BY ALL) ta ON {on}"""
 
 
 HANDLE = f"CAST(least(CASE WHEN o = 0 THEN 0 ELSE {_half_up('h * 100', 'o', 2)} END, 100) AS DECIMAL(7,2))"
@@ -637,8 +637,8 @@ calls_r AS (SELECT *, coalesce(p_offered, 0) AS o2, coalesce(p_handled, 0) AS h2
 calls_q AS (SELECT 'calls' AS feed, raw_id,
               CASE WHEN agent_id IS NULL THEN 'Invalid agent_id' WHEN call_date IS NULL THEN 'Invalid date format'
                    WHEN p_offered < 0 THEN 'Negative calls_offered' WHEN p_handled > p_offered THEN 'Handled > Offered'
-                   WHEN (o2 > 0 AND ((2 * abs(CAST(a2 AS HUGEINT)) * 10000 + o2) // (2 * o2) >= 100000 AND a2 > 0))
-                     OR (o2 > 0 AND ((2 * abs(CAST(h2 AS HUGEINT)) * 10000 + o2) // (2 * o2) >= 100000 AND h2 > 0))
+                   WHEN (o2 > 0 AND ((2 * abs(CAST(a2 AS HUGEINT)) * 10000 + o2) // (2 * o2) >= 100000))
+                     OR (o2 > 0 AND ((2 * abs(CAST(h2 AS HUGEINT)) * 10000 + o2) // (2 * o2) >= 100000))
                      OR csat >= 50 OR p_aht BETWEEN -24 AND -1 THEN 'Out of range' END AS reason, loaded_at
             FROM calls_r),
 tickets_q AS (SELECT 'tickets' AS feed, raw_id,
@@ -707,7 +707,102 @@ UNION ALL SELECT 'calls_agent_in_roster', (SELECT count(*) FROM c WHERE agent_id
 UNION ALL SELECT 'tickets_agent_in_roster', (SELECT count(*) FROM t WHERE agent_id NOT IN (SELECT employee_id FROM clean_roster))
 UNION ALL SELECT 'roster_id_unique', (SELECT count(*) FROM (SELECT 1 FROM r GROUP BY employee_id HAVING count(*) > 1))"""
 
+RESCORE_DATE_RANGE_SQL = f"WITH {STAR_CTES} SELECT * FROM kpi WHERE date_sk BETWEEN 20240201 AND 20240430"
+
+DEPARTMENT_HEADCOUNT_GAP_SQL = f"""WITH {STAR_CTES}
+SELECT d.dept_sk, d.department_name, count(r.employee_id) AS active_agents, d.headcount_target,
+       count(r.employee_id) - d.headcount_target AS headcount_gap
+FROM dept_dim_new d LEFT JOIN clean_roster r ON upper(trim(d.department_name)) = upper(r.department) AND r.is_active
+GROUP BY d.dept_sk, d.department_name, d.headcount_target"""
+
+SLA_TARGET_MISMATCH_SQL = f"""WITH {CLEAN_TICKETS_CTES}
+SELECT t.priority, CAST(date_trunc('month', t.ticket_date) AS DATE) AS month, count(*) AS tickets,
+       count(*) FILTER (WHERE t.sla_target_hrs <> p.hours) AS mismatched_tickets
+FROM clean_tickets t JOIN (VALUES ('CRITICAL', 4), ('HIGH', 8), ('MEDIUM', 24), ('LOW', 72)) p(priority, hours)
+     ON p.priority = t.priority
+GROUP BY 1, 2"""
+
+# every day looks up the latest version of every ticket landed by then
+OPEN_BACKLOG_BY_DAY_SQL = f"""WITH {CLEAN_TICKETS_CTES},
+v AS (SELECT *, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS landed, coalesce(source_ticket_id, 'row ' || raw_id) AS ticket
+      FROM ticket_typed WHERE agent_id IS NOT NULL AND ticket_date IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(landed), max(landed), INTERVAL 1 DAY)) AS DATE) AS backlog_date FROM v),
+known AS (SELECT d.backlog_date, v.ticket, arg_max(v.raw_id, (v.loaded_at, v.raw_id)) AS raw_id
+          FROM days d JOIN v ON v.landed <= d.backlog_date GROUP BY 1, 2)
+SELECT k.backlog_date, v.priority, count(*) AS open_tickets,
+       count(*) FILTER (WHERE 24 * (k.backlog_date - v.ticket_date) > v.sla_target_hrs) AS overdue_tickets
+FROM known k JOIN v ON v.raw_id = k.raw_id WHERE v.status IN ('OPEN', 'IN PROGRESS') GROUP BY 1, 2"""
+
+LANDED_ROW_FATES_SQL = f"""WITH {STAR_CTES},
+fates AS (
+  SELECT 'calls' AS feed, t.loaded_at,
+         CASE WHEN t.agent_id IS NULL OR t.call_date IS NULL THEN 'dropped' WHEN c.raw_id IS NULL THEN 'superseded'
+              WHEN NOT c.is_valid THEN 'invalid'
+              WHEN year(t.call_date) = 2024 AND t.agent_id IN (SELECT agent_id FROM agent_keys) THEN 'in fact'
+              ELSE 'unmatched' END AS fate
+  FROM call_typed t LEFT JOIN clean_calls c ON c.raw_id = t.raw_id
+  UNION ALL
+  SELECT 'tickets', t.loaded_at,
+         CASE WHEN t.agent_id IS NULL OR t.ticket_date IS NULL THEN 'dropped' WHEN c.raw_id IS NULL THEN 'superseded'
+              WHEN NOT c.is_valid THEN 'invalid'
+              WHEN year(t.ticket_date) = 2024 AND t.priority IN ('CRITICAL', 'HIGH', 'MEDIUM', 'LOW')
+                   AND t.agent_id IN (SELECT agent_id FROM agent_keys) THEN 'in fact'
+              ELSE 'unmatched' END
+  FROM ticket_typed t LEFT JOIN clean_tickets c ON c.raw_id = t.raw_id)
+SELECT feed, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date, fate, count(*) AS landed_rows FROM fates GROUP BY 1, 2, 3"""
+
+DEPARTMENT_RESULTS_AS_WORKED_SQL = f"""WITH {MODEL_CTES},
+versions AS (SELECT employee_id, upper(department) AS department, modified_date, loaded_at FROM roster_typed
+             WHERE employee_id IS NOT NULL AND employee_name IS NOT NULL AND department IS NOT NULL),
+agent_days AS (SELECT agent_id, call_date AS day FROM clean_calls UNION SELECT agent_id, ticket_date FROM clean_tickets),
+worked AS (
+  SELECT a.agent_id, a.day,
+         coalesce(arg_max(v.department, (v.modified_date, v.loaded_at))
+                    FILTER (WHERE CAST(v.modified_date AT TIME ZONE 'UTC' AS DATE) <= a.day),
+                  arg_min(v.department, (v.modified_date, v.loaded_at))) AS department
+  FROM agent_days a LEFT JOIN versions v ON v.employee_id = a.agent_id GROUP BY 1, 2),
+calls_w AS (SELECT c.* EXCLUDE (department), w.department FROM calls_m c
+            JOIN worked w ON w.agent_id = c.agent_id AND w.day = c.call_date),
+tickets_w AS (SELECT t.* EXCLUDE (department), w.department FROM tickets_m t
+              JOIN worked w ON w.agent_id = t.agent_id AND w.day = t.ticket_date)
+SELECT department, month, CAST(o AS BIGINT) AS calls_offered, CAST(h AS BIGINT) AS calls_handled, n_t AS tickets,
+       n_t - met AS sla_breaches, {SCORE} AS score
+FROM ({_pooled(['department', 'month'], calls='calls_w', tickets='tickets_w')})"""
+
+
+def _packs(source: str, day: str) -> str:
+    """Each activity row once per pack and level."""
+    sunday = f"{day} - CAST(dayofweek({day}) AS INTEGER)"
+    starts = {"daily": day, "weekly": f"CASE WHEN year({sunday}) < year({day}) THEN make_date(year({day}), 1, 1) ELSE {sunday} END"}
+    subjects = {"company": "NULL", "department": "department", "agent": "agent_id"}
+    return " UNION ALL ".join(
+        f"SELECT *, '{pack}' AS pack, {start} AS period_start, '{level}' AS level, CAST({subject} AS VARCHAR) AS subject FROM {source}"
+        for pack, start in starts.items() for level, subject in subjects.items()
+    )
+
+
+DAILY_AND_WEEKLY_REPORT_PACKS_SQL = f"""WITH {MODEL_CTES},
+calls_p AS ({_packs('calls_m', 'call_date')}),
+tickets_p AS ({_packs('tickets_m', 'ticket_date')}),
+g AS (SELECT *, {SCORE} AS score
+      FROM ({_pooled(['pack', 'period_start', 'level', 'subject'], calls='calls_p', tickets='tickets_p')}))
+SELECT pack, period_start, level, subject, CAST(o AS BIGINT) AS calls_offered, CAST(h AS BIGINT) AS calls_handled,
+       CASE WHEN o = 0 THEN 0.0 ELSE ab * 100.0 / o END AS abandonment_rate_pct,
+       CASE WHEN n_calls > 0 THEN aht_sum / n_calls END AS avg_handle_time_sec,
+       CASE WHEN n_t = 0 THEN 0.0 ELSE met * 100.0 / n_t END AS sla_compliance_pct,
+       CASE WHEN rn > 0 THEN CAST(rs AS DOUBLE) / rn END AS avg_csat_score, res AS tickets_resolved, n_t - met AS sla_breaches,
+       score, {_band('score')} AS band,
+       CAST(dense_rank() OVER (PARTITION BY pack, period_start, level ORDER BY score DESC) AS INTEGER) AS score_rank
+FROM g"""
+
 ORACLE_SQL: dict[str, str] = {
+    "rescore_date_range": RESCORE_DATE_RANGE_SQL,
+    "department_headcount_gap": DEPARTMENT_HEADCOUNT_GAP_SQL,
+    "sla_target_mismatch": SLA_TARGET_MISMATCH_SQL,
+    "open_backlog_by_day": OPEN_BACKLOG_BY_DAY_SQL,
+    "landed_row_fates": LANDED_ROW_FATES_SQL,
+    "department_results_as_worked": DEPARTMENT_RESULTS_AS_WORKED_SQL,
+    "daily_and_weekly_report_packs": DAILY_AND_WEEKLY_REPORT_PACKS_SQL,
     "clean_calls": CLEAN_CALLS_SQL,
     "clean_tickets": CLEAN_TICKETS_SQL,
     "clean_roster": CLEAN_ROSTER_SQL,

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import AT_RISK_HANDLE_RATE, BREACH_COST_USD, DEFAULT_WEIGHTS, ScoreWeights
-from ..functions.calendar import month_start, sunday_week_number
+from ..functions.calendar import month_start, period_start, sunday_week_number
 from ..functions.labels import (
     aht_status,
     performance_band,
@@ -358,6 +358,68 @@ def executive_summary(act: DataFrame) -> DataFrame:
     )
 
 
+def results_as_worked(calls: DataFrame, tickets: DataFrame, department_periods: DataFrame) -> DataFrame:
+    """Monthly results of the department each agent worked in on the day.
+
+    ``department_periods`` comes from :func:`~deskpulse.operators.dimensions.department_periods`. A later
+    transfer leaves earlier months alone; agents the roster never named form a NULL department. The
+    feeds are reduced to agent-days first, so a busy agent joins as one row per day.
+    """
+    periods = department_periods.withColumnRenamed("agent_id", "_agent")
+    day = F.col("day")
+    worked = (
+        (F.col("agent_id") == F.col("_agent"))
+        & (F.col("from_day").isNull() | (day >= F.col("from_day")))
+        & (F.col("until_day").isNull() | (day < F.col("until_day")))
+    )
+    days = stacked_partials(calls, tickets).join(periods, worked, "left").withColumn("month", month_start(day))
+    return rollup(days, ["department", "month"]).select(
+        "department",
+        "month",
+        F.col("offered").alias("calls_offered"),
+        F.col("handled").alias("calls_handled"),
+        "tickets",
+        sla_breaches().alias("sla_breaches"),
+        agent_performance_score(score_components()).alias("score"),
+    )
+
+
+def manager_packs(act: DataFrame) -> DataFrame:
+    """Figures of the daily manager report and the weekly leadership pack: company, departments and agents.
+
+    Weeks start on Sunday, the first of a year on 1 January. Each agent-day counts once in
+    each of the six combinations of pack and level; scores come from the pooled activity and
+    are ranked within their pack, period and level.
+    """
+    day = F.col("day")
+    starts = {"daily": day, "weekly": F.greatest(period_start(day, "week"), F.trunc(day, "year"))}
+    subjects = {"company": F.lit(None), "department": F.col("department"), "agent": F.col("agent_id")}
+    cells = F.array(*[
+        F.struct(
+            F.lit(pack).alias("pack"), start.alias("period_start"),
+            F.lit(level).alias("level"), subject.cast("string").alias("subject"),
+        )
+        for pack, start in starts.items()
+        for level, subject in subjects.items()
+    ])
+    keys = ["pack", "period_start", "level", "subject"]
+    pooled = rollup(act.select(F.explode(cells).alias("_cell"), *PARTIALS).select("_cell.*", *PARTIALS), keys)
+    figures = with_score(pooled, "score").select(
+        *keys,
+        F.col("offered").alias("calls_offered"),
+        F.col("handled").alias("calls_handled"),
+        abandonment_rate_pct().alias("abandonment_rate_pct"),
+        avg_handle_time_sec().alias("avg_handle_time_sec"),
+        sla_compliance_pct().alias("sla_compliance_pct"),
+        avg_csat_score().alias("avg_csat_score"),
+        F.col("resolved").alias("tickets_resolved"),
+        sla_breaches().alias("sla_breaches"),
+        "score",
+        performance_band(F.col("score")).alias("band"),
+    )
+    return dense_rank_by_score(figures, ["pack", "period_start", "level"], "score", "score_rank")
+
+
 # --------------------------------------------------------------------------- report pack
 
 PACK_COLUMNS = ["page", "period", "period_start", "department", "agent_name", "measure", "value", "label"]
@@ -387,8 +449,6 @@ def report_pack(act: DataFrame, period: str = "month") -> DataFrame:
     * call: per department call volumes, abandonment and handle time (label: handle-time status);
     * ticket: per department SLA compliance, satisfaction, resolutions and breaches (label: SLA status).
     """
-    from ..functions.calendar import period_start
-
     a = act.withColumn("period_start", period_start(F.col("day"), period))
     names = rollup(a.where(F.col("employee_name").isNotNull()), ["period_start", "employee_name"]).where(
         (F.col("call_rows") > 0) | (F.col("tickets") > 0)

@@ -8,12 +8,12 @@ outbox) live in :mod:`deskpulse.plans.loads`.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import alerts, approx, cleaning, dimensions, facts, forecasting, measures, quality, reports, runlog, scoring
+from ..operators import alerts, approx, backlog, cleaning, dimensions, facts, forecasting, measures, quality, reports, runlog, scoring
 from ..sources.schemas import conform, spec
 from ..sources.tables import SourceTables
 from ..sources.warehouse import Warehouse, scratch_dir
@@ -24,11 +24,12 @@ from .star import StarBuild
 ROSTER_AS_OF = date(2024, 7, 1)  # the roster, dimensions and tenure are as of this day
 SCORE_DATE = date(2024, 3, 5)  # "yesterday" of the daily reports
 RUN_DATE = date(2024, 3, 6)  # the day of the daily load
-ROSTER_CUTOFF = datetime(2024, 4, 1, tzinfo=timezone.utc)  # cutoff of the incremental HR extract
+EXTRACT_CUTOFF = datetime(2024, 4, 1, tzinfo=timezone.utc)  # cutoff of the incremental extracts
+RESCORE = (date(2024, 2, 1), date(2024, 4, 30))  # first and last date scored again
 
 
-def star(spark: SparkSession, tables_dir: str, run_date: date = ROSTER_AS_OF) -> StarBuild:
-    return StarBuild(SourceTables(spark, tables_dir), run_date)
+def star(spark: SparkSession, tables_dir: str, business_date: date | None = None) -> StarBuild:
+    return StarBuild(SourceTables(spark, tables_dir), ROSTER_AS_OF, business_date=business_date)
 
 
 # --------------------------------------------------------------------------- clean layer
@@ -78,6 +79,11 @@ def feed_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.feed_constraint_audit(s.call_feed, s.ticket_feed, s.roster_extract, s.roster)
 
 
+def landed_row_fates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = star(spark, tables_dir)
+    return quality.landed_row_fates(s.call_feed, s.ticket_feed, s.agent_keys, s.date_dim, s.priority_dim)
+
+
 def late_rows_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = SourceTables(spark, tables_dir)
     return runlog.late_rows_by_date(src.call_feed, src.ticket_feed, RUN_DATE)
@@ -145,7 +151,7 @@ def low_score_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star(spark, tables_dir)
+    s = star(spark, tables_dir, SCORE_DATE)
     return reports.top_agents(s.kpi, s.agent_dim, s.department_dim, SCORE_DATE)
 
 
@@ -178,11 +184,24 @@ def busiest_agents_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.busiest_agents_by_month(star(spark, tables_dir).clean_tickets)
 
 
+def department_headcount_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = star(spark, tables_dir)
+    return reports.department_headcount_gap(s.department_dim, s.roster)
+
+
+def sla_target_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.sla_target_mismatch(star(spark, tables_dir).clean_tickets)
+
+
+def open_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backlog.open_backlog_by_day(cleaning.ticket_versions(SourceTables(spark, tables_dir).ticket_feed))
+
+
 # --------------------------------------------------------------------------- alerts
 
 
 def sla_breach_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star(spark, tables_dir)
+    s = star(spark, tables_dir, SCORE_DATE)
     return alerts.sla_breach_alert(s.clean_tickets, s.roster, SCORE_DATE)
 
 
@@ -323,6 +342,16 @@ def executive_summary_by_month(spark: SparkSession, tables_dir: str) -> DataFram
     return measures.executive_summary(star(spark, tables_dir).activity)
 
 
+def department_results_as_worked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = star(spark, tables_dir)
+    periods = dimensions.department_periods(cleaning.type_roster_rows(s.roster_extract, ROSTER_AS_OF))
+    return measures.results_as_worked(s.clean_calls, s.clean_tickets, periods)
+
+
+def daily_and_weekly_report_packs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return measures.manager_packs(star(spark, tables_dir).activity)
+
+
 # --------------------------------------------------------------------------- approximate and models
 
 
@@ -404,11 +433,32 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.daily_refresh(wh, RUN_DATE, landed)
 
 
+def rescore_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the clean tables and dimensions, then score the dates of ``RESCORE`` again."""
+    s = star(spark, tables_dir)
+    wh = _warehouse(spark, "rescore")
+    loads.init_warehouse(wh)
+    loads.write_clean_calls(wh, s.call_feed)
+    loads.write_clean_tickets(wh, s.ticket_feed)
+    wh.write_version(conform(s.sources.agent_dim, "dim_agent"), "gold", "dim_agent")
+    wh.write_version(conform(s.sources.department_dim, "dim_department"), "gold", "dim_department")
+    loads.refresh_dimensions(wh, s.roster_extract, ROSTER_AS_OF)
+    return loads.rescore_date_range(wh, *RESCORE)
+
+
+def extract_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = SourceTables(spark, tables_dir)
+    wh = _warehouse(spark, "extract")
+    wh.write_version(conform(src.source_marks, "source_marks"), "control", "source_marks")
+    sources = {name: getattr(src, table) for name, (table, _) in loads.EXTRACTS.items()}
+    return loads.extract_sources(wh, sources, EXTRACT_CUTOFF)
+
+
 def extract_roster_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = SourceTables(spark, tables_dir)
     wh = _warehouse(spark, "roster-extract")
     wh.write_version(conform(src.source_marks, "source_marks"), "control", "source_marks")
-    loads.extract_roster(wh, src.roster_extract, ROSTER_CUTOFF)
+    loads.extract_roster(wh, src.roster_extract, EXTRACT_CUTOFF)
     return loads.read_raw(wh, "roster_extract").drop("load_date")
 
 
@@ -420,7 +470,7 @@ def advance_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sla_alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star(spark, tables_dir)
+    s = star(spark, tables_dir, RUN_DATE - timedelta(days=1))
     return loads.send_sla_digest(_warehouse(spark, "outbox"), s.clean_tickets, s.roster, RUN_DATE)
 
 

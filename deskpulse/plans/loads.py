@@ -12,14 +12,16 @@ from __future__ import annotations
 import time
 from datetime import date, datetime, time as dtime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import as_date, landed_on, utc_date, utc_instant
 from ..operators import alerts, cleaning, dimensions, facts, runlog, scoring
+from ..sources.files import as_roster_extract
 from ..sources.schemas import EXTRA_TABLES, TABLES, conform, spec
-from ..sources.tables import CALL_FEED_SCHEMA, TICKET_FEED_SCHEMA
+from ..sources.tables import TICKET_FEED_SCHEMA
 from ..sources.warehouse import Warehouse
+from .star import latest_tickets_on
 
 TRANSFORM_PIPELINE = runlog.TRANSFORM_PIPELINE
 # Hour (UTC) by which the morning's feeds have landed and the transform starts.
@@ -81,11 +83,6 @@ def initial_source_marks(spark: SparkSession) -> DataFrame:
 # --------------------------------------------------------------------------- landing
 
 
-def read_landed_calls(spark: SparkSession, path: str) -> DataFrame:
-    """Landed call files (JSON lines, or JSON arrays with ``multiLine``) with an all-text schema."""
-    return spark.read.schema(CALL_FEED_SCHEMA).option("mode", "PERMISSIVE").json(path)
-
-
 # In landed CSV an unquoted empty field is NULL and a quoted "" is empty text;
 # the conventional \N also reads as NULL.
 NULL_MARKER = "\\N"
@@ -136,6 +133,15 @@ def land_feed(warehouse: Warehouse, landed: DataFrame, table: str) -> None:
     warehouse.overwrite_partitions(rows, s.layer, s.name, list(s.partition_by))
 
 
+def land_files(warehouse: Warehouse, rows: DataFrame, table: str) -> None:
+    """Land the rows of delivered files (see :mod:`~deskpulse.sources.files`) that are not in the raw table yet."""
+    s = spec(table)
+    there = warehouse.read_or_empty(s.layer, s.name, s.schema)
+    new = rows.join(there.select("landed_file").distinct(), "landed_file", "left_anti")
+    last_id = there.agg(F.coalesce(F.max("raw_id"), F.lit(0)).alias("n")).first()["n"]
+    land_feed(warehouse, new.withColumn("raw_id", F.col("raw_id") + last_id), table)
+
+
 def read_raw(warehouse: Warehouse, table: str) -> DataFrame:
     """The raw table as landed: the feed's own columns plus the landing date."""
     s = spec(table)
@@ -169,19 +175,29 @@ def backfill_clean(warehouse: Warehouse, raw_calls: DataFrame, raw_tickets: Data
 
 def store_clean_calls(warehouse: Warehouse, raw_calls: DataFrame) -> None:
     """Write the clean call rows of every load date present, and their quarantined rows."""
+    write_clean_calls(warehouse, raw_calls)
+    store_quarantine(warehouse, raw_calls, None)
+
+
+def write_clean_calls(warehouse: Warehouse, raw_calls: DataFrame) -> None:
+    """Write the clean call rows of every load date present."""
     calls = keep_latest_per_load(cleaning.validate_calls(_typed_calls(raw_calls)), ["agent_id", "call_date"])
     warehouse.overwrite_partitions(conform(calls, "calls"), "clean", "calls", ["load_date"])
-    store_quarantine(warehouse, raw_calls, None)
 
 
 def store_clean_tickets(warehouse: Warehouse, raw_tickets: DataFrame) -> None:
     """Write the clean ticket rows of every load date present, and their quarantined rows."""
+    write_clean_tickets(warehouse, raw_tickets)
+    store_quarantine(warehouse, None, raw_tickets)
+
+
+def write_clean_tickets(warehouse: Warehouse, raw_tickets: DataFrame) -> None:
+    """Write the clean ticket rows of every load date present."""
     tickets = cleaning.check_ticket_sla(cleaning.type_ticket_rows(raw_tickets)).where(
         F.col("agent_id").isNotNull() & F.col("ticket_date").isNotNull()
     ).withColumn("load_date", utc_date("loaded_at"))
     latest = cleaning.keep_latest_ticket(tickets, ["load_date"])
     warehouse.overwrite_partitions(conform(latest, "tickets"), "clean", "tickets", ["load_date"])
-    store_quarantine(warehouse, None, raw_tickets)
 
 
 def store_quarantine(warehouse: Warehouse, raw_calls: DataFrame | None, raw_tickets: DataFrame | None) -> None:
@@ -233,8 +249,11 @@ def current_clean_tickets(warehouse: Warehouse) -> DataFrame:
 def reload_fact_days(warehouse: Warehouse, rows: DataFrame, table: str, days: list[date]) -> None:
     """Replace the stored business dates ``days`` of a fact table with ``rows`` (other dates untouched)."""
     s = spec(table)
-    keys = sorted({int(d.strftime("%Y%m%d")) for d in days})
-    warehouse.replace_partitions(conform(rows, table), s.layer, s.name, "date_sk", keys)
+    warehouse.replace_partitions(conform(rows, table), s.layer, s.name, "date_sk", _date_keys(days))
+
+
+def _date_keys(days: list[date]) -> list[int]:
+    return sorted({int(d.strftime("%Y%m%d")) for d in days})
 
 
 def read_fact(warehouse: Warehouse, table: str) -> DataFrame:
@@ -289,9 +308,7 @@ def daily_refresh(warehouse: Warehouse, run_date: date | str, landed: dict[str,
     the remaining steps do not run.
     """
     day = as_date(run_date)
-    spark = warehouse.spark
     started = time.monotonic()
-    kpi_rows = Observation("kpi_rows")
     try:
         source = landed or {t: read_raw(warehouse, t) for t in ("call_feed", "ticket_feed", "roster_extract")}
         cutoff = utc_instant(transform_cutoff(day))
@@ -299,47 +316,90 @@ def daily_refresh(warehouse: Warehouse, run_date: date | str, landed: dict[str,
         raw_tickets = source["ticket_feed"].where(F.col("loaded_at") < cutoff)
         raw_roster = source["roster_extract"].where(F.col("loaded_at") < cutoff)
 
-        # clean layer: the day's load, its quarantined rows and the current roster
         reload_clean_calls(warehouse, raw_calls, day)
         reload_clean_tickets(warehouse, raw_tickets, day)
         store_quarantine(warehouse, raw_calls.where(landed_on("loaded_at", day)), raw_tickets.where(landed_on("loaded_at", day)))
-        warehouse.write_version(conform(cleaning.clean_roster(raw_roster, day), "roster"), "clean", "roster")
-        roster = warehouse.read("clean", "roster", spec("roster").schema)
-
-        # dimensions: new versions from the prior ones
-        prior_agents = warehouse.read("gold", "dim_agent", spec("dim_agent").schema)
-        prior_depts = warehouse.read("gold", "dim_department", spec("dim_department").schema)
-        warehouse.write_version(conform(dimensions.upsert_agent_dim(prior_agents, roster, day), "dim_agent"), "gold", "dim_agent")
-        warehouse.write_version(conform(dimensions.upsert_department_dim(prior_depts, roster), "dim_department"), "gold", "dim_department")
+        refresh_dimensions(warehouse, raw_roster, day)
         touched = dates_to_score(raw_calls, raw_tickets, day)
-        ensure_date_dim(warehouse, {d.year for d in touched})
-        agent_dim = warehouse.read("gold", "dim_agent", spec("dim_agent").schema)
-        dept_dim = warehouse.read("gold", "dim_department", spec("dim_department").schema)
-        date_dim = read_fact(warehouse, "dim_date")
-        priority_dim = read_fact(warehouse, "dim_priority")
-
-        # facts for yesterday and the dates that received late rows
-        keys = facts.agent_keys(agent_dim, roster, dept_dim)
-        in_touched_calls = F.col("call_date").isin(touched)
-        calls = current_clean_calls(warehouse).where(in_touched_calls)
-        tickets = current_clean_tickets(warehouse).where(F.col("ticket_date").isin(touched))
-        reload_fact_days(warehouse, facts.load_call_fact(calls, keys, date_dim), "fact_calls", touched)
-        reload_fact_days(warehouse, facts.load_ticket_fact(tickets, keys, date_dim, priority_dim), "fact_tickets", touched)
-
-        touched_keys = [int(d.strftime("%Y%m%d")) for d in touched]
-        call_fact = read_fact(warehouse, "fact_calls").where(F.col("date_sk").isin(touched_keys))
-        ticket_fact = read_fact(warehouse, "fact_tickets").where(F.col("date_sk").isin(touched_keys))
-        kpi = scoring.score_agents_daily(call_fact, ticket_fact).observe(kpi_rows, F.count(F.lit(1)).alias("n"))
-        reload_fact_days(warehouse, kpi, "fact_agent_kpi", touched)
+        scored = score_dates(warehouse, touched)
     except Exception as err:
         log_run(warehouse, TRANSFORM_PIPELINE, day, "FAILED", None, str(err), started)
         raise
-    log_run(warehouse, TRANSFORM_PIPELINE, day, "SUCCESS", kpi_rows.get.get("n", 0), None, started)
-    return (
-        read_fact(warehouse, "fact_agent_kpi")
-        .where(F.col("date_sk").isin(touched_keys))
-        .select(*scoring.KPI_COLUMNS)
+    log_run(warehouse, TRANSFORM_PIPELINE, day, "SUCCESS", scored, None, started)
+    return read_scores(warehouse, touched)
+
+
+def refresh_dimensions(warehouse: Warehouse, raw_roster: DataFrame, day: date) -> None:
+    """Store the current roster and new versions of the agent and department dimensions."""
+    warehouse.write_version(conform(cleaning.clean_roster(raw_roster, day), "roster"), "clean", "roster")
+    roster = read_clean(warehouse, "roster")
+    agents = dimensions.upsert_agent_dim(read_fact(warehouse, "dim_agent"), roster, day)
+    warehouse.write_version(conform(agents, "dim_agent"), "gold", "dim_agent")
+    departments = dimensions.upsert_department_dim(read_fact(warehouse, "dim_department"), roster)
+    warehouse.write_version(conform(departments, "dim_department"), "gold", "dim_department")
+
+
+def score_dates(warehouse: Warehouse, days: list[date]) -> int:
+    """Replace the facts and KPI rows of business dates from the stored clean tables; return the KPI rows written.
+
+    A date that no longer has rows is cleared; other dates are untouched.
+    """
+    ensure_date_dim(warehouse, {d.year for d in days})
+    date_dim = read_fact(warehouse, "dim_date")
+    keys = facts.agent_keys(
+        read_fact(warehouse, "dim_agent"), read_clean(warehouse, "roster"), read_fact(warehouse, "dim_department")
+    )
+    calls = current_clean_calls(warehouse).where(F.col("call_date").isin(days))
+    tickets = latest_tickets_on(read_clean(warehouse, "tickets"), days)
+    reload_fact_days(warehouse, facts.load_call_fact(calls, keys, date_dim), "fact_calls", days)
+    ticket_fact = facts.load_ticket_fact(tickets, keys, date_dim, read_fact(warehouse, "dim_priority"))
+    reload_fact_days(warehouse, ticket_fact, "fact_tickets", days)
+
+    on_days = F.col("date_sk").isin(_date_keys(days))
+    kpi = scoring.score_agents_daily(
+        read_fact(warehouse, "fact_calls").where(on_days), read_fact(warehouse, "fact_tickets").where(on_days)
     )
+    reload_fact_days(warehouse, kpi, "fact_agent_kpi", days)
+    return read_scores(warehouse, days).count()
+
+
+def read_scores(warehouse: Warehouse, days: list[date]) -> DataFrame:
+    """Stored KPI rows of the given business dates."""
+    return read_fact(warehouse, "fact_agent_kpi").where(F.col("date_sk").isin(_date_keys(days))).select(*scoring.KPI_COLUMNS)
+
+
+def rescore_date_range(warehouse: Warehouse, first: date | str, last: date | str) -> DataFrame:
+    """Score every business date from ``first`` to ``last`` again, as after a change of rules; return their KPI rows.
+
+    Reads the stored clean tables and dimensions, not the raw feeds. The run is logged.
+    """
+    start, end = as_date(first), as_date(last)
+    days = [start + timedelta(days=i) for i in range((end - start).days + 1)]
+    today = datetime.now(timezone.utc).date()
+    started = time.monotonic()
+    try:
+        scored = score_dates(warehouse, days)
+    except Exception as err:
+        log_run(warehouse, runlog.RESCORE_PIPELINE, today, "FAILED", None, str(err), started)
+        raise
+    log_run(warehouse, runlog.RESCORE_PIPELINE, today, "SUCCESS", scored, None, started)
+    return read_scores(warehouse, days)
+
+
+def first_load(warehouse: Warehouse, call_files: DataFrame, ticket_files: DataFrame, roster_file: DataFrame,
+               agent_dim: DataFrame, department_dim: DataFrame, run_date: date, first: date, last: date) -> DataFrame:
+    """Fill a new warehouse from delivered files and score every business date from ``first`` to ``last``.
+
+    The files are read with :mod:`~deskpulse.sources.files`; the dimensions are those of an earlier system.
+    """
+    init_warehouse(warehouse)
+    warehouse.write_version(conform(agent_dim, "dim_agent"), "gold", "dim_agent")
+    warehouse.write_version(conform(department_dim, "dim_department"), "gold", "dim_department")
+    land_files(warehouse, call_files, "call_feed")
+    land_files(warehouse, ticket_files, "ticket_feed")
+    backfill_clean(warehouse, read_raw(warehouse, "call_feed"), read_raw(warehouse, "ticket_feed"))
+    refresh_dimensions(warehouse, as_roster_extract(roster_file), run_date)
+    return rescore_date_range(warehouse, first, last)
 
 
 def dates_to_score(raw_calls: DataFrame, raw_tickets: DataFrame, run_date: date) -> list[date]:
@@ -381,27 +441,62 @@ def log_run(warehouse: Warehouse, pipeline: str, run_date: date, status: str, re
 # --------------------------------------------------------------------------- control tables
 
 
-def extract_roster(warehouse: Warehouse, hr_source: DataFrame, cutoff: datetime) -> DataFrame:
-    """Incremental HR extract: rows changed after the employee mark up to ``cutoff``.
+# Raw table and time column of each source that the extract reads.
+EXTRACTS = {
+    "call_extract": ("call_feed", "loaded_at"),
+    "ticket_extract": ("ticket_feed", "loaded_at"),
+    runlog.EMPLOYEE_SOURCE: ("roster_extract", "modified_date"),
+}
 
-    The rows are appended to the raw roster table; only then is the employee
-    mark moved to the cutoff (status SUCCESS, count = rows taken), as a new
-    version of the marks table. A failure leaves the mark where it was.
-    Requires an existing marks table.
-    """
+
+def read_marks(warehouse: Warehouse) -> DataFrame:
+    """The marks table; a missing one is an error, never an empty start."""
     s = spec("source_marks")
     if not warehouse.exists(s.layer, s.name):
         raise FileNotFoundError("the source marks table does not exist; initialise the warehouse first")
-    marks = warehouse.read(s.layer, s.name, s.schema)
-    rows = runlog.extract_roster_incremental(hr_source, marks, cutoff)
-    taken = Observation("roster_rows")
-    staged = rows.observe(taken, F.count(F.lit(1)).alias("n"))
-    raw = conform(staged.withColumn("load_date", utc_date("loaded_at")), "roster_extract")
-    warehouse.append(raw, "raw", "roster_extract", ["load_date"])
-    n = taken.get.get("n", 0)
-    finished = datetime.now(timezone.utc)
-    warehouse.write_version(runlog.marks_after_extract(marks, cutoff, n, finished), s.layer, s.name)
-    return rows
+    return warehouse.read(s.layer, s.name, s.schema)
+
+
+def extract_sources(warehouse: Warehouse, sources: dict[str, DataFrame], cutoff: datetime) -> DataFrame:
+    """Append what is new in each source up to ``cutoff`` to the raw tables; return the advanced marks.
+
+    ``sources`` holds the rows of each source by its name in the marks table. The marks move
+    in one step after all rows are stored, so a failed run leaves them; the next run
+    leaves out the rows that the failed one had stored. Every run is logged.
+    """
+    started = time.monotonic()
+    day = as_date(cutoff.date())
+    try:
+        marks = read_marks(warehouse)
+        at = {r["pipeline_name"]: r["at"] for r in marks.select("pipeline_name", F.unix_micros("last_successful_run").alias("at")).collect()}
+        taken = {}
+        for name in [n for n in sources if n in at]:
+            table, changed = EXTRACTS[name]
+            rows = runlog.rows_since_mark(sources[name], changed, marks, name, cutoff)
+            taken[name] = rows.count()
+            _append_extract(warehouse, rows, table, runlog.after_mark(changed, at[name]))
+        new_marks = runlog.marks_after_extract(marks, cutoff, taken, datetime.now(timezone.utc))
+        warehouse.write_version(conform(new_marks, "source_marks"), "control", "source_marks")
+    except Exception as err:
+        log_run(warehouse, runlog.EXTRACT_PIPELINE, day, "FAILED", None, str(err), started)
+        raise
+    log_run(warehouse, runlog.EXTRACT_PIPELINE, day, "SUCCESS", sum(taken.values()), None, started)
+    return read_marks(warehouse)
+
+
+def _append_extract(warehouse: Warehouse, rows: DataFrame, table: str, after_mark: Column) -> None:
+    """Append extracted rows, less those that a failed run stored after the same mark (repeats counted)."""
+    s = spec(table)
+    left_over = warehouse.read_or_empty(s.layer, s.name, s.schema).where(after_mark).select(*rows.columns)
+    if not left_over.isEmpty():
+        rows = rows.exceptAll(left_over)
+    rows = rows.withColumns({"load_date": utc_date("loaded_at"), "landed_file": F.lit(WHOLE_TABLE)})
+    warehouse.append(conform(rows, table), s.layer, s.name, list(s.partition_by))
+
+
+def extract_roster(warehouse: Warehouse, hr_source: DataFrame, cutoff: datetime) -> DataFrame:
+    """The extract run of the HR source alone."""
+    return extract_sources(warehouse, {runlog.EMPLOYEE_SOURCE: hr_source}, cutoff)
 
 
 def advance_marks(warehouse: Warehouse, run_log: DataFrame) -> DataFrame:
@@ -409,12 +504,9 @@ def advance_marks(warehouse: Warehouse, run_log: DataFrame) -> DataFrame:
 
     A missing marks table is an error, never an empty start.
     """
-    s = spec("source_marks")
-    if not warehouse.exists(s.layer, s.name):
-        raise FileNotFoundError("the source marks table does not exist; initialise the warehouse first")
-    marks = warehouse.read(s.layer, s.name, s.schema)
-    warehouse.write_version(conform(runlog.advance_watermarks(marks, run_log), "source_marks"), s.layer, s.name)
-    return warehouse.read(s.layer, s.name, s.schema)
+    marks = read_marks(warehouse)
+    warehouse.write_version(conform(runlog.advance_watermarks(marks, run_log), "source_marks"), "control", "source_marks")
+    return read_marks(warehouse)
 
 
 def send_sla_digest(warehouse: Warehouse, clean_tickets: DataFrame, roster: DataFrame, run_date: date | str) -> DataFrame:

@@ -17,18 +17,34 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, dimensions, facts, measures, scoring
 from ..sources.tables import SourceTables
+from ..sources.warehouse import stored
 
 # Calendar covered by the date dimension.
 CALENDAR_START = date(2024, 1, 1)
 CALENDAR_END = date(2024, 12, 31)
 
 
+def latest_tickets_on(versions: DataFrame, days: list[date]) -> DataFrame:
+    """Clean tickets of the given business dates, from all their typed versions.
+
+    A re-sent ticket counts only on the date of its latest version. Only tickets that had one of the
+    dates in any version are compared, so the others are never shuffled.
+    """
+    on_days = F.col("ticket_date").isin(days)
+    ticket, row = cleaning.ticket_version_key()
+    keys = stored(versions.where(on_days).select(ticket.alias("_ticket"), row.alias("_row")).distinct(), "ticket-keys")
+    theirs = versions.join(keys, ticket.eqNullSafe(keys["_ticket"]) & row.eqNullSafe(keys["_row"]), "left_semi")
+    return cleaning.keep_latest_ticket(theirs).where(on_days)
+
+
 class StarBuild:
     """Clean tables, dimensions, facts and scores derived from one set of landed inputs.
 
     ``run_date`` is the day tenure is counted to and new dimension members take
     effect. ``loaded_before`` (optional) restricts feeds and roster to rows
     landed before that instant, which reproduces the state of an earlier run.
+    ``business_date`` (optional) restricts calls, tickets and all that follows from
+    them to one day.
     """
 
     def __init__(
@@ -37,12 +53,14 @@ class StarBuild:
         run_date: date,
         calendar: tuple[date, date] = (CALENDAR_START, CALENDAR_END),
         loaded_before=None,
+        business_date: date | None = None,
     ):
         self.sources = sources
         self.spark = sources.spark
         self.run_date = run_date
         self.calendar = calendar
         self.loaded_before = loaded_before
+        self.business_date = business_date
 
     def _landed(self, df: DataFrame) -> DataFrame:
         if self.loaded_before is None:
@@ -67,11 +85,15 @@ class StarBuild:
 
     @cached_property
     def clean_calls(self) -> DataFrame:
-        return cleaning.clean_calls(self.call_feed)
+        calls = cleaning.clean_calls(self.call_feed)
+        return calls if self.business_date is None else calls.where(F.col("call_date") == F.lit(self.business_date))
 
     @cached_property
     def clean_tickets(self) -> DataFrame:
-        return cleaning.clean_tickets(self.ticket_feed)
+        if self.business_date is None:
+            return cleaning.clean_tickets(self.ticket_feed)
+        versions = cleaning.check_ticket_sla(cleaning.ticket_versions(self.ticket_feed))
+        return latest_tickets_on(versions, [self.business_date]).select(*cleaning.TICKET_COLUMNS)
 
     @cached_property
     def roster(self) -> DataFrame:

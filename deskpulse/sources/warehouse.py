@@ -59,6 +59,16 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    A lost executor then costs only its own tasks, and Spark knows the result's size when it picks a join.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -128,7 +138,7 @@ class Warehouse:
         """Make partitions ``column = v`` for each ``v`` in ``values`` hold exactly the rows of ``df`` there.
 
         Rows of ``df`` outside ``values`` are ignored; other partitions are untouched.
-        A value with no rows in ``df`` leaves an empty partition.
+        A stored value with no rows in ``df`` leaves an empty partition.
         """
         base = self.path(layer, table)
         # The write reports which of the requested values it produced (few: days, batches).
@@ -140,9 +150,11 @@ class Warehouse:
         present = set(written.get.get("values", []))
         data_schema = T.StructType([f for f in df.schema.fields if f.name != column])
         empty = self.spark.createDataFrame([], data_schema)
+        folders = set(list_dirs(self.spark, base))
         for v in values:
-            if v not in present:
-                empty.write.mode("overwrite").parquet(os.path.join(base, f"{column}={_partition_text(v)}"))
+            folder = f"{column}={_partition_text(v)}"
+            if v not in present and folder in folders:
+                empty.write.mode("overwrite").parquet(os.path.join(base, folder))
 
     def overwrite_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
         """Dynamic partition overwrite: partitions present in ``df`` are replaced, others kept."""

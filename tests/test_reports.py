@@ -5,9 +5,9 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
-from conftest import roster_rows, ticket_rows, utc
+from conftest import call_rows, roster_rows, ticket_rows, utc
 
-from deskpulse.operators import alerts, cleaning, measures, runlog
+from deskpulse.operators import alerts, backlog, cleaning, dimensions, measures, runlog
 
 
 def test_month_over_month_skips_missing_month(spark):
@@ -79,3 +79,34 @@ def test_handle_time_means(spark):
     act = measures.activity(calls, tickets, roster)
     r = measures.call_measures(act, ["agent_id", "month"]).first()
     assert r.avg_handle_time_sec == 210.5 and r.aht_status == "GOOD" and r.avg_agent_score == 70.0
+
+
+def test_backlog_shows_each_day_as_known_then(spark):
+    versions = cleaning.ticket_versions(ticket_rows(spark, [
+        # opened on the 4th with 8 hours to solve it, overdue from the 5th, re-sent as resolved on the 8th
+        {"ticket_id": "A", "status": "Open", "sla_target_hrs": "8", "loaded_at": utc(2024, 1, 5, 6)},
+        {"ticket_id": "A", "status": "Resolved", "loaded_at": utc(2024, 1, 8, 6)},
+        # two rows without an id are two tickets; neither has a target, so neither is ever overdue
+        {"ticket_id": None, "status": "In Progress", "sla_target_hrs": None, "loaded_at": utc(2024, 1, 7, 6)},
+        {"ticket_id": None, "status": " open ", "sla_target_hrs": None, "loaded_at": utc(2024, 1, 7, 6)},
+        # open and closed within a day: never in the backlog
+        {"ticket_id": "B", "status": "Open", "loaded_at": utc(2024, 1, 6, 6)},
+        {"ticket_id": "B", "status": "Closed", "loaded_at": utc(2024, 1, 6, 9)},
+    ]))
+    rows = {r.backlog_date.day: (r.open_tickets, r.overdue_tickets) for r in backlog.open_backlog_by_day(versions).collect()}
+    assert rows == {5: (1, 1), 6: (1, 1), 7: (3, 1), 8: (2, 0)}
+
+
+def test_transfer_leaves_earlier_days_with_the_old_department(spark):
+    roster = cleaning.type_roster_rows(roster_rows(spark, [
+        {"employee_id": "1", "department": "Billing", "modified_date": utc(2024, 1, 10, 9)},
+        {"employee_id": "1", "department": "Sales", "modified_date": utc(2024, 2, 10, 9)},
+    ]), "2024-07-01")
+    calls = cleaning.clean_calls(call_rows(spark, [
+        {"agent_id": agent, "call_date": day, "calls_offered": "10"}
+        for agent, day in [("1", "2024-01-02"), ("1", "2024-02-09"), ("1", "2024-02-10"), ("2", "2024-02-10")]
+    ]))
+    tickets = cleaning.clean_tickets(ticket_rows(spark, []))
+    worked = measures.results_as_worked(calls, tickets, dimensions.department_periods(roster))
+    assert {(r.department, r.month.month, r.calls_offered) for r in worked.collect()} == {
+        ("BILLING", 1, 10), ("BILLING", 2, 10), ("SALES", 2, 10), (None, 2, 10)}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deskpulse.plans import jobs, loads
 from deskpulse.plans.star import StarBuild
 from deskpulse.functions.parsing import utc_instant
+from deskpulse.sources.files import read_files
 from deskpulse.sources.schemas import spec
 from deskpulse.sources.tables import SourceTables
 from deskpulse.sources.warehouse import Warehouse
@@ -141,3 +142,65 @@ def test_stateful_jobs_use_the_shared_folder(spark, small_tables):
     assert out.count() == 17
     assert spark.sparkContext.getCheckpointDir()
     assert os.path.basename(small_tables) == "sf0.001"
+
+
+def test_retry_after_a_failed_mark_stores_no_row_twice(spark, warehouse, monkeypatch):
+    loads.init_warehouse(warehouse)
+    changed = {"employee_id": "1", "modified_date": utc(2024, 2, 1), "loaded_at": utc(2024, 2, 2)}
+    hr = roster_rows(spark, [changed, changed, {"employee_id": "2", "modified_date": utc(2024, 5, 1)}])
+    calls = call_rows(spark, [{"agent_id": "1", "loaded_at": utc(2024, 2, 2)}])
+    sources, cutoff = {"employee_extract": hr, "call_extract": calls}, datetime(2024, 4, 1, tzinfo=timezone.utc)
+    with monkeypatch.context() as broken:
+        broken.setattr(loads.runlog, "marks_after_extract", lambda *_: (_ for _ in ()).throw(OSError("disk full")))
+        with pytest.raises(OSError):
+            loads.extract_sources(warehouse, sources, cutoff)
+    marks = {r.pipeline_name: r for r in loads.extract_sources(warehouse, sources, cutoff).collect()}
+    # the repeated HR row counts twice, in the source and in the raw table
+    assert [r.employee_id for r in loads.read_raw(warehouse, "roster_extract").collect()] == ["1", "1"]
+    assert loads.read_raw(warehouse, "call_feed").count() == 1
+    assert (marks["employee_extract"].records_processed, marks["ticket_extract"].last_run_status) == (2, "INIT")
+    log = warehouse.read("control", "run_log").orderBy("audit_id").collect()
+    assert [(r.status, r.records_loaded, r.error_message) for r in log] == [("FAILED", None, "disk full"), ("SUCCESS", 3, None)]
+
+
+def test_delivered_files_land_once_and_whole(spark, warehouse, tmp_path):
+    # made-up deliveries: two JSON arrays over several lines, of which the second corrects the first
+    folder = tmp_path / "calls"
+    folder.mkdir()
+    for i, offered in enumerate([40, 60]):
+        file = folder / f"{i}.json"
+        file.write_text('[\n {"agent_id": "1",\n  "call_date": "2024-01-04", "calls_offered": %d},\n {"agent_id": "x"}\n]' % offered)
+        os.utime(file, (1704434400 + i, 1704434400 + i))
+    for _ in range(2):
+        loads.land_files(warehouse, read_files(spark, str(folder), "call_feed", "json"), "call_feed")
+    raw = loads.read_raw(warehouse, "call_feed").orderBy("raw_id").collect()
+    assert [(r.raw_id, r.agent_id, r.calls_offered) for r in raw] == [(1, "1", "40"), (2, "x", None), (3, "1", "60"), (4, "x", None)]
+    assert {os.path.basename(r.source_file) for r in raw} == {"0.json", "1.json"}
+
+    (folder / "2.json").write_text('[{"agent_id": "1", ')
+    with pytest.raises(Exception):
+        read_files(spark, str(folder), "call_feed", "json")
+
+
+def test_csv_and_json_lines_keep_every_value(spark, tmp_path):
+    # made-up ticket text with a comma, quotes and a line break
+    (tmp_path / "t.csv").write_text(
+        "ticket_id,agent_id,ticket_date,priority,ticket_type,status,resolution_time_hrs,sla_target_hrs,csat_rating\n"
+        'T1,7,2024-01-04,High,"a ""b"",\n c",Open,,8,\n')
+    row = read_files(spark, str(tmp_path / "t.csv"), "ticket_feed", "csv").first()
+    assert (row.ticket_type, row.resolution_time_hrs, row.sla_target_hrs) == ('a "b",\n c', None, "8")
+    (tmp_path / "c.jsonl").write_text('{"agent_id": "1"}\n{"agent_id": "2"}\n')
+    rows = read_files(spark, str(tmp_path / "c.jsonl"), "call_feed", "json lines").orderBy("raw_id").collect()
+    assert [(r.raw_id, r.agent_id) for r in rows] == [(1, "1"), (2, "2")]
+
+
+def test_rescoring_moves_and_clears_dates(spark, warehouse):
+    loads.init_warehouse(warehouse)
+    loads.refresh_dimensions(warehouse, roster_rows(spark, [{"employee_id": "1"}]), date(2024, 7, 1))
+    days = ["2023-12-31", "2024-01-01"]
+    loads.write_clean_calls(warehouse, call_rows(spark, [{"agent_id": "1", "call_date": d} for d in days]))
+    scored = lambda: sorted(r.date_sk for r in loads.rescore_date_range(warehouse, *days).collect())
+    assert scored() == scored() == [20231231, 20240101]
+    # the same load again, now without the first date
+    loads.write_clean_calls(warehouse, call_rows(spark, [{"agent_id": "1", "call_date": days[1]}]))
+    assert scored() == [20240101]
