@@ -35,7 +35,7 @@ def agent_keys(agent_dim: DataFrame, roster: DataFrame, department_dim: DataFram
     Roster-sized. The department dimension has one row per department, a
     business-bounded count, so it is broadcast.
     """
-    current = agent_dim.where(F.col("is_current")).select(F.col("agent_id").cast("int").alias("agent_id"), "agent_sk")
+    current = agent_dim.where(F.col("is_current")).select("agent_id", "agent_sk")
     depts = department_dim.select(department_key("department_name").alias("_dkey"), "dept_sk")
     employee_dept = roster.select(
         F.col("employee_id").alias("agent_id"), department_key("department").alias("_dkey")

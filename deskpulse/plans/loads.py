@@ -200,8 +200,12 @@ def write_clean_tickets(warehouse: Warehouse, raw_tickets: DataFrame) -> None:
     warehouse.overwrite_partitions(conform(latest, "tickets"), "clean", "tickets", ["load_date"])
 
 
-def store_quarantine(warehouse: Warehouse, raw_calls: DataFrame | None, raw_tickets: DataFrame | None) -> None:
-    """Write the dropped or flagged rows of the given feeds, partitioned by feed and load date."""
+def store_quarantine(warehouse: Warehouse, raw_calls: DataFrame | None, raw_tickets: DataFrame | None,
+                     day: date | None = None) -> None:
+    """Write the dropped or flagged rows of the given feeds, partitioned by feed and load date.
+
+    With ``day`` the rows are those of one load, and a feed without bad rows that day is cleared.
+    """
     spark = warehouse.spark
     empty_calls = spark.createDataFrame([], spec("call_feed").schema).drop("load_date")
     empty_tickets = spark.createDataFrame([], spec("ticket_feed").schema).drop("load_date")
@@ -209,7 +213,13 @@ def store_quarantine(warehouse: Warehouse, raw_calls: DataFrame | None, raw_tick
         raw_calls if raw_calls is not None else empty_calls,
         raw_tickets if raw_tickets is not None else empty_tickets,
     ).withColumn("load_date", utc_date("loaded_at"))
-    warehouse.overwrite_partitions(conform(bad, "quarantine"), "clean", "quarantine", ["feed", "load_date"])
+    bad = conform(bad, "quarantine")
+    if day is None:
+        warehouse.overwrite_partitions(bad, "clean", "quarantine", ["feed", "load_date"])
+        return
+    for feed in ("calls", "tickets"):
+        rows = bad.where(F.col("feed") == feed).drop("feed")
+        warehouse.replace_partitions(rows, "clean", f"quarantine/feed={feed}", "load_date", [day])
 
 
 def read_quarantine(warehouse: Warehouse) -> DataFrame:
@@ -318,7 +328,7 @@ def daily_refresh(warehouse: Warehouse, run_date: date | str, landed: dict[str,
 
         reload_clean_calls(warehouse, raw_calls, day)
         reload_clean_tickets(warehouse, raw_tickets, day)
-        store_quarantine(warehouse, raw_calls.where(landed_on("loaded_at", day)), raw_tickets.where(landed_on("loaded_at", day)))
+        store_quarantine(warehouse, raw_calls.where(landed_on("loaded_at", day)), raw_tickets.where(landed_on("loaded_at", day)), day)
         refresh_dimensions(warehouse, raw_roster, day)
         touched = dates_to_score(raw_calls, raw_tickets, day)
         scored = score_dates(warehouse, touched)

@@ -99,22 +99,32 @@ def test_ticket_versions_replace_earlier_ones(spark, base):
     folder, ckpt = os.path.join(base, "landing"), os.path.join(base, "ck")
     for wave in (wave1, wave2):
         _write_tickets(wave, folder)
-        _run(upserts.track_ticket_changes(landing.ticket_file_stream(spark, folder), wh, ckpt))
-    changes = upserts.read_changes(wh)
+        _run(upserts.track_ticket_versions(landing.ticket_file_stream(spark, folder), wh, ckpt))
+    current = upserts.read_current_tickets(wh)
     both = wave1.unionByName(wave2)
     expected = cleaning.clean_tickets(both).groupBy("ticket_date", "priority").agg(
         F.count("*").alias("tickets"), F.count_if("is_sla_met").alias("sla_met"),
         F.count_if(~F.col("is_sla_met")).alias("sla_breached"), F.count_if(F.col("status") == "RESOLVED").alias("resolved"))
-    assert _rows(upserts.sla_counts_by_day(changes)) == _rows(expected)
+    assert _rows(upserts.sla_counts_by_day(current)) == _rows(expected)
 
     roster = cleaning.clean_roster(roster_rows(spark, [{"employee_id": "7", "employee_name": "Agent Seven"}]), "2024-07-01")
-    by_day = upserts.sla_alerts_by_day(changes, roster)
+    by_day = alerts.sla_breach_alerts_by_day(current, roster)
     assert _rows(by_day) == _rows(alerts.sla_breach_alerts_by_day(cleaning.clean_tickets(both), roster))
 
-    # storing a batch's changes again (a replay) leaves the same counts
-    batch = changes.where("batch_id = 0").drop("batch_id")
-    upserts.store_changes(wh, batch, 0)
-    assert _rows(upserts.sla_counts_by_day(upserts.read_changes(wh))) == _rows(expected)
+    # a query with a new checkpoint reads every file again and changes nothing
+    _run(upserts.track_ticket_versions(landing.ticket_file_stream(spark, folder), wh, ckpt + "-new"))
+    assert _rows(upserts.sla_counts_by_day(upserts.read_current_tickets(wh))) == _rows(expected)
+
+
+def test_new_checkpoint_on_a_stored_call_table_loses_nothing(spark, base):
+    wh = Warehouse(spark, os.path.join(base, "wh"))
+    both = []
+    for agent in ("1", "2"):
+        rows = call_rows(spark, [{"raw_id": int(agent), "agent_id": agent}])
+        _write_calls(rows, os.path.join(base, agent))
+        _run(upserts.upsert_clean_calls(landing.call_file_stream(spark, os.path.join(base, agent)), wh, os.path.join(base, f"ck-{agent}")))
+        both.append(rows)
+    assert _rows(upserts.read_current_calls(wh)) == _rows(cleaning.clean_calls(both[0].unionByName(both[1])))
 
 
 def test_rows_without_source_file_in_two_batches_all_land(spark, base):

@@ -204,3 +204,13 @@ def test_rescoring_moves_and_clears_dates(spark, warehouse):
     # the same load again, now without the first date
     loads.write_clean_calls(warehouse, call_rows(spark, [{"agent_id": "1", "call_date": days[1]}]))
     assert scored() == [20240101]
+
+
+def test_corrected_load_clears_its_quarantine(spark, warehouse):
+    day = date(2024, 3, 6)
+    feed = call_rows(spark, [{"agent_id": a, "loaded_at": utc(2024, 3, d, 6)} for a, d in (("x", 5), ("y", 6), ("1", 6))])
+    loads.store_quarantine(warehouse, feed, None)
+    loads.store_quarantine(warehouse, feed.where("agent_id = 'y'"), None, day)
+    assert sorted(r.raw_id for r in loads.read_quarantine(warehouse).collect()) == [1, 2]
+    loads.store_quarantine(warehouse, feed.where("agent_id = '1'"), None, day)
+    assert [r.raw_id for r in loads.read_quarantine(warehouse).collect()] == [1]
