@@ -43,16 +43,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: that with the smallest id.
 
-    Documents without words belong to no group and stay. Of rows with the same id and
-    text one stays.
+    Documents without words belong to no group and stay. A document without an id stays
+    if none of its group has one. Of rows with the same id and text one stays.
     """
     rows = link_near_duplicates(docs).where("n_shingles > 0")
-    rows = rows.groupBy("component_id", "doc_id", "text_hash").agg(F.count("*").alias("n"))
-    rows = stored(rows, "groups")
-    chosen = rows.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("chosen"))
-    marked = rows.join(chosen, rows["component_id"].eqNullSafe(chosen["component_id"])).select(
-        "doc_id", "text_hash", "n", (F.struct("doc_id", "text_hash") == F.col("chosen")).alias("stays")
-    )
+    rows = stored(rows.groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("n")), "groups")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    chosen = rows.groupBy("root").agg(F.min(rank).alias("chosen"))
+    marked = rows.join(chosen, "root").select("doc_id", "text_hash", "n", rank.eqNullSafe(F.col("chosen")).alias("stays"))
     repeated = stored(marked.where("stays AND n > 1").select("doc_id", "text_hash"), "repeated")
     once = _without(docs, marked.where("NOT stays OR n > 1"))
     return once.unionByName(_rows_with(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -88,7 +88,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document."""
-    return near_duplicates.link_near_duplicates(_table(spark, folder, "documents")).drop("text_hash")
+    return near_duplicates.link_near_duplicates(_table(spark, folder, "documents")).drop("text_hash", "root")
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -241,9 +241,10 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
        could join two groups.
 
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (the
-    smallest doc_id reachable over links), kept (doc_id = component_id), text_hash. A null
-    text or one without words has no shingles and is linked with nothing. Repeated
-    rows share a component; a row without doc_id takes part but never names one.
+    smallest doc_id reachable over links), kept (doc_id = component_id), text_hash and
+    root, which tells groups apart even where ids are missing or repeated. A null
+    text or one without words has no shingles and no root and is linked with nothing.
+    Repeated rows share a component; a row without doc_id takes part but never names one.
     Other columns are ignored, and an empty table gives no rows.
     """
     signed = stored(signatures(docs), "signatures")
@@ -269,11 +270,12 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     roots = connected_components(link_within(members, "root", in_blocks, confirm=True))
     named = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    components = named.join(least, "root").select("node", "component_id")
+    components = named.join(least, "root").select("node", "root", "component_id")
     return signed.join(components, "node", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.expr("doc_id <=> coalesce(component_id, doc_id)").alias("kept"),
         "text_hash",
+        "root",
     )

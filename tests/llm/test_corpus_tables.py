@@ -114,3 +114,13 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(clean)
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(r.doc_id for r in packed.select("doc_id").distinct().collect()) == sorted(clean)
+
+
+def test_unrelated_documents_without_or_with_the_same_id_stay(spark):
+    # made-up texts for the test
+    text = lambda name: " ".join(f"{name}{k}" for k in range(30))
+    rows = [(None, text("a")), (None, text("b")), (None, text("c")), (None, text("c")), (7, text("d")), (7, text("e")), (None, text("e")), (8, text("e"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    wanted = [(None, text("a")), (None, text("b")), (None, text("c")), (7, text("d")), (7, text("e"))]
+    assert sorted(map(tuple, kept), key=str) == sorted(wanted, key=str)
