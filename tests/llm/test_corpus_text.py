@@ -150,3 +150,18 @@ def test_licence_notices(spark):
     found = {r.doc_id: r.families for r in licences.scan_licences(documents(spark, texts)).collect()}
     assert found == {1: ["cc-by-nc", "mit"], 2: [], 3: [], 4: [], 5: ["gpl"]}
     assert licences.scan_licences(documents(spark, {1: "x"}).limit(0)).count() == 0
+
+
+def test_licence_notices_in_wrapped_and_long_lines(spark):
+    # made-up documents around well-known notices
+    mit = (
+        "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated "
+        "documentation files (the \"Software\"), to deal\n# in the Software without restriction, including without limitation the rights"
+    )
+    texts = {
+        1: mit,
+        2: " ".join([*prose(1, 400), "Released under the MIT License.", "Licensed under CC BY-NC 4.0.", *prose(2, 400)]),
+        3: "Released under the\n\nMIT",
+    }
+    found = {r.doc_id: r.families for r in licences.scan_licences(documents(spark, texts)).collect()}
+    assert found == {1: ["mit"], 2: ["cc-by-nc", "mit"], 3: []}
