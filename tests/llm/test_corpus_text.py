@@ -165,3 +165,23 @@ def test_licence_notices_in_wrapped_and_long_lines(spark):
     }
     found = {r.doc_id: r.families for r in licences.scan_licences(documents(spark, texts)).collect()}
     assert found == {1: ["mit"], 2: ["cc-by-nc", "mit"], 3: []}
+
+
+def test_every_known_notice_is_found_within_a_text(spark):
+    known = [(family, text) for family, texts in licences.TEMPLATES.items() for text in texts]
+    texts = {k: " ".join([*prose(k, 30), text, *prose(k + 1, 30)]) for k, (_, text) in enumerate(known)}
+    found = {r.doc_id: r.families for r in licences.scan_licences(documents(spark, texts)).collect()}
+    assert {known[k][1]: families for k, families in found.items()} == {text: [family] for family, text in known}
+
+
+def test_licence_lines_of_the_documents(spark):
+    lines = {
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+        "All rights reserved.": "all-rights-reserved",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "Released under the MIT License.": "mit",
+        "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+    }
+    texts = {k: "\n".join([" ".join(prose(k, 50)), line, " ".join(prose(k + 9, 50))]) for k, line in enumerate(lines)}
+    found = {r.doc_id: r.families for r in licences.scan_licences(documents(spark, texts)).collect()}
+    assert found == {k: [family] for k, family in enumerate(lines.values())}
