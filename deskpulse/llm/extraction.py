@@ -126,48 +126,94 @@ def fold_repeats(parts: list[Node]) -> list[Node]:
     return parts
 
 
-def events(page: str | None) -> Iterator[tuple[str, str]]:
+@dataclass
+class Opened:
+    """An open element: its tag, the place of its event, and the text and main text before it."""
+
+    tag: str
+    at: int
+    text: int
+    main: int
+    aside: bool
+
+
+def is_aside_name(name: str) -> bool:
+    """Whether a class or id says as a whole that its element is beside the content, as ``cookie-notice`` does."""
+    parts = re.split(r"[-_]+", name.lower())
+    return all(part in ASIDE_WORDS for part in parts)
+
+
+def label_of(tag: str, marks: list[tuple[str, str]]) -> str:
+    """The tag with its first class or id without digits, which would differ from page to page."""
+    names = [name for kind, value in marks if kind != "role" for name in value.split()]
+    first = next((name for name in names if not re.search(r"\d", name)), "") if tag not in CONTENT_TAGS else ""
+    return f"{tag}{'.' + first if first else ''}".replace("/", "_").rstrip("!")
+
+
+def events(page: str | None) -> list[tuple[str, str]]:
     """The page's token stream: (``text``, decoded text), (``open``, label), (``close``, label), (``break``, tag).
 
-    Elements left open are closed where a browser would close them at the latest. A
-    label is the tag with its first class or id; ``!`` marks what is beside the content.
+    Elements left open are closed where a browser would close them at the latest. In
+    labels ``!`` marks what is beside the content. An element that holds most of the
+    text in article and main elements, or of all text on a page without them, is never beside it.
     """
     page = page or ""
-    stack: list[tuple[str, str]] = []
-    at = 0
+    found: list[tuple[str, str]] = []
+    stack: list[Opened] = []
+    asides: list[tuple[int, int, int, int]] = []
+    at = text = main = within = 0
+
+    def add_text(part: str) -> None:
+        nonlocal text
+        part = html.unescape(part)
+        text += len(part.strip())
+        found.append(("text", part))
+
+    def close() -> None:
+        nonlocal main, within
+        opened = stack.pop()
+        if opened.tag in CONTENT_TAGS:
+            within -= 1
+            if not within:
+                main += text - opened.text
+        if opened.aside:
+            asides.append((opened.at, len(found), text - opened.text, main - opened.main))
+        found.append(("close", found[opened.at][1]))
+
     for token in TOKEN.finditer(page):
         if token.start() > at:
-            yield "text", html.unescape(page[at : token.start()])
+            add_text(page[at : token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
         if tag in INLINE or tag in VOID:
-            yield "break" if tag == "br" or tag not in INLINE else "inline", tag
+            found.append(("break" if tag == "br" or tag not in INLINE else "inline", tag))
             continue
-        names = [name for name, _ in stack]
         if token["end"]:
-            if tag in names:
-                while stack[-1][0] != tag:
-                    yield "close", stack.pop()[1]
-                yield "close", stack.pop()[1]
+            if any(opened.tag == tag for opened in stack):
+                while stack[-1].tag != tag:
+                    close()
+                close()
             continue
-        if tag in SELF_CLOSING and stack and stack[-1][0] == tag:
-            yield "close", stack.pop()[1]
+        if tag in SELF_CLOSING and stack and stack[-1].tag == tag:
+            close()
         marks = [(name.lower(), a or b or c) for name, a, b, c in MARK.findall(token["attributes"] or "")]
-        words = {word for _, value in marks for word in re.split(r"[^a-z]+", value.lower())}
-        within = any(name in CONTENT_TAGS for name in names)
         aside = (tag in ASIDE_TAGS and not (tag == "header" and within)) or (
-            tag not in ("html", "body", *CONTENT_TAGS) and bool(words & ASIDE_WORDS)
+            tag not in ("html", "body", *CONTENT_TAGS) and any(is_aside_name(name) for _, value in marks for name in value.split())
         )
-        first = next((value.split()[0] for name, value in marks if name != "role" and value.split()), "")
-        label = f"{tag}{'.' + first if first else ''}{'!' if aside else ''}".replace("/", "_")
-        stack.append((tag, label))
-        yield "open", label
+        stack.append(Opened(tag, len(found), text, main, aside))
+        within += tag in CONTENT_TAGS
+        found.append(("open", label_of(tag, marks)))
     if at < len(page):
-        yield "text", html.unescape(page[at:])
+        add_text(page[at:])
     while stack:
-        yield "close", stack.pop()[1]
+        close()
+    for start, end, own_text, own_main in asides:
+        if 2 * own_main <= main if main else 2 * own_text <= text:
+            found[start] = ("open", found[start][1] + "!")
+            found[end] = ("close", found[end][1] + "!")
+    return found
 
 
 def page_expression(page: str | None) -> Node:

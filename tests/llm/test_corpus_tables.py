@@ -124,3 +124,11 @@ def test_unrelated_documents_without_or_with_the_same_id_stay(spark):
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     wanted = [(None, text("a")), (None, text("b")), (None, text("c")), (7, text("d")), (7, text("e"))]
     assert sorted(map(tuple, kept), key=str) == sorted(wanted, key=str)
+
+
+@pytest.mark.parametrize("opening", ["<div class='has-sidebar'>", "<div class='no-comments'>", "<div id='search-page'>", "<form>"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_only_what_is_beside_the_main_text_is_marked(opening, tag):
+    text = page(f"{opening}<{tag}><p>The first and long paragraph</p><div class='comments'>No</div></{tag}>")
+    marked = [value for kind, value in extraction.events(text) if kind == "open" and value.endswith("!")]
+    assert [value for value in marked if value != "head!"] == ["nav!", "div.comments!", "footer!"]
