@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import json
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -47,7 +48,8 @@ class Node:
     """Part of a wrapper: an element with its contents, or (label ``()``) a group of elements.
 
     The contents are a regular expression without alternatives: parts in order,
-    each of them optional or repeated or neither. ``size`` counts the text in it.
+    each of them optional or repeated or neither. ``size`` counts the text in it, ``pages``
+    the pages that have it, and ``digest`` is that of its text if all of them have the same.
     """
 
     label: str
@@ -55,17 +57,23 @@ class Node:
     optional: bool = False
     repeated: bool = False
     size: int = 0
+    pages: int = 1
+    digest: int | None = 0
 
     def key(self) -> tuple:
         return (self.label, *[part.key() for part in self.parts]) if self.label == "()" else (self.label,)
 
     def pack(self) -> list:
-        return [self.label, int(self.optional), int(self.repeated), self.size, [part.pack() for part in self.parts]]
+        return [self.label, int(self.optional), int(self.repeated), self.size, self.pages, self.digest, [part.pack() for part in self.parts]]
+
+    def is_fixed(self) -> bool:
+        """Whether several pages have it with the same text."""
+        return self.pages > 1 and self.digest is not None
 
 
 def unpack(values: list) -> Node:
-    label, optional, repeated, size, parts = values
-    return Node(label, [unpack(part) for part in parts], bool(optional), bool(repeated), size)
+    label, optional, repeated, size, pages, digest, parts = values
+    return Node(label, [unpack(part) for part in parts], bool(optional), bool(repeated), size, pages, digest)
 
 
 def merge(one: Node, other: Node) -> Node:
@@ -76,9 +84,19 @@ def merge(one: Node, other: Node) -> Node:
         one.optional or other.optional,
         one.repeated or other.repeated,
         one.size + other.size,
+        one.pages + other.pages,
+        one.digest if one.digest == other.digest else None,
     )
 
 
+def join(one: Node, other: Node) -> Node:
+    """Merge two parts that follow each other on the same pages."""
+    joined = merge(one, other)
+    joined.pages = max(one.pages, other.pages)
+    joined.digest = None if None in (one.digest, other.digest) else zlib.crc32(b"%d" % other.digest, one.digest)
+    return joined
+
+
 def align(one: list[Node], other: list[Node]) -> list[Node]:
     """Align two token streams; parts without a partner become optional, repeats become groups."""
     a, b = [part.key() for part in one], [part.key() for part in other]
@@ -98,7 +116,7 @@ def align(one: list[Node], other: list[Node]) -> list[Node]:
             part, i = one[i], i + 1
         else:
             part, k = other[k], k + 1
-        found.append(Node(part.label, part.parts, True, part.repeated, part.size))
+        found.append(Node(part.label, part.parts, True, part.repeated, part.size, part.pages, part.digest))
     return fold_repeats(found)
 
 
@@ -110,7 +128,7 @@ def fold_repeats(parts: list[Node]) -> list[Node]:
             folded.append(part)
             last, before = folded[-length:], folded[-2 * length : -length]
             if len(before) == length and [x.key() for x in last] == [x.key() for x in before]:
-                joined = [merge(x, y) for x, y in zip(before, last, strict=True)]
+                joined = [join(x, y) for x, y in zip(before, last, strict=True)]
                 if length == 1:
                     joined[0].repeated = True
                 else:
@@ -119,7 +137,7 @@ def fold_repeats(parts: list[Node]) -> list[Node]:
             elif length > 1 and len(folded) > length and folded[-length - 1].label == "()":
                 group = folded[-length - 1]
                 if [x.key() for x in group.parts] == [x.key() for x in last]:
-                    group.parts = [merge(x, y) for x, y in zip(group.parts, last, strict=True)]
+                    group.parts = [join(x, y) for x, y in zip(group.parts, last, strict=True)]
                     group.size += sum(x.size for x in last)
                     del folded[-length:]
         parts = folded
@@ -229,11 +247,15 @@ def page_expression(page: str | None) -> Node:
             node = stack.pop()
             node.parts = fold_repeats(node.parts)
             stack[-1].size += node.size
+            stack[-1].digest = zlib.crc32(b"%d" % node.digest, stack[-1].digest)
         elif kind == "text" and (size := len(value.strip())):
             stack[-1].size += size
+            digest = zlib.crc32(value.strip().encode(errors="replace"))
+            stack[-1].digest = zlib.crc32(b"%d" % digest, stack[-1].digest)
             if not stack[-1].parts or stack[-1].parts[-1].label != "#":
                 stack[-1].parts.append(Node("#"))
             stack[-1].parts[-1].size += size
+            stack[-1].parts[-1].digest = zlib.crc32(b"%d" % digest, stack[-1].parts[-1].digest)
     root.parts = fold_repeats(root.parts)
     return root
 
@@ -247,13 +269,23 @@ def elements(node: Node) -> Iterator[Node]:
             yield part
 
 
-def content_path(wrapper: Node) -> str:
-    """Path of the elements that hold the main text: an article or main element, or else the densest one.
+def loose_text(node: Node) -> Iterator[Node]:
+    """The text slots directly within a node, those of groups included."""
+    for part in node.parts:
+        if part.label == "()":
+            yield from loose_text(part)
+        elif part.label == "#":
+            yield part
+
+
+def content_paths(wrapper: Node) -> list[str]:
+    """Paths of the elements that hold the main text: all article and main elements, or else the densest one.
 
     Without an article the way leads down as long as one element that is not
-    repeated holds most of the text that is not beside the content.
+    repeated holds most of the text that is not beside the content. Elements passed on
+    the way stay too, unless they have the same text on all pages while that one varies.
     """
-    found: list[tuple[int, str]] = []
+    found: list[str] = []
 
     def search(node: Node, path: str) -> None:
         for part in elements(node):
@@ -261,7 +293,7 @@ def content_path(wrapper: Node) -> str:
             if part.label.endswith("!"):
                 continue
             if part.label.split(".")[0] in CONTENT_TAGS:
-                found.append((part.size, here))
+                found.append(here)
             else:
                 search(part, here)
 
@@ -270,23 +302,27 @@ def content_path(wrapper: Node) -> str:
 
     search(wrapper, "")
     if found:
-        return max(found)[1]
-    node, path = wrapper, ""
+        return sorted(set(found))
+    node, path, kept = wrapper, "", set()
     while True:
-        inner = [part for part in elements(node) if not part.label.endswith("!") and not part.repeated]
-        best = max(inner, key=content, default=None)
+        beside = [part for part in elements(node) if not part.label.endswith("!")]
+        best = max((part for part in beside if not part.repeated), key=content, default=None)
         if best is None or best.label.split(".")[0] in SELF_CLOSING or content(best) < 0.6 * content(node):
-            return path
+            break
+        others = [part for part in beside if part is not best and part.size and (best.is_fixed() or not part.is_fixed())]
+        if any(best.is_fixed() or not part.is_fixed() for part in loose_text(node)) or any(part.label == best.label for part in others):
+            break
+        kept |= {f"{path}/{part.label}" for part in others}
         node, path = best, f"{path}/{best.label}"
+    return sorted({*kept, path}) if path else []
 
 
-def extract(page: str | None, path: str) -> str:
-    """Text blocks in the elements at ``path``, or in the whole page if it has none there."""
+def extract(page: str | None, paths: list[str]) -> str:
+    """Text blocks in the elements at ``paths``, or in the whole page if it has none there."""
     blocks: dict[bool, list[str]] = {True: [], False: []}
     current: list[str] = []
-    stack: list[str] = []
-    inside = path == ""
-    depth = 0
+    stack = [""]
+    inside = depth = 0
 
     def end_block() -> None:
         if text := " ".join("".join(current).split()):
@@ -305,14 +341,13 @@ def extract(page: str | None, path: str) -> str:
                 end_block()
         elif kind == "open":
             end_block()
-            stack.append(value)
+            stack.append(f"{stack[-1]}/{value}")
             depth += value.endswith("!")
-            inside = inside or "/" + "/".join(stack) == path
+            inside += stack[-1] in paths
         elif kind == "close":
             end_block()
-            if path and "/" + "/".join(stack) == path:
-                inside = False
-            depth -= stack.pop().endswith("!")
+            inside -= stack.pop() in paths
+            depth -= value.endswith("!")
     end_block()
     return "\n".join(blocks[True] or blocks[False])
 
@@ -373,13 +408,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     without the host's main element gives all its text beside menus and the like;
     repeated rows are read alike; an empty table gives no rows; other columns are ignored.
     """
-    places = F.udf(lambda text: content_path(unpack(json.loads(text))), "string")
-    wrappers = stored(infer_wrappers(pages).select("host", places("wrapper").alias("path")), "wrappers")
+    places = F.udf(lambda text: content_paths(unpack(json.loads(text))), "array<string>")
+    wrappers = stored(infer_wrappers(pages).select("host", places("wrapper").alias("paths")), "wrappers")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                extract(page.as_py(), path or "") for page, path in zip(batch.column("html"), batch.column("path").to_pylist(), strict=True)
+                extract(page.as_py(), paths or []) for page, paths in zip(batch.column("html"), batch.column("paths").to_pylist(), strict=True)
             ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"]
@@ -387,4 +422,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     rows = pages.select(pages["page_id"].cast("long").alias("page_id"), pages["url"], pages["html"])
     located = rows.withColumn("host", host_of(F.col("url"))).join(wrappers, "host", "left")
-    return located.select("page_id", "url", "html", "path").mapInArrow(read, "page_id long, url string, text string")
+    return located.select("page_id", "url", "html", "paths").mapInArrow(read, "page_id long, url string, text string")

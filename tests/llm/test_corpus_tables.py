@@ -132,3 +132,26 @@ def test_only_what_is_beside_the_main_text_is_marked(opening, tag):
     text = page(f"{opening}<{tag}><p>The first and long paragraph</p><div class='comments'>No</div></{tag}>")
     marked = [value for kind, value in extraction.events(text) if kind == "open" and value.endswith("!")]
     assert [value for value in marked if value != "head!"] == ["nav!", "div.comments!", "footer!"]
+
+
+def main_texts(spark, bodies: list[str]) -> list[str]:
+    """The main text of pages of one host with these bodies."""
+    rows = spark.createDataFrame([(k, f"http://a.example/{k}", page(body)) for k, body in enumerate(bodies)], "page_id long, url string, html string")
+    return [r.text for r in extraction.extract_main_text(rows).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("opening", ["<div class='has-sidebar'>", "<div class='no-comments'>", "<div id='search-page'>", "<form>", "<div class='search'>"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_elements_around_the_main_text_are_not_beside_it(opening, tag):
+    text = page(f"{opening}<{tag}><p>The first and long paragraph</p><div class='comments'>No</div></{tag}>")
+    assert extraction.extract(text, extraction.content_paths(extraction.page_expression(text))) == "The first and long paragraph"
+
+
+def test_text_beside_the_largest_element_stays(spark):
+    bodies = [f"<h1>Title {k}</h1><p>Follow us</p><div class='entry'><p>The long text of page {k}</p><p>goes on {k}</p></div>" for k in "abc"]
+    assert main_texts(spark, bodies) == [f"Title {k}\nThe long text of page {k}\ngoes on {k}" for k in "abc"]
+
+
+def test_articles_with_ids_of_their_own(spark):
+    bodies = [f"<div>Beside</div><article id='post-{k}'><p>Text {k}</p></article><section><article id='more-{k}'>More {k}</article></section>" for k in range(4)]
+    assert main_texts(spark, bodies) == [f"Text {k}\nMore {k}" for k in range(4)]
