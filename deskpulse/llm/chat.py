@@ -31,14 +31,15 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
     ``assistant_spans`` marks the characters (from start, before end) to learn from:
     the participant's own messages with their end marks. Turns are numbered from 0;
     each ``part_turns`` of them are a part with a row of its own, so a conversation of
-    any length is rendered whole without gathering it in one row. A part is rendered
-    for those who speak in it.
+    any length is rendered whole without gathering it in one row. Every part is rendered
+    for all participants of the conversation and opens with the system messages of the
+    parts before it, each text once; ``n_turns`` does not count these.
 
     Returns conv_id, part, speaker, n_turns, text, assistant_spans. A null role is the
     participant ``unknown``, a null text an empty message, turns without a number
     form a part without a number, and exact repeats of a turn are rendered once.
-    Turns with the same number are ordered by role and text. A part with only system
-    messages or an empty table gives no rows; other columns are ignored.
+    Turns with the same number are ordered by role and text. A conversation with only
+    system messages or an empty table gives no rows; other columns are ignored.
     """
     turn = conversations["turn"].cast("long")
     role = F.regexp_replace(F.lower(F.trim(conversations["role"])), r"[\s<|>]+", "_")
@@ -52,8 +53,32 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
         ).alias("message"),
     )
     parts = turns.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("message")).alias("messages"))
-    speakers = F.array_sort(F.array_distinct(F.filter("messages.role", lambda name: name != SYSTEM)))
-    seen = parts.withColumn("speaker", F.explode(speakers))
+    own = F.array_distinct(F.filter("messages.role", lambda name: name != SYSTEM))
+    system = F.transform(F.filter("messages", lambda m: m["role"] == SYSTEM), lambda m: m["text"])
+    parts = parts.withColumns({"own": own, "system": system})
+    # only conversations of several parts need what the other parts say
+    whole = (
+        parts.groupBy(F.col("conv_id").alias("whole_id"))
+        .agg(
+            F.count("*").alias("parts"),
+            F.array_distinct(F.flatten(F.collect_set("own"))).alias("everyone"),
+            F.array_sort(F.collect_list(F.when(F.size("system") > 0, F.struct("part", "system")))).alias("systems"),
+        )
+        .where("parts > 1")
+    )
+    joined = parts.join(whole, F.col("conv_id").eqNullSafe(F.col("whole_id")), "left")
+    before = F.filter("systems", lambda s: s["part"].isNotNull() & F.coalesce(s["part"] < F.col("part"), F.lit(True)))
+    repeated = F.transform(
+        F.array_distinct(F.flatten(F.transform(before, lambda s: s["system"]))),
+        lambda text: F.struct(F.lit(None).cast("long"), F.lit(SYSTEM), text).cast("struct<turn:long,role:string,text:string>"),
+    )
+    seen = joined.select(
+        "conv_id",
+        "part",
+        F.size("messages").cast("long").alias("n_turns"),
+        F.when(F.col("parts").isNull(), F.col("messages")).otherwise(F.concat(repeated, "messages")).alias("messages"),
+        F.explode(F.array_sort(F.coalesce("everyone", "own"))).alias("speaker"),
+    )
     rendered = F.transform(
         "messages",
         lambda m: F.struct(
@@ -62,7 +87,7 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
             (m["role"] == F.col("speaker")).alias("own"),
         ),
     )
-    seen = seen.select("conv_id", "part", "speaker", F.size("messages").cast("long").alias("n_turns"), rendered.alias("rendered"))
+    seen = seen.select("conv_id", "part", "speaker", "n_turns", rendered.alias("rendered"))
     start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() AS array<struct<start:int,end:int>>)").alias("spans"))
 
     def step(state: Column, message: Column) -> Column:

@@ -155,3 +155,15 @@ def test_text_beside_the_largest_element_stays(spark):
 def test_articles_with_ids_of_their_own(spark):
     bodies = [f"<div>Beside</div><article id='post-{k}'><p>Text {k}</p></article><section><article id='more-{k}'>More {k}</article></section>" for k in range(4)]
     assert main_texts(spark, bodies) == [f"Text {k}\nMore {k}" for k in range(4)]
+
+
+def test_later_parts_have_all_participants_and_system_messages(spark):
+    # chat turns made up for the test
+    turns = [(1, 0, "system", "Be brief."), (1, 1, "cy", "Hi"), *[(1, k, "ab"[k % 2], f"m{k}") for k in range(2, 70)]]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = {(r.part, r.speaker): r for r in chat.rotate_perspectives(rows).collect()}
+    assert set(found) == {(part, speaker) for part in (0, 1) for speaker in ("a", "b", "cy")}
+    assert all(r.text.startswith("<|start|>system\nBe brief.<|end|>\n") and r.text.count("Be brief.") == 1 for r in found.values())
+    late = found[1, "a"]
+    assert late.n_turns == 6 and [late.text[s.start : s.end] for s in late.assistant_spans] == [f"m{k}<|end|>\n" for k in (64, 66, 68)]
+    assert found[1, "cy"].assistant_spans == []
