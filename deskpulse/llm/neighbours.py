@@ -14,6 +14,7 @@ SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 4_096
 LEAF_VECTORS = 256
 ROUNDING = 1e-9
+TIE = 1e-12
 
 
 @dataclass
@@ -39,19 +40,20 @@ def build_tree(vectors: np.ndarray, members: np.ndarray, random: np.random.Gener
 
 
 class ShardSearch:
-    """Find each query's ``keep`` best distinct vectors of one shard.
+    """Find each query's ``keep`` best distinct vectors of one shard, equal scores by the smaller of ``ids``.
 
     Largest inner product becomes least distance: each vector gets one more
     coordinate that brings all to the same length, and queries a zero there.
     A half is skipped if the triangle inequality, times ``factor``, rules it out.
     """
 
-    def __init__(self, vectors: np.ndarray, queries: np.ndarray, keep: int, factor: float):
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, keep: int, factor: float):
         squares = (vectors**2).sum(axis=1)
         self.reach = squares.max()
         self.vectors = np.column_stack([vectors, np.sqrt(self.reach - squares)])
         self.queries = np.column_stack([queries, np.zeros(len(queries))])
         self.lengths = (queries**2).sum(axis=1)
+        self.ids = ids
         self.factor = factor
         self.scores = np.full((len(queries), keep), -np.inf)
         self.places = np.full((len(queries), keep), -1)
@@ -85,6 +87,15 @@ class ShardSearch:
         scores = np.concatenate([self.scores[active], self.queries[active] @ self.vectors[points].T], axis=1)
         places = np.concatenate([self.places[active], np.broadcast_to(points, (len(active), len(points)))], axis=1)
         best = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
+        edge = np.take_along_axis(scores, best, axis=1).min(axis=1)
+        near = TIE * np.sqrt(self.lengths[active] * self.reach)
+        reaching = (scores >= (edge - near)[:, None]).sum(axis=1)
+        for row in np.flatnonzero((reaching > keep) & np.isfinite(edge)):
+            above = np.flatnonzero(scores[row] > edge[row] + near[row])
+            tied = np.flatnonzero(np.abs(scores[row] - edge[row]) <= near[row])
+            exact = (self.vectors[places[row, tied], :-1] * self.queries[active[row], :-1]).sum(axis=1)
+            order = np.lexsort((self.ids[places[row, tied]], -exact))
+            best[row] = np.concatenate([above, tied[order[: keep - len(above)]]])
         self.scores[active] = np.take_along_axis(scores, best, axis=1)
         self.places[active] = np.take_along_axis(places, best, axis=1)
 
@@ -106,7 +117,7 @@ def _search(k: int, factor: float):
         # equal vectors are compared once; their ids follow in order
         order = np.lexsort((ids, group.ravel()))
         starts = np.searchsorted(group.ravel()[order], np.arange(len(vectors) + 1))
-        places = ShardSearch(vectors, asked, k + 2, factor).run()
+        places = ShardSearch(vectors, ids[order[starts[:-1]]], asked, k + 2, factor).run()
         found: list[tuple[int, int, float]] = []
         for query_id, query, near in zip(queries.column("vec_id").to_pylist(), asked, places, strict=True):
             near = near[near >= 0]

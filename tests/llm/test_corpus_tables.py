@@ -167,3 +167,16 @@ def test_later_parts_have_all_participants_and_system_messages(spark):
     late = found[1, "a"]
     assert late.n_turns == 6 and [late.text[s.start : s.end] for s in late.assistant_spans] == [f"m{k}<|end|>\n" for k in (64, 66, 68)]
     assert found[1, "cy"].assistant_spans == []
+
+
+def test_equal_scores_go_to_the_smallest_ids(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_VECTORS", 8)
+    order = random.Random(5).sample(range(256), 256)
+    vectors = {i: [float(value >> bit & 1) for bit in range(8)] for i, value in enumerate(order) if value}
+    rows = spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<double>")
+    got: dict[int, list] = {}
+    for r in neighbours.nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), k=5).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for query, near in got.items():
+        scores = sorted((-sum(a * b for a, b in zip(vectors[query], v)), k) for k, v in vectors.items() if k != query)
+        assert near == [k for _, k in scores[:5]]
