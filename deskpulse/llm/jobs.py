@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm import (
+    alignment,
     chat,
     decontamination,
     extraction,
+    filter_audit,
     language,
     licences,
     near_duplicates,
@@ -18,6 +20,7 @@ from deskpulse.llm import (
     packing,
     quality,
     tokens,
+    toxicity,
 )
 
 QUERY_SHARE = 20
@@ -99,3 +102,19 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document."""
     return licences.scan_licences(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones."""
+    return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def aligned_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    documents = _table(spark, folder, "documents")
+    return alignment.align_vocabularies(documents, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

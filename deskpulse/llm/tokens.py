@@ -21,11 +21,11 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 SAFE_BOUNDARY = re.compile(r" (?=\S)")
 
 
-def pieces(text: str, longest: int = LONGEST_PIECE) -> Iterator[str]:
+def pieces(text: str, longest: int = LONGEST_PIECE, boundary: re.Pattern[str] = SAFE_BOUNDARY) -> Iterator[str]:
     """Cut a long text at safe boundaries, so that its pieces' tokens together are the text's tokens."""
     start = 0
     while len(text) - start > longest:
-        cut = SAFE_BOUNDARY.search(text, start + longest)
+        cut = boundary.search(text, start + longest)
         if cut is None:
             break
         yield text[start : cut.start()]
@@ -52,7 +52,7 @@ class Encoder:
             return
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
-        ranks = _byte_ranks(settings)
+        ranks = byte_ranks(settings)
         if ranks is None:
             from tokenizers import Tokenizer
 
@@ -74,7 +74,7 @@ class Encoder:
         return self._encode(text) if text else np.empty(0, np.uint32)
 
 
-def _byte_ranks(settings: dict) -> dict[bytes, int] | None:
+def byte_ranks(settings: dict) -> dict[bytes, int] | None:
     """The vocabulary as byte strings, if it is plain byte-level and merges in the order of its ids."""
     before, model = settings.get("pre_tokenizer") or {}, settings["model"]
     added = settings.get("added_tokens", [])
