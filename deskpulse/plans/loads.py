@@ -21,7 +21,7 @@ from ..sources.files import as_roster_extract
 from ..sources.schemas import EXTRA_TABLES, TABLES, conform, spec
 from ..sources.tables import TICKET_FEED_SCHEMA
 from ..sources.warehouse import Warehouse
-from .star import latest_tickets_on
+from .ticket_table import TicketTable
 
 TRANSFORM_PIPELINE = runlog.TRANSFORM_PIPELINE
 # Hour (UTC) by which the morning's feeds have landed and the transform starts.
@@ -162,9 +162,10 @@ def reload_clean_calls(warehouse: Warehouse, raw_calls: DataFrame, load_date: da
 def reload_clean_tickets(warehouse: Warehouse, raw_tickets: DataFrame, load_date: date | str) -> DataFrame:
     """Rebuild the clean ticket rows of one load date (ticket ids de-duplicated within that batch only)."""
     day = as_date(load_date)
-    batch = cleaning.clean_tickets(raw_tickets.where(landed_on("loaded_at", day)))
-    warehouse.replace_partitions(conform(batch.withColumn("load_date", F.lit(day)), "tickets"), "clean", "tickets", "load_date", [day])
-    return read_clean(warehouse, "tickets").where(F.col("load_date") == F.lit(day)).drop("load_date")
+    batch = cleaning.clean_tickets(raw_tickets.where(landed_on("loaded_at", day))).withColumn("load_date", F.lit(day))
+    tickets = TicketTable(warehouse)
+    tickets.add(batch, [day])
+    return tickets.versions().where(F.col("load_date") == F.lit(day)).select(*cleaning.TICKET_COLUMNS)
 
 
 def backfill_clean(warehouse: Warehouse, raw_calls: DataFrame, raw_tickets: DataFrame) -> None:
@@ -196,8 +197,7 @@ def write_clean_tickets(warehouse: Warehouse, raw_tickets: DataFrame) -> None:
     tickets = cleaning.check_ticket_sla(cleaning.type_ticket_rows(raw_tickets)).where(
         F.col("agent_id").isNotNull() & F.col("ticket_date").isNotNull()
     ).withColumn("load_date", utc_date("loaded_at"))
-    latest = cleaning.keep_latest_ticket(tickets, ["load_date"])
-    warehouse.overwrite_partitions(conform(latest, "tickets"), "clean", "tickets", ["load_date"])
+    TicketTable(warehouse).add(cleaning.keep_latest_ticket(tickets, ["load_date"]).select(*cleaning.TICKET_COLUMNS, "load_date"))
 
 
 def store_quarantine(warehouse: Warehouse, raw_calls: DataFrame | None, raw_tickets: DataFrame | None,
@@ -250,7 +250,7 @@ def current_clean_calls(warehouse: Warehouse) -> DataFrame:
 
 def current_clean_tickets(warehouse: Warehouse) -> DataFrame:
     """Clean tickets across all loads: the latest landed version of each ticket id."""
-    return cleaning.keep_latest_ticket(read_clean(warehouse, "tickets")).drop("load_date")
+    return TicketTable(warehouse).current().drop("load_date")
 
 
 # --------------------------------------------------------------------------- facts by business date
@@ -360,7 +360,7 @@ def score_dates(warehouse: Warehouse, days: list[date]) -> int:
         read_fact(warehouse, "dim_agent"), read_clean(warehouse, "roster"), read_fact(warehouse, "dim_department")
     )
     calls = current_clean_calls(warehouse).where(F.col("call_date").isin(days))
-    tickets = latest_tickets_on(read_clean(warehouse, "tickets"), days)
+    tickets = TicketTable(warehouse).current_on(days)
     reload_fact_days(warehouse, facts.load_call_fact(calls, keys, date_dim), "fact_calls", days)
     ticket_fact = facts.load_ticket_fact(tickets, keys, date_dim, read_fact(warehouse, "dim_priority"))
     reload_fact_days(warehouse, ticket_fact, "fact_tickets", days)
@@ -434,8 +434,11 @@ def ensure_date_dim(warehouse: Warehouse, years: set[int]) -> None:
 
 
 def log_run(warehouse: Warehouse, pipeline: str, run_date: date, status: str, records: int | None,
-            error: str | None, started: float) -> None:
-    """Append one audit row; the id is the next number after the log's largest."""
+            error: str | None, started: float, cutoff: datetime | None = None) -> None:
+    """Append one audit row; the id is the next number after the log's largest.
+
+    ``cutoff`` is the time up to which an extract took rows.
+    """
     spark = warehouse.spark
     s = spec("run_log")
     log = warehouse.read_or_empty(s.layer, s.name, s.schema)
@@ -444,7 +447,7 @@ def log_run(warehouse: Warehouse, pipeline: str, run_date: date, status: str, re
         [(next_id, pipeline, run_date, status, records, error, int(time.monotonic() - started))],
         "audit_id bigint, pipeline_name string, run_date date, status string, records_loaded bigint, "
         "error_message string, duration_sec int",
-    ).withColumn("logged_at", F.current_timestamp())
+    ).withColumns({"logged_at": F.current_timestamp(), "cutoff": utc_instant(cutoff) if cutoff else F.lit(None)})
     warehouse.append(conform(row, "run_log"), s.layer, s.name)
 
 
@@ -490,7 +493,7 @@ def extract_sources(warehouse: Warehouse, sources: dict[str, DataFrame], cutoff:
     except Exception as err:
         log_run(warehouse, runlog.EXTRACT_PIPELINE, day, "FAILED", None, str(err), started)
         raise
-    log_run(warehouse, runlog.EXTRACT_PIPELINE, day, "SUCCESS", sum(taken.values()), None, started)
+    log_run(warehouse, runlog.EXTRACT_PIPELINE, day, "SUCCESS", sum(taken.values()), None, started, cutoff)
     return read_marks(warehouse)
 
 

@@ -77,7 +77,7 @@ TABLES: dict[str, TableSpec] = {
             "run_log",
             _schema(
                 "audit_id bigint, pipeline_name string, run_date date, status string, records_loaded bigint, "
-                "error_message string, duration_sec int, logged_at timestamp"
+                "error_message string, duration_sec int, logged_at timestamp, cutoff timestamp"
             ),
         ),
         TableSpec(
@@ -110,12 +110,12 @@ TABLES: dict[str, TableSpec] = {
             "clean",
             "tickets",
             _schema(
-                "raw_id bigint, source_ticket_id string, agent_id int, ticket_date date, priority string, "
+                "raw_id bigint, source_ticket_id string, agent_id int, priority string, "
                 "ticket_type string, status string, resolution_time_hrs decimal(6,2), sla_target_hrs decimal(6,2), "
                 "csat_rating decimal(3,1), is_sla_met boolean, sla_breach_hrs decimal(6,2), is_valid boolean, "
-                "loaded_at timestamp, load_date date"
+                "loaded_at timestamp, load_date date, load_run bigint, ticket_date date"
             ),
-            ("load_date",),
+            ("ticket_date",),
             defaults={"is_sla_met": "false", "sla_breach_hrs": "0", "is_valid": "true"},
         ),
         TableSpec(

@@ -132,6 +132,17 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, table))
 
+    def append_by_day(self, df: DataFrame, layer: str, table: str, column: str, also: list[str] | None = None) -> dict[str, set]:
+        """Append rows partitioned by the days in ``column``; return the distinct values written of it and of ``also``.
+
+        These columns have few values, such as days or loads.
+        """
+        written = Observation(f"appended_{uuid.uuid4().hex[:8]}")
+        names = [column, *(also or [])]
+        rows = _rebalanced(df, [column]).observe(written, *[F.collect_set(F.col(name)).alias(name) for name in names])
+        rows.write.mode("append").partitionBy(column).parquet(self.path(layer, table))
+        return {name: set(written.get.get(name, [])) for name in names}
+
     # ------------------------------------------------------------------ partition replacement
 
     def replace_partitions(self, df: DataFrame, layer: str, table: str, column: str, values: list) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.plans import jobs, loads
 from deskpulse.plans.star import StarBuild
+from deskpulse.plans.ticket_table import TicketTable
 from deskpulse.functions.parsing import utc_instant
 from deskpulse.sources.files import read_files
 from deskpulse.sources.schemas import spec
@@ -214,3 +215,45 @@ def test_corrected_load_clears_its_quarantine(spark, warehouse):
     assert sorted(r.raw_id for r in loads.read_quarantine(warehouse).collect()) == [1, 2]
     loads.store_quarantine(warehouse, feed.where("agent_id = '1'"), None, day)
     assert [r.raw_id for r in loads.read_quarantine(warehouse).collect()] == [1]
+
+
+def test_tickets_are_stored_by_date_and_follow_their_latest_version(spark, warehouse):
+    def tickets_on(*days):
+        found = TicketTable(warehouse).current_on([date.fromisoformat(day) for day in days]).collect()
+        return sorted((r.source_ticket_id, r.raw_id) for r in found)
+
+    def load(day, *rows):
+        feed = ticket_rows(spark, [{"ticket_id": i, "ticket_date": d, "raw_id": n, "loaded_at": utc(2024, 1, day, 6)} for i, d, n in rows])
+        return loads.reload_clean_tickets(warehouse, feed, date(2024, 1, day)).count()
+
+    loads.init_warehouse(warehouse)
+    assert load(5, ("T1", "2024-01-04", 1), ("T2", "2024-01-04", 2), (None, "2024-01-04", 3)) == 3
+    assert load(9, ("T1", "2024-01-08", 4), ("T3", "2024-01-08", 5)) == 2
+    assert tickets_on("2024-01-08") == [("T1", 4), ("T3", 5)]
+    assert [raw_id for _, raw_id in sorted(((r.source_ticket_id or "", r.raw_id) for r in TicketTable(warehouse).current_on([date(2024, 1, 4)]).collect()))] == [3, 2]
+    # the later load again, now without the moved ticket: it is back on its old date
+    assert load(9, ("T3", "2024-01-08", 5)) == 1
+    assert tickets_on("2024-01-08") == [("T3", 5)]
+    assert {r.raw_id for r in TicketTable(warehouse).current_on([date(2024, 1, 4)]).collect()} == {1, 2, 3}
+    assert load(9) == 0 and tickets_on("2024-01-08") == []
+    assert loads.current_clean_tickets(warehouse).count() == 3
+
+
+def test_scoring_a_date_reads_its_partition_and_ticket_keys_only(spark, warehouse):
+    loads.init_warehouse(warehouse)
+    for day in (5, 6):
+        rows = [{"ticket_id": f"T{day}", "ticket_date": f"2024-01-0{day - 1}", "loaded_at": utc(2024, 1, day, 6)}]
+        loads.reload_clean_tickets(warehouse, ticket_rows(spark, rows), date(2024, 1, day))
+    plan = TicketTable(warehouse).current_on([date(2024, 1, 4)])._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "ticket_date#" in line]
+    whole = [line for line in scans if "resolution_time_hrs" in line]
+    assert scans and whole and all("PartitionFilters: [" in line and "2024-01-04" in line for line in whole)
+
+
+def test_marks_after_an_extract_lose_no_rows(spark, warehouse):
+    loads.init_warehouse(warehouse)
+    calls = call_rows(spark, [{"agent_id": str(d), "loaded_at": utc(2024, 2, d)} for d in (1, 2, 3, 4)])
+    for day in (2, 3, 4):
+        loads.extract_sources(warehouse, {"call_extract": calls}, datetime(2024, 2, day, tzinfo=timezone.utc))
+        loads.advance_marks(warehouse, warehouse.read("control", "run_log"))
+    assert sorted(r.agent_id for r in loads.read_raw(warehouse, "call_feed").collect()) == ["1", "2", "3", "4"]
