@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import date
 
 import pytest
 from conftest import call_rows, roster_rows, ticket_rows, utc
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators import alerts, cleaning
 from deskpulse.plans import loads
+from deskpulse.sources.schemas import spec
 from deskpulse.sources.warehouse import Warehouse
-from deskpulse.streaming import landing, upserts
+from deskpulse.streaming import landing, leaderboard, run_alarms, upserts
 
 
 @pytest.fixture
@@ -137,3 +139,70 @@ def test_rows_without_source_file_in_two_batches_all_land(spark, base):
         _write_calls(wave, folder)
         _run(landing.land_stream(landing.call_file_stream(spark, folder), wh, "call_feed", ckpt))
     assert sorted(r.raw_id for r in loads.read_raw(wh, "call_feed").collect()) == [1, 2]
+
+
+def test_leaderboard_follows_corrections_and_moved_tickets(spark, base):
+    def call(agent, day, handled, landed, number):
+        return {"raw_id": number, "agent_id": agent, "call_date": f"2024-01-0{day}", "calls_handled": handled, "loaded_at": utc(2024, 1, landed, 6)}
+
+    def ticket(number, agent, day, landed):
+        return {"raw_id": number, "ticket_id": "T1", "agent_id": agent, "ticket_date": f"2024-01-0{day}", "loaded_at": utc(2024, 1, landed, 6)}
+
+    waves = [
+        (call_rows(spark, [call(a, d, "40", 5, 10 * d + int(a)) for a in ("1", "2", "3") for d in (3, 4)]), ticket_rows(spark, [ticket(1, "1", 3, 5)])),
+        (call_rows(spark, [call("2", 4, "50", 7, 90)]), ticket_rows(spark, [ticket(2, "2", 4, 7)])),
+    ]
+    wh = Warehouse(spark, os.path.join(base, "wh"))
+    loads.init_warehouse(wh)
+    roster = roster_rows(spark, [{"employee_id": i, "employee_name": f"A{i}", "is_active": str(int(i != "3"))} for i in ("1", "2", "3")])
+    loads.refresh_dimensions(wh, roster, date(2024, 7, 1))
+    calls, tickets, checkpoint = (os.path.join(base, name) for name in ("calls", "tickets", "checkpoint"))
+
+    def run(checkpoint):
+        feeds = leaderboard.both_feeds(landing.call_file_stream(spark, calls), landing.ticket_file_stream(spark, tickets))
+        _run(leaderboard.keep_leaderboard(feeds, wh, checkpoint))
+        return {(r.full_date.day, r.agent_name): (float(r.agent_performance_score), r.rank_overall) for r in leaderboard.read_leaderboard(wh).collect()}
+
+    boards = []
+    for call_wave, ticket_wave in waves:
+        _write_calls(call_wave, calls)
+        _write_tickets(ticket_wave, tickets)
+        boards.append(run(checkpoint))
+    # without tickets an agent-day scores 50 for SLA and volume; one ticket in time gives 100 and 10
+    plain = boards[0][4, "A1"][0]
+    assert boards[0][3, "A1"] == (plain + 4, 1) and boards[0][3, "A2"] == (plain, 2)
+    assert boards[1][3, "A1"] == (plain, 1) and boards[1][4, "A2"] == (plain + 4 + 5, 1) and boards[1][4, "A1"] == (plain, 2)
+    assert len(boards[1]) == 4  # the inactive agent takes up a rank but is not shown
+    assert run(checkpoint) == run(checkpoint + "-new") == boards[1]
+
+
+def test_one_alarm_per_missing_run(spark, base):
+    # made-up log; 2024-01-05 is a Friday
+    def row(number, pipeline, run_date, status, day, hour, minute=0, error=None):
+        return number, pipeline, date(2024, 1, run_date), status, None, error, 1, utc(2024, 1, day, hour, minute)
+
+    transform = run_alarms.TRANSFORM_PIPELINE
+    waves = [
+        [row(1, transform, 4, "SUCCESS", 4, 8, 30), row(2, transform, 5, "FAILED", 5, 7, error="disk"), row(3, transform, 5, "FAILED", 5, 8, error="net")],
+        [row(4, transform, 5, "SUCCESS", 5, 9), row(5, transform, 4, "FAILED", 5, 10, error="late")],
+        [row(6, "deliver_reports", 10, "SUCCESS", 10, 8, 30)],
+        [row(7, "deliver_reports", 10, "SUCCESS", 10, 8, 31)],
+    ]
+    schema = spec("run_log").schema
+    wh = Warehouse(spark, os.path.join(base, "wh"))
+    folder, counts = os.path.join(base, "log"), []
+
+    def run(checkpoint):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        _run(run_alarms.store_alarms(run_alarms.missing_run_alarms(stream, date(2024, 1, 4)), wh, os.path.join(base, checkpoint)))
+        return sorted((r.run_date.day, r.attempts, r.last_error) for r in run_alarms.read_alarms(wh).collect())
+
+    for wave in waves:
+        rows = spark.createDataFrame([(*r, None) for r in wave], schema)
+        rows.coalesce(1).write.mode("append").parquet(folder)
+        counts.append(run("checkpoint"))
+    assert counts[0] == []
+    assert counts[1] == [(5, 2, "net")]
+    assert counts[2] == [(5, 2, "net"), (8, 0, None), (9, 0, None)]
+    assert counts[3] == [*counts[2], (10, 0, None)]
+    assert run("checkpoint") == run("checkpoint-new") == counts[3]
