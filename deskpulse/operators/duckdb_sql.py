@@ -795,7 +795,69 @@ SELECT pack, period_start, level, subject, CAST(o AS BIGINT) AS calls_offered, C
        CAST(dense_rank() OVER (PARTITION BY pack, period_start, level ORDER BY score DESC) AS INTEGER) AS score_rank
 FROM g"""
 
+TIME_TO_RESOLUTION_SQL = f"""WITH {clean_tickets_ctes("(SELECT * FROM ticket_feed WHERE loaded_at < TIMESTAMPTZ '2024-07-01 00:00:00+00')")},
+t AS (SELECT priority, coalesce(resolution_time_hrs, 24 * (DATE '2024-07-01' - ticket_date)) AS hrs,
+             resolution_time_hrs IS NOT NULL AS done
+      FROM clean_tickets
+      WHERE is_valid AND ticket_date < DATE '2024-07-01' AND priority IN ('CRITICAL', 'HIGH', 'MEDIUM', 'LOW')
+        AND (resolution_time_hrs IS NOT NULL OR status IN ('OPEN', 'IN PROGRESS'))),
+u AS (SELECT DISTINCT priority, hrs FROM t WHERE done),
+k AS (SELECT u.priority, u.hrs, count(*) FILTER (WHERE done AND t.hrs = u.hrs) AS resolved, count(*) AS at_risk
+      FROM u JOIN t ON t.priority = u.priority AND t.hrs >= u.hrs GROUP BY ALL),
+s AS (SELECT *, product(1 - resolved / at_risk) OVER (PARTITION BY priority ORDER BY hrs) AS unresolved FROM k),
+q AS (SELECT priority, min(hrs) FILTER (WHERE unresolved <= 0.5 + 1e-9) AS median_hrs,
+             min(hrs) FILTER (WHERE unresolved <= 0.25 + 1e-9) AS p75_hrs, min(hrs) FILTER (WHERE unresolved <= 0.1 + 1e-9) AS p90_hrs,
+             min(unresolved) FILTER (WHERE hrs <= CASE priority WHEN 'CRITICAL' THEN 4 WHEN 'HIGH' THEN 8 WHEN 'MEDIUM' THEN 24 ELSE 72 END) AS late
+      FROM s GROUP BY priority)
+SELECT c.priority, c.tickets, c.open_tickets, median_hrs, p75_hrs, p90_hrs, 100 * (1 - coalesce(late, 1)) AS within_target_pct
+FROM (SELECT priority, count(*) AS tickets, count(*) FILTER (WHERE NOT done) AS open_tickets FROM t GROUP BY priority) c
+LEFT JOIN q ON q.priority = c.priority"""
+
+SLA_CHANGE_CAUSES_SQL = f"""WITH {CLEAN_TICKETS_CTES}, {clean_roster_ctes(ROSTER_RUN_DATE)},
+t AS (SELECT upper(trim(r.department)) AS department, date_trunc('month', ticket_date)::DATE AS month, priority, is_sla_met
+      FROM clean_tickets LEFT JOIN clean_roster r ON r.employee_id = agent_id),
+d AS (SELECT department, month, count(*)::DOUBLE AS n, 100.0 * count(*) FILTER (WHERE is_sla_met) / count(*) AS r FROM t GROUP BY ALL),
+p AS (SELECT department, month, priority, count(*) AS n, 100.0 * count(*) FILTER (WHERE is_sla_met) / count(*) AS r FROM t GROUP BY ALL),
+m AS (SELECT a.department, a.month, a.n AS n1, a.r AS r1, b.n AS n0, b.r AS r0
+      FROM d a JOIN d b ON b.department IS NOT DISTINCT FROM a.department AND b.month + INTERVAL 1 MONTH = a.month),
+k AS (SELECT DISTINCT m.*, p.priority FROM m JOIN p ON p.department IS NOT DISTINCT FROM m.department
+      AND (p.month = m.month OR p.month + INTERVAL 1 MONTH = m.month)),
+e AS (SELECT k.*, coalesce(x.n, 0) AS tickets, coalesce(x.n, 0) / k.n1 AS s1, coalesce(y.n, 0) / k.n0 AS s0,
+             coalesce(x.r, y.r) AS x1, coalesce(y.r, x.r) AS x0
+      FROM k LEFT JOIN p x ON x.department IS NOT DISTINCT FROM k.department AND x.month = k.month AND x.priority IS NOT DISTINCT FROM k.priority
+      LEFT JOIN p y ON y.department IS NOT DISTINCT FROM k.department AND y.month + INTERVAL 1 MONTH = k.month
+           AND y.priority IS NOT DISTINCT FROM k.priority)
+SELECT department, month, priority, tickets,
+       CAST(round(CAST((x1 - x0) * (s1 + s0) / 2 AS DECIMAL(30,12)), 6) AS DECIMAL(12,6)) AS rate_effect,
+       CAST(round(CAST((s1 - s0) * ((x1 + x0) / 2 - (r1 + r0) / 2) AS DECIMAL(30,12)), 6) AS DECIMAL(12,6)) AS mix_effect
+FROM e"""
+
+AGENT_ID_REPAIR_PROPOSALS_SQL = f"""WITH {clean_roster_ctes(ROSTER_RUN_DATE)},
+f AS (SELECT trim(agent_id) AS agent_text, 1 AS c, 0 AS t FROM call_feed WHERE {_id('trim(agent_id)')} IS NULL
+      UNION ALL SELECT trim(agent_id), 0, 1 FROM ticket_feed WHERE {_id('trim(agent_id)')} IS NULL),
+g AS (SELECT agent_text, sum(c) AS call_rows, sum(t) AS ticket_rows FROM f WHERE agent_text <> '' GROUP BY agent_text)
+SELECT agent_text, call_rows, ticket_rows, count(employee_id) AS candidates,
+       CASE WHEN count(employee_id) = 1 THEN min(employee_id) END AS suggested_agent_id
+FROM g LEFT JOIN clean_roster ON damerau_levenshtein(agent_text, CAST(employee_id AS VARCHAR)) = 1 GROUP BY ALL"""
+
+DAILY_RANKS_SQL = f"""WITH {STAR_CTES}
+SELECT strptime(CAST(date_sk AS VARCHAR), '%Y%m%d')::DATE AS full_date, agent_sk, agent_name, department_name,
+       agent_performance_score, performance_band, rank_overall, rank_in_department
+FROM kpi JOIN agent_dim_new USING (agent_sk) JOIN dept_dim_new USING (dept_sk) WHERE is_active"""
+
+MISSING_RUN_ALARMS_SQL = """
+WITH d AS (SELECT unnest(generate_series(DATE '2024-01-02', DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS run_date),
+w AS (SELECT run_date, (CAST(run_date AS VARCHAR) || ' 08:30:00+00')::TIMESTAMPTZ AS deadline FROM d WHERE isodow(run_date) < 6),
+r AS (SELECT w.run_date, w.deadline, l.* EXCLUDE (run_date) FROM w LEFT JOIN run_log l
+      ON l.run_date = w.run_date AND l.pipeline_name = 'transform_daily' AND l.logged_at <= w.deadline)
+SELECT run_date, deadline, count(audit_id) AS attempts, arg_max(error_message, (logged_at, audit_id)) AS last_error
+FROM r WHERE deadline < (SELECT max(logged_at) FROM run_log)
+GROUP BY run_date, deadline HAVING count(*) FILTER (WHERE status = 'SUCCESS') = 0"""
+
 ORACLE_SQL: dict[str, str] = {
+    "time_to_resolution": TIME_TO_RESOLUTION_SQL,
+    "sla_change_causes": SLA_CHANGE_CAUSES_SQL,
+    "agent_id_repair_proposals": AGENT_ID_REPAIR_PROPOSALS_SQL,
     "rescore_date_range": RESCORE_DATE_RANGE_SQL,
     "department_headcount_gap": DEPARTMENT_HEADCOUNT_GAP_SQL,
     "sla_target_mismatch": SLA_TARGET_MISMATCH_SQL,

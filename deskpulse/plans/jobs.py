@@ -13,7 +13,26 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import alerts, approx, backlog, cleaning, dimensions, facts, forecasting, measures, quality, reports, runlog, scoring
+from ..operators import (
+    activity_sketches,
+    alerts,
+    approx,
+    backlog,
+    cleaning,
+    dimensions,
+    facts,
+    forecasting,
+    id_repair,
+    levels,
+    measures,
+    quality,
+    reports,
+    resolution,
+    runlog,
+    scoring,
+    sla_causes,
+)
+from ..functions.parsing import utc_instant
 from ..sources.schemas import conform, spec
 from ..sources.tables import SourceTables
 from ..sources.warehouse import Warehouse, scratch_dir
@@ -197,6 +216,34 @@ def open_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backlog.open_backlog_by_day(cleaning.ticket_versions(SourceTables(spark, tables_dir).ticket_feed))
 
 
+def time_to_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long tickets take to resolve, open ones included, as known on ``ROSTER_AS_OF``."""
+    known = StarBuild(SourceTables(spark, tables_dir), ROSTER_AS_OF, loaded_before=utc_instant(ROSTER_AS_OF))
+    return resolution.time_to_resolution(known.clean_tickets, ROSTER_AS_OF)
+
+
+def sla_change_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = star(spark, tables_dir)
+    return sla_causes.sla_change_causes(s.clean_tickets, s.roster)
+
+
+def abandonment_level_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = star(spark, tables_dir)
+    return levels.abandonment_level_periods(s.clean_calls, s.roster)
+
+
+def agent_id_repair_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = star(spark, tables_dir)
+    return id_repair.agent_id_repair_proposals(s.call_feed, s.ticket_feed, s.roster)
+
+
+def active_agents_last_28_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one sketch of the active agents per department and day, and answer every 28 days from these."""
+    wh = _warehouse(spark, "agent-sketches")
+    wh.overwrite(activity_sketches.daily_agent_sketches(star(spark, tables_dir).activity).coalesce(1), "gold", "agent_sketches")
+    return activity_sketches.rolling_active_agents(wh.read("gold", "agent_sketches"), 28)
+
+
 # --------------------------------------------------------------------------- alerts
 
 
