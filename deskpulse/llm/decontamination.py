@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -164,6 +166,25 @@ def find_benchmark_passages(
     return found
 
 
+def drop_benchmark_passages(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, block_windows: int = BLOCK_WINDOWS
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in which :func:`find_benchmark_passages` finds nothing; none is shuffled."""
+    kept = docs
+    for block in window_blocks(benchmark, window_words, block_windows):
+        index = prefix_index(block, word_rarity(docs, {word for window in block for word in window}))
+        kept = kept.where(~_holds_window(docs.sparkSession.sparkContext.broadcast(index))("text"))
+    return kept
+
+
+def _holds_window(shared: Broadcast) -> Callable[[str], Column]:
+    @F.pandas_udf("boolean")
+    def holds(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: bool(find_windows(words_of(text), shared.value)[0]))
+
+    return holds
+
+
 def items_digest(column: str) -> Column:
     """SHA-256 of the comma-joined item ids."""
     return F.sha2(F.concat_ws(",", F.col(column)), 256)

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.llm.components import connected_components
-from deskpulse.llm.text import hash_words, map_batches, stored, texts_of
+from deskpulse.llm.text import hash_words, map_batches, may_be_among, stored, texts_of
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 COORDINATES = 128
 BAND_ROWS = 4
-FILTER_BITS = 1 << 23
 BLOCK_NODES = 512
 BLOCK_SHINGLES = 1 << 21
 # A pair at the least similarity shares 96 of 128 coordinates on average; fewer than 72 is 5 deviations below.
@@ -115,37 +114,14 @@ def with_roots(components: DataFrame) -> DataFrame:
     return components.unionByName(components.select(F.col("root").alias("node"), "root").distinct())
 
 
-def likely_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Texts whose hash may be among the ``chosen``, so that few others are shuffled to find out.
+def cluster_texts(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One text of each node in ``clusters``: (root, node, sketch, text).
 
-    The chosen hashes set bits of a map of fixed size (1 MB), which is broadcast. It lets
-    through all chosen texts and, the fuller it is, some others.
+    Few texts are in clusters; the others are left out before any shuffle.
     """
-    slot = F.pmod("text_hash", F.lit(FILTER_BITS)) + 1
-    part, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
-    bits = chosen.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
-    rows = texts_of(docs).select("text_hash", "text", part.alias("part"), place.alias("place")).join(F.broadcast(bits), "part")
-    byte = F.expr("cast(conv(hex(substring(bits, cast(place div 8 AS int) + 1, 1)), 16, 10) AS int)")
-    is_set = F.expr("cast(pow(2, place % 8) AS int)").bitwiseAND(byte) != 0
-    return rows.where(is_set).select("text_hash", "text")
-
-
-def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The full shingle sets of the ``wanted`` nodes: (node, shingles)."""
-
-    def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [shingle_set(text.as_py()) for text in batch.column("text")]
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()),
-                pa.array([s.tobytes() for s in found], pa.binary()),
-            ],
-            names=["node", "shingles"],
-        )
-
-    chosen = wanted.select("text_hash").distinct()
-    texts = likely_texts(docs, chosen).join(chosen, "text_hash", "left_semi").dropDuplicates(["text_hash"])
-    return map_batches(texts, sets, "node binary, shingles binary").dropDuplicates(["node"])
+    is_in_cluster = may_be_among(clusters)
+    texts = texts_of(docs).select("text_hash", "text").where(is_in_cluster("text_hash")).dropDuplicates(["text_hash"])
+    return clusters.join(texts, "text_hash").select("root", "node", "sketch", "text")
 
 
 class Groups:
@@ -165,7 +141,7 @@ def _link_blocks(rows: pa.RecordBatch, sketches: np.ndarray, confirm: bool) -> l
     """Link the nodes of two blocks, or of one, by their sketches or their full sets."""
     groups, blocks = Groups(rows.num_rows), rows.column("block").to_numpy()
     low, high = rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
-    sets = [np.frombuffer(found.as_py(), np.uint64) for found in rows.column("shingles")] if confirm else []
+    sets = [shingle_set(text.as_py()) for text in rows.column("text")] if confirm else []
     right = np.flatnonzero(blocks == high)
     for i in np.flatnonzero(blocks == low):
         others = right[right > i] if low == high else right
@@ -265,9 +241,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     in_blocks = clusters.groupBy("root").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
-    sets = shingle_sets(docs, clusters)
-    members = clusters.select("root", "node", "sketch").join(sets, "node")
-    roots = connected_components(link_within(members, "root", in_blocks, confirm=True))
+    roots = connected_components(link_within(cluster_texts(docs, clusters), "root", in_blocks, confirm=True))
     named = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     components = named.join(least, "root").select("node", "root", "component_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +88,23 @@ def training_examples(docs: DataFrame, labels: DataFrame, most: int = TRAINING_D
     return [(row["text"], int(row["quality"])) for row in rows.select("text", "quality").toLocalIterator()]
 
 
+def _score(text: str | None, weights: np.ndarray, bias: float) -> float:
+    buckets = features(text)
+    logit = bias + weights[buckets].sum(dtype=float) / (len(buckets) + PLAIN_FEATURES)
+    return 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that :func:`score_quality` predicts to be good; none is shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(train(training_examples(docs, labels, most)))
+
+    @F.pandas_udf("boolean")
+    def is_good(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: _score(text, *shared.value) >= THRESHOLD)
+
+    return docs.where(is_good("text"))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Score every whole text from 0 to 1: higher means that quality label 1 is likelier.
 
@@ -101,15 +119,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
     shared = docs.sparkSession.sparkContext.broadcast(train(training_examples(docs, labels, most)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = shared.value
         for batch in batches:
-            logits = np.empty(batch.num_rows)
-            for i, text in enumerate(batch.column("text")):
-                buckets = features(text.as_py())
-                logits[i] = bias + weights[buckets].sum(dtype=float) / (len(buckets) + PLAIN_FEATURES)
-            scores = 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
+            scores = [float(_score(text.as_py(), *shared.value)) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"), pa.array(scores)], names=["doc_id", "text_hash", "score"]
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(scores, pa.float64())],
+                names=["doc_id", "text_hash", "score"],
             )
 
     return texts_of(docs).mapInArrow(score, "doc_id long, text_hash long, score double").select(

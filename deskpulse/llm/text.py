@@ -6,14 +6,17 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.sources.warehouse import shared_dir
 
 REMEMBERED_WORDS = 1_000_000
+# Size of the map that spares most texts a shuffle: 8 MB, whatever the number of documents.
+FILTER_BITS = 1 << 26
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -33,6 +36,29 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"], F.xxhash64(docs["text"]).alias("text_hash"))
 
 
+def may_be_among(chosen: DataFrame) -> Callable[[str], Column]:
+    """A test of text hashes: true for all those in ``chosen`` and, the more these are, for some others.
+
+    The chosen hashes set bits of a map of fixed size, which is broadcast. Rows that fail the
+    test need not be shuffled to find out that they are not chosen; the others still have to be
+    joined. Spark must not move that join before the test, so the test counts as nondeterministic.
+    """
+    slot = F.pmod("text_hash", F.lit(FILTER_BITS)) + 1
+    parts = chosen.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    found = parts.where("part IS NOT NULL").toArrow()
+    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in zip(found["part"].to_pylist(), found["bits"].to_pylist(), strict=True):
+        bitmap[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    shared = chosen.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def is_set(hashes: pd.Series) -> pd.Series:
+        slots = np.mod(hashes.to_numpy(np.int64), FILTER_BITS)
+        return pd.Series((shared.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1)
+
+    return is_set.asNondeterministic()
+
+
 def map_batches(df: DataFrame, transform: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``transform`` to each Arrow batch of ``df``."""
 
