@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -178,9 +177,9 @@ def drop_benchmark_passages(
 
 
 def _holds_window(shared: Broadcast) -> Callable[[str], Column]:
-    @F.pandas_udf("boolean")
-    def holds(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: bool(find_windows(words_of(text), shared.value)[0]))
+    @F.arrow_udf("boolean")
+    def holds(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(find_windows(words_of(text.as_py()), shared.value)[0]) for text in texts], pa.bool_())
 
     return holds
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,9 +97,9 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING
     """The rows of ``docs``, with all their columns, that :func:`score_quality` predicts to be good; none is shuffled."""
     shared = docs.sparkSession.sparkContext.broadcast(train(training_examples(docs, labels, most)))
 
-    @F.pandas_udf("boolean")
-    def is_good(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: _score(text, *shared.value) >= THRESHOLD)
+    @F.arrow_udf("boolean")
+    def is_good(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(_score(text.as_py(), *shared.value) >= THRESHOLD) for text in texts], pa.bool_())
 
     return docs.where(is_good("text"))
 

@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.sources.warehouse import shared_dir
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 # Size of the map that spares most texts a shuffle: 8 MB, whatever the number of documents.
 FILTER_BITS = 1 << 26
 
@@ -51,10 +50,10 @@ def may_be_among(chosen: DataFrame) -> Callable[[str], Column]:
         bitmap[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
     shared = chosen.sparkSession.sparkContext.broadcast(bitmap)
 
-    @F.pandas_udf("boolean")
-    def is_set(hashes: pd.Series) -> pd.Series:
-        slots = np.mod(hashes.to_numpy(np.int64), FILTER_BITS)
-        return pd.Series((shared.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1)
+    @F.arrow_udf("boolean")
+    def is_set(hashes: pa.Array) -> pa.Array:
+        slots = np.mod(hashes.to_numpy(zero_copy_only=False), FILTER_BITS)
+        return pa.array((shared.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1)
 
     return is_set.asNondeterministic()
 
