@@ -10,20 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm.decontamination import find_benchmark_passages
+from deskpulse.llm.decontamination import drop_benchmark_passages
 from deskpulse.llm.jobs import tokenizer_file
 from deskpulse.llm.language import document_records, identify_languages
 from deskpulse.llm.near_duplicates import link_near_duplicates
 from deskpulse.llm.packing import pack_documents
-from deskpulse.llm.quality import score_quality
-from deskpulse.llm.text import stored
+from deskpulse.llm.quality import keep_good_documents
+from deskpulse.llm.text import may_be_among, stored
 
 
 def _rows_with(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Rows of ``docs`` with (``left_semi``) or without (``left_anti``) their id and text among ``keys``."""
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"))
-    same = rows["row"]["doc_id"].cast("long").eqNullSafe(keys["doc_id"]) & (rows["text_hash"] == keys["text_hash"])
-    return rows.join(keys, same, how).select("row.*")
+    """Rows of ``docs`` with (``left_semi``) or without (``left_anti``) their id and text among ``keys``.
+
+    Rows whose text cannot be among the keys are not joined, so their texts are not shuffled.
+    """
+    is_likely = may_be_among(keys)("text_hash").alias("likely")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash")).select("*", is_likely)
+    likely = rows.where("likely")
+    same = likely["row"]["doc_id"].cast("long").eqNullSafe(keys["doc_id"]) & (likely["text_hash"] == keys["text_hash"])
+    joined = likely.join(keys, same, how).select("row.*")
+    return joined if how == "left_semi" else joined.unionByName(rows.where("NOT likely").select("row.*"))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -37,7 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on the labels in ``sf_dir``, scores below its threshold."""
-    return _without(docs, score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("predicted = 0"))
+    return keep_good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +62,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return once.unionByName(_rows_with(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
-def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark in ``sf_dir``."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, found.where("size(spans) > 0"))
+    return drop_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +76,7 @@ STAGES = [
     ("language identification", keep_known_languages),
     ("quality classifier", keep_good_quality),
     ("near duplicates", keep_one_of_each_group),
-    ("benchmark decontamination", drop_benchmark_passages),
+    ("benchmark decontamination", drop_contaminated),
     ("packing", pack_sequences),
 ]
 
