@@ -149,12 +149,13 @@ CLEAN_ROSTER_SQL = f"WITH {clean_roster_ctes(ROSTER_RUN_DATE)} SELECT * FROM cle
 
 # --------------------------------------------------------------------------- dimensions and facts
 
-def star_ctes(run_date: str = ROSTER_RUN_DATE, cutoff: str | None = None) -> str:
+def star_ctes(run_date: str = ROSTER_RUN_DATE, cutoff: str | None = None, calls: str = "call_feed",
+              tickets: str = "ticket_feed") -> str:
     """Clean layer, upserted dimensions, facts and daily scores; optionally only rows landed before ``cutoff``."""
     landed = f"WHERE loaded_at < TIMESTAMPTZ '{cutoff}'" if cutoff else ""
     return f"""
-cf AS (SELECT * FROM call_feed {landed}),
-tf AS (SELECT * FROM ticket_feed {landed}),
+cf AS (SELECT * FROM {calls} {landed}),
+tf AS (SELECT * FROM {tickets} {landed}),
 rf AS (SELECT * FROM roster_extract {landed}),
 {clean_calls_ctes("cf")},
 {clean_tickets_ctes("tf")},
@@ -275,10 +276,13 @@ ORDER BY k.rank_overall, a.agent_id LIMIT 10"""
 
 # --------------------------------------------------------------------------- measure model
 
-MODEL_CTES = f"""
-{CLEAN_CALLS_CTES},
-{CLEAN_TICKETS_CTES},
-{clean_roster_ctes(ROSTER_RUN_DATE)},
+def model_ctes(landed: str = "") -> str:
+    """Clean calls and tickets with the roster's department and name; ``landed`` may restrict the rows read."""
+    calls, tickets, roster = (f"(SELECT * FROM {t} {landed})" for t in ("call_feed", "ticket_feed", "roster_extract"))
+    return f"""
+{clean_calls_ctes(calls)},
+{clean_tickets_ctes(tickets)},
+{clean_roster_ctes(ROSTER_RUN_DATE, roster)},
 calls_m AS (
   SELECT c.*, upper(r.department) AS department, r.employee_name, CAST(date_trunc('month', c.call_date) AS DATE) AS month
   FROM clean_calls c LEFT JOIN clean_roster r ON r.employee_id = c.agent_id),
@@ -288,6 +292,9 @@ tickets_m AS (
 """
 
 
+MODEL_CTES = model_ctes()
+
+
 def _pooled(keys: list[str], where: str = "TRUE", calls: str = "calls_m", tickets: str = "tickets_m") -> str:
     """Calls and tickets aggregated separately at ``keys`` and full-outer joined (NULL keys match)."""
     k = ", ".join(keys)
@@ -770,10 +777,12 @@ SELECT department, month, CAST(o AS BIGINT) AS calls_offered, CAST(h AS BIGINT)
 FROM ({_pooled(['department', 'month'], calls='calls_w', tickets='tickets_w')})"""
 
 
-def _packs(source: str, day: str) -> str:
+def _packs(source: str, day: str, monthly: bool = False) -> str:
     """Each activity row once per pack and level."""
     sunday = f"{day} - CAST(dayofweek({day}) AS INTEGER)"
     starts = {"daily": day, "weekly": f"CASE WHEN year({sunday}) < year({day}) THEN make_date(year({day}), 1, 1) ELSE {sunday} END"}
+    if monthly:
+        starts["monthly"] = "month"
     subjects = {"company": "NULL", "department": "department", "agent": "agent_id"}
     return " UNION ALL ".join(
         f"SELECT *, '{pack}' AS pack, {start} AS period_start, '{level}' AS level, CAST({subject} AS VARCHAR) AS subject FROM {source}"
@@ -781,9 +790,10 @@ def _packs(source: str, day: str) -> str:
     )
 
 
-DAILY_AND_WEEKLY_REPORT_PACKS_SQL = f"""WITH {MODEL_CTES},
-calls_p AS ({_packs('calls_m', 'call_date')}),
-tickets_p AS ({_packs('tickets_m', 'ticket_date')}),
+def _report_packs(model: str, monthly: bool = False) -> str:
+    return f"""WITH {model},
+calls_p AS ({_packs('calls_m', 'call_date', monthly)}),
+tickets_p AS ({_packs('tickets_m', 'ticket_date', monthly)}),
 g AS (SELECT *, {SCORE} AS score
       FROM ({_pooled(['pack', 'period_start', 'level', 'subject'], calls='calls_p', tickets='tickets_p')}))
 SELECT pack, period_start, level, subject, CAST(o AS BIGINT) AS calls_offered, CAST(h AS BIGINT) AS calls_handled,
@@ -795,6 +805,50 @@ SELECT pack, period_start, level, subject, CAST(o AS BIGINT) AS calls_offered, C
        CAST(dense_rank() OVER (PARTITION BY pack, period_start, level ORDER BY score DESC) AS INTEGER) AS score_rank
 FROM g"""
 
+
+DAILY_AND_WEEKLY_REPORT_PACKS_SQL = _report_packs(MODEL_CTES)
+
+# The reports due on Monday 1 April 2024.
+DELIVER_DUE_REPORTS_SQL = f"""SELECT * FROM ({_report_packs(model_ctes("WHERE loaded_at < TIMESTAMPTZ '2024-04-01 07:00:00+00'"), monthly=True)})
+WHERE (pack, period_start) IN (('daily', DATE '2024-03-31'), ('weekly', DATE '2024-03-24'), ('monthly', DATE '2024-03-01'))
+  AND EXISTS (SELECT 1 FROM run_log WHERE pipeline_name = 'transform_daily' AND run_date = DATE '2024-04-01' AND status = 'SUCCESS')"""
+
+CATCH_UP_MISSED_REFRESHES_SQL = f"""WITH {STAR_CTES},
+missed AS (SELECT run_date FROM ({TRANSFORM_DAYS_TO_RERUN_SQL})),
+landed AS (
+  SELECT loaded_at, {_business_date("regexp_replace(trim(call_date), '[T ].*$', '')")} AS d, {_id('trim(agent_id)')} AS a FROM call_feed
+  UNION ALL
+  SELECT loaded_at, {_business_date("regexp_replace(trim(ticket_date), '[T ].*$', '')")}, {_id('trim(agent_id)')} FROM ticket_feed),
+owed AS (
+  SELECT run_date - 1 AS d FROM missed
+  UNION
+  SELECT l.d FROM landed l JOIN missed m ON CAST(l.loaded_at AT TIME ZONE 'UTC' AS DATE) = m.run_date
+  WHERE l.a IS NOT NULL AND l.d < m.run_date - 1)
+SELECT * FROM kpi WHERE date_sk IN (SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) FROM owed)"""
+
+# Rows landed before 07:00 UTC on the day after their own date, less those replaced by then.
+_DUE = "CAST(({d} + 1) AS TIMESTAMP) + INTERVAL 7 HOUR"
+_CALLS_IN_TIME = f"""(SELECT * FROM call_feed WHERE (loaded_at AT TIME ZONE 'UTC')
+  < {_DUE.format(d=_business_date("regexp_replace(trim(call_date), '[T ].*$', '')"))})"""
+_TICKETS_IN_TIME = f"""(
+  WITH v AS (SELECT raw_id, NULLIF(trim(ticket_id), '') AS id, loaded_at AT TIME ZONE 'UTC' AS at,
+                    {_business_date("regexp_replace(trim(ticket_date), '[T ].*$', '')")} AS d
+             FROM ticket_feed WHERE {_id('trim(agent_id)')} IS NOT NULL),
+  replaced AS (SELECT a.raw_id FROM v a JOIN v b ON a.id = b.id AND (b.at, b.raw_id) > (a.at, a.raw_id)
+               WHERE b.d IS NOT NULL AND b.at < {_DUE.format(d='a.d')})
+  SELECT f.* REPLACE (CASE WHEN v.id IS NULL THEN NULL ELSE f.ticket_id || '/' || f.raw_id END AS ticket_id)
+  FROM ticket_feed f JOIN v ON v.raw_id = f.raw_id
+  WHERE v.at < {_DUE.format(d='v.d')} AND v.raw_id NOT IN (SELECT raw_id FROM replaced))"""
+SCORE_RESTATEMENTS_SQL = f"""
+WITH now AS (WITH {STAR_CTES} SELECT * FROM kpi),
+before AS (WITH {star_ctes(calls=_CALLS_IN_TIME, tickets=_TICKETS_IN_TIME)} SELECT * FROM kpi)
+SELECT CAST(strptime(CAST(date_sk AS VARCHAR), '%Y%m%d') AS DATE) AS full_date, agent_sk,
+       CASE WHEN b.agent_performance_score IS NULL THEN 'added' WHEN n.agent_performance_score IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.agent_performance_score AS published_score, n.agent_performance_score AS current_score,
+       b.rank_overall AS published_rank, n.rank_overall AS current_rank
+FROM before b FULL JOIN now n USING (date_sk, agent_sk)
+WHERE b.agent_performance_score IS DISTINCT FROM n.agent_performance_score"""
+
 TIME_TO_RESOLUTION_SQL = f"""WITH {clean_tickets_ctes("(SELECT * FROM ticket_feed WHERE loaded_at < TIMESTAMPTZ '2024-07-01 00:00:00+00')")},
 t AS (SELECT priority, coalesce(resolution_time_hrs, 24 * (DATE '2024-07-01' - ticket_date)) AS hrs,
              resolution_time_hrs IS NOT NULL AS done
@@ -855,6 +909,9 @@ FROM r WHERE deadline < (SELECT max(logged_at) FROM run_log)
 GROUP BY run_date, deadline HAVING count(*) FILTER (WHERE status = 'SUCCESS') = 0"""
 
 ORACLE_SQL: dict[str, str] = {
+    "deliver_due_reports": DELIVER_DUE_REPORTS_SQL,
+    "catch_up_missed_refreshes": CATCH_UP_MISSED_REFRESHES_SQL,
+    "score_restatements": SCORE_RESTATEMENTS_SQL,
     "time_to_resolution": TIME_TO_RESOLUTION_SQL,
     "sla_change_causes": SLA_CHANGE_CAUSES_SQL,
     "agent_id_repair_proposals": AGENT_ID_REPAIR_PROPOSALS_SQL,

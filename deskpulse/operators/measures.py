@@ -19,6 +19,7 @@ denominator; plain means are NULL there and read as 0 when composed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -384,15 +385,18 @@ def results_as_worked(calls: DataFrame, tickets: DataFrame, department_periods:
     )
 
 
-def manager_packs(act: DataFrame) -> DataFrame:
-    """Figures of the daily manager report and the weekly leadership pack: company, departments and agents.
+def manager_packs(act: DataFrame, packs: Sequence[str] = ("daily", "weekly")) -> DataFrame:
+    """Figures of the daily, weekly and monthly management reports: company, departments and agents.
 
     Weeks start on Sunday, the first of a year on 1 January. Each agent-day counts once in
-    each of the six combinations of pack and level; scores come from the pooled activity and
-    are ranked within their pack, period and level.
+    each combination of pack and level; scores come from the pooled activity and are ranked
+    within their pack, period and level.
     """
     day = F.col("day")
-    starts = {"daily": day, "weekly": F.greatest(period_start(day, "week"), F.trunc(day, "year"))}
+    all_starts = {
+        "daily": day, "weekly": F.greatest(period_start(day, "week"), F.trunc(day, "year")), "monthly": month_start(day),
+    }
+    starts = {pack: all_starts[pack] for pack in packs}
     subjects = {"company": F.lit(None), "department": F.col("department"), "agent": F.col("agent_id")}
     cells = F.array(*[
         F.struct(

@@ -28,15 +28,16 @@ from ..operators import (
     quality,
     reports,
     resolution,
+    restatements,
     runlog,
     scoring,
     sla_causes,
 )
-from ..functions.parsing import utc_instant
+from ..functions.parsing import utc_date, utc_instant
 from ..sources.schemas import conform, spec
 from ..sources.tables import SourceTables
-from ..sources.warehouse import Warehouse, scratch_dir
-from . import loads
+from ..sources.warehouse import Warehouse, scratch_dir, stored
+from . import catch_up, delivery, loads
 from .star import StarBuild
 
 # Business parameters of the standard runs.
@@ -44,6 +45,7 @@ ROSTER_AS_OF = date(2024, 7, 1)  # the roster, dimensions and tenure are as of t
 SCORE_DATE = date(2024, 3, 5)  # "yesterday" of the daily reports
 RUN_DATE = date(2024, 3, 6)  # the day of the daily load
 EXTRACT_CUTOFF = datetime(2024, 4, 1, tzinfo=timezone.utc)  # cutoff of the incremental extracts
+DELIVERY_DATE = date(2024, 4, 1)  # a Monday and the first of a month, so every report is due
 RESCORE = (date(2024, 2, 1), date(2024, 4, 30))  # first and last date scored again
 
 
@@ -162,6 +164,22 @@ def score_agents_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored_fact(spark, "kpi-fact", "fact_agent_kpi", star(spark, tables_dir).kpi, scoring.KPI_COLUMNS)
 
 
+def score_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agent-days whose score changed after 07:00 UTC on the next day."""
+    s = star(spark, tables_dir)
+    calls = stored(restatements.call_states(s.call_feed), "call-states")
+    tickets = stored(restatements.ticket_states(s.ticket_feed), "ticket-states")
+    keys = stored(s.agent_keys, "agent-keys")
+
+    def scores(state: str) -> DataFrame:
+        return scoring.score_agents_daily(
+            facts.load_call_fact(calls.where(state), keys, s.date_dim),
+            facts.load_ticket_fact(tickets.where(state), keys, s.date_dim, s.priority_dim),
+        )
+
+    return restatements.score_restatements(scores("was_published"), scores("is_current"))
+
+
 def low_score_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.low_score_streaks(star(spark, tables_dir).kpi)
 
@@ -493,6 +511,32 @@ def rescore_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.rescore_date_range(wh, *RESCORE)
 
 
+def catch_up_missed_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start from the loads whose transform succeeded, then do the work of those that never did."""
+    src = SourceTables(spark, tables_dir)
+    wh = _warehouse(spark, "catch-up")
+    loads.init_warehouse(wh)
+    wh.append(conform(src.run_log, "run_log"), "control", "run_log")
+    wh.write_version(conform(src.agent_dim, "dim_agent"), "gold", "dim_agent")
+    wh.write_version(conform(src.department_dim, "dim_department"), "gold", "dim_department")
+    was_refreshed = ~utc_date("loaded_at").isin(catch_up.missed_days(wh))
+    loads.write_clean_calls(wh, src.call_feed.where(was_refreshed))
+    loads.write_clean_tickets(wh, src.ticket_feed.where(was_refreshed))
+    return catch_up.catch_up_missed_refreshes(wh, ROSTER_AS_OF, _landed(src))
+
+
+def deliver_due_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store and announce the reports due on ``DELIVERY_DATE``; return their figures."""
+    src = SourceTables(spark, tables_dir)
+    wh = _warehouse(spark, "delivery")
+    wh.append(conform(src.run_log, "run_log"), "control", "run_log")
+    return delivery.deliver_due_reports(wh, DELIVERY_DATE, _landed(src))
+
+
+def _landed(src: SourceTables) -> dict[str, DataFrame]:
+    return {"call_feed": src.call_feed, "ticket_feed": src.ticket_feed, "roster_extract": src.roster_extract}
+
+
 def extract_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = SourceTables(spark, tables_dir)
     wh = _warehouse(spark, "extract")

@@ -104,7 +104,7 @@ class Warehouse:
 
     # ------------------------------------------------------------------ plain tables
 
-    def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, layer: str, table: str, schema: T.StructType | str | None = None) -> DataFrame:
         """Read a table; a versioned table reads its newest complete version."""
         base = self.path(layer, table)
         version = self.current_version(layer, table)
@@ -114,7 +114,7 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(location)
 
-    def read_or_empty(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
+    def read_or_empty(self, layer: str, table: str, schema: T.StructType | str) -> DataFrame:
         if self.exists(layer, table):
             return self.read(layer, table, schema)
         return self.spark.createDataFrame([], schema)
