@@ -429,20 +429,14 @@ def manager_packs(act: DataFrame, packs: Sequence[str] = ("daily", "weekly")) ->
 PACK_COLUMNS = ["page", "period", "period_start", "department", "agent_name", "measure", "value", "label"]
 
 
-def _long(df: DataFrame, page: str, period: str, department, agent, measures_: dict[str, Column], label: Column | None) -> DataFrame:
-    """One row per (group, measure): the page's numbers in a long table that any dashboard can pivot."""
-    wide = df.select(
-        F.lit(page).alias("page"),
-        F.lit(period).alias("period"),
-        "period_start",
-        (department if department is not None else F.lit(None).cast("string")).alias("department"),
-        (agent if agent is not None else F.lit(None).cast("string")).alias("agent_name"),
-        (label if label is not None else F.lit(None).cast("string")).alias("label"),
-        *[c.cast("double").alias(name) for name, c in measures_.items()],
-    )
-    return wide.unpivot(
-        ["page", "period", "period_start", "department", "agent_name", "label"], list(measures_), "measure", "value"
-    ).select(*PACK_COLUMNS)
+def _page(name: str, shown: Column, measures_: dict[str, Column], label: Column | None = None) -> Column:
+    """The entries of one page for a row of pooled activity; NULL where the page doesn't show the row."""
+    text = (label if label is not None else F.lit(None)).cast("string")
+    entries = [
+        F.struct(F.lit(name).alias("page"), F.lit(measure).alias("measure"), value.cast("double").alias("value"), text.alias("label"))
+        for measure, value in measures_.items()
+    ]
+    return F.when(shown, F.array(*entries))
 
 
 def report_pack(act: DataFrame, period: str = "month") -> DataFrame:
@@ -452,46 +446,38 @@ def report_pack(act: DataFrame, period: str = "month") -> DataFrame:
     * executive: company-wide volumes, rates, breach cost and the company score;
     * call: per department call volumes, abandonment and handle time (label: handle-time status);
     * ticket: per department SLA compliance, satisfaction, resolutions and breaches (label: SLA status).
+
+    All pages come from one aggregation, in which each agent-day counts for the company, its
+    department and its employee name; so each feed is read once.
     """
-    a = act.withColumn("period_start", period_start(F.col("day"), period))
-    names = rollup(a.where(F.col("employee_name").isNotNull()), ["period_start", "employee_name"]).where(
-        (F.col("call_rows") > 0) | (F.col("tickets") > 0)
-    )
-    scored = dense_rank_by_score(
-        names.withColumn("score", agent_performance_score(score_components())), ["period_start"], "score", "rank"
-    )
-    leaderboard = _long(
-        scored, "leaderboard", period, None, F.col("employee_name"),
-        {"agent_performance_score": F.col("score"), "rank": F.col("rank")}, performance_band(F.col("score")),
-    )
-    company = rollup(a, ["period_start"]).where((F.col("call_rows") > 0) | (F.col("tickets") > 0))
-    executive = _long(
-        company, "executive", period, None, None,
-        {
-            "calls_offered": F.col("offered"), "calls_handled": F.col("handled"),
-            "abandonment_rate_pct": abandonment_rate_pct(), "avg_handle_time_sec": avg_handle_time_sec(),
-            "sla_compliance_pct": sla_compliance_pct(), "avg_csat_score": avg_csat_score(),
-            "tickets_resolved": F.col("resolved"), "sla_breaches": sla_breaches(),
-            "estimated_breach_cost": breach_cost(), "company_score": agent_performance_score(score_components()),
-        },
-        None,
-    )
-    depts = rollup(a, ["period_start", "department"])
-    calls = _long(
-        depts.where(F.col("call_rows") > 0), "call", period, F.col("department"), None,
-        {
-            "calls_offered": F.col("offered"), "calls_handled": F.col("handled"), "calls_abandoned": F.col("abandoned"),
-            "abandonment_rate_pct": abandonment_rate_pct(), "avg_handle_time_sec": avg_handle_time_sec(),
-        },
-        aht_status(F.coalesce(avg_handle_time_sec(), F.lit(0.0))),
-    )
-    tickets = _long(
-        depts.where(F.col("tickets") > 0), "ticket", period, F.col("department"), None,
-        {
-            "tickets": F.col("tickets"), "sla_compliance_pct": sla_compliance_pct(), "avg_csat_score": avg_csat_score(),
-            "tickets_resolved": F.col("resolved"), "sla_breaches": sla_breaches(), "estimated_breach_cost": breach_cost(),
-            "resolution_rate_pct": resolution_rate_pct(),
-        },
-        sla_status_label(sla_compliance_pct()),
+    none = F.lit(None).cast("string")
+    subjects = [("company", none, none), ("department", F.col("department"), none), ("name", none, F.col("employee_name"))]
+    cells = F.array(*[
+        F.struct(F.lit(level).alias("level"), department.alias("department"), name.alias("agent_name"))
+        for level, department, name in subjects
+    ])
+    keys = ["period_start", "level", "department", "agent_name"]
+    cell = act.select(period_start(F.col("day"), period).alias("period_start"), F.explode(cells).alias("_cell"), *PARTIALS)
+    named = cell.select("period_start", "_cell.*", *PARTIALS).where("level != 'name' OR agent_name IS NOT NULL")
+    pooled = with_score(rollup(named, keys).where((F.col("call_rows") > 0) | (F.col("tickets") > 0)), "score")
+    ranked = dense_rank_by_score(pooled, ["period_start", "level"], "score", "rank")
+
+    level = F.col("level")
+    service = {
+        "sla_compliance_pct": sla_compliance_pct(), "avg_csat_score": avg_csat_score(), "tickets_resolved": F.col("resolved"),
+        "sla_breaches": sla_breaches(), "estimated_breach_cost": breach_cost(),
+    }
+    calls = {
+        "calls_offered": F.col("offered"), "calls_handled": F.col("handled"),
+        "abandonment_rate_pct": abandonment_rate_pct(), "avg_handle_time_sec": avg_handle_time_sec(),
+    }
+    pages = F.array(
+        _page("leaderboard", level == "name", {"agent_performance_score": F.col("score"), "rank": F.col("rank")}, performance_band(F.col("score"))),
+        _page("executive", level == "company", {**calls, **service, "company_score": F.col("score")}),
+        _page("call", (level == "department") & (F.col("call_rows") > 0), {**calls, "calls_abandoned": F.col("abandoned")},
+              aht_status(F.coalesce(avg_handle_time_sec(), F.lit(0.0)))),
+        _page("ticket", (level == "department") & (F.col("tickets") > 0),
+              {"tickets": F.col("tickets"), **service, "resolution_rate_pct": resolution_rate_pct()}, sla_status_label(sla_compliance_pct())),
     )
-    return leaderboard.unionByName(executive).unionByName(calls).unionByName(tickets)
+    entries = ranked.select(*keys, F.inline(F.flatten(F.array_compact(pages)))).withColumn("period", F.lit(period))
+    return entries.select(*PACK_COLUMNS)

@@ -47,6 +47,12 @@ def test_measures_of_one_feed_do_not_read_the_other(spark, small_tables, capsys)
         assert "ticket_feed" in plan and "call_feed" not in plan and "ticket_type" not in plan
 
 
+def test_all_pages_of_the_report_pack_share_one_scan_of_each_feed(spark, small_tables, capsys):
+    plan = _plan(jobs.report_pack(spark, small_tables), capsys)
+    scans = [line for line in plan.splitlines() if line.startswith("Location:")]
+    assert [sum(f"{feed}.parquet" in line for line in scans) for feed in ("call_feed", "ticket_feed")] == [1, 1]
+
+
 def test_results_do_not_depend_on_partitioning(spark, small_tables):
     rows = {}
     for parts in ("3", "11"):
