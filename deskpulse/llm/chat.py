@@ -28,55 +28,48 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
     """One training text per conversation and participant, who speaks as the assistant.
 
     All other participants are users with their name, and system messages stay.
-    ``assistant_spans`` marks the characters (from start, before end) to learn from:
-    the participant's own messages with their end marks. Turns are numbered from 0;
-    each ``part_turns`` of them are a part with a row of its own, so a conversation of
-    any length is rendered whole without gathering it in one row. Every part is rendered
-    for all participants of the conversation and opens with the system messages of the
-    parts before it, each text once; ``n_turns`` does not count these.
+    Turns are numbered from 0. Each ``part_turns`` of them are rendered in a row of its own, for every
+    participant of the conversation, so that no row gathers a conversation of any length:
+    the texts of all parts, joined in order, are the rendering of the whole conversation.
+    ``assistant_spans`` marks the characters of the part's text (from start, before end) to
+    learn from: the participant's own messages with their end marks.
 
     Returns conv_id, part, speaker, n_turns, text, assistant_spans. A null role is the
     participant ``unknown``, a null text an empty message, turns without a number
-    form a part without a number, and exact repeats of a turn are rendered once.
-    Turns with the same number are ordered by role and text. A conversation with only
-    system messages or an empty table gives no rows; other columns are ignored.
+    form a last part without a number, and exact repeats of a turn are rendered once.
+    Turns with the same number are ordered by role and text. A turn without a ``conv_id`` is a
+    conversation of its own. A conversation with only system messages or an empty table
+    gives no rows; other columns are ignored.
     """
     turn = conversations["turn"].cast("long")
     role = F.regexp_replace(F.lower(F.trim(conversations["role"])), r"[\s<|>]+", "_")
+    message = F.struct(
+        turn.alias("turn"),
+        F.coalesce(F.when(role != "", role), F.lit(UNNAMED)).alias("role"),
+        escape(conversations["text"]).alias("text"),
+    )
     turns = conversations.select(
         conversations["conv_id"],
         F.floor(turn / part_turns).alias("part"),
-        F.struct(
-            turn.alias("turn"),
-            F.coalesce(F.when(role != "", role), F.lit(UNNAMED)).alias("role"),
-            escape(conversations["text"]).alias("text"),
-        ).alias("message"),
+        message.alias("message"),
+        F.when(conversations["conv_id"].isNull(), message).alias("alone"),
     )
-    parts = turns.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("message")).alias("messages"))
+    parts = turns.groupBy("conv_id", "part", "alone").agg(F.array_sort(F.collect_set("message")).alias("messages"))
     own = F.array_distinct(F.filter("messages.role", lambda name: name != SYSTEM))
-    system = F.transform(F.filter("messages", lambda m: m["role"] == SYSTEM), lambda m: m["text"])
-    parts = parts.withColumns({"own": own, "system": system})
-    # only conversations of several parts need what the other parts say
+    parts = parts.withColumn("own", own)
+    # Only conversations of several parts need the participants of the other parts.
     whole = (
-        parts.groupBy(F.col("conv_id").alias("whole_id"))
-        .agg(
-            F.count("*").alias("parts"),
-            F.array_distinct(F.flatten(F.collect_set("own"))).alias("everyone"),
-            F.array_sort(F.collect_list(F.when(F.size("system") > 0, F.struct("part", "system")))).alias("systems"),
-        )
+        parts.where("conv_id IS NOT NULL")
+        .groupBy(F.col("conv_id").alias("whole_id"))
+        .agg(F.count("*").alias("parts"), F.array_distinct(F.flatten(F.collect_set("own"))).alias("everyone"))
         .where("parts > 1")
     )
-    joined = parts.join(whole, F.col("conv_id").eqNullSafe(F.col("whole_id")), "left")
-    before = F.filter("systems", lambda s: s["part"].isNotNull() & F.coalesce(s["part"] < F.col("part"), F.lit(True)))
-    repeated = F.transform(
-        F.array_distinct(F.flatten(F.transform(before, lambda s: s["system"]))),
-        lambda text: F.struct(F.lit(None).cast("long"), F.lit(SYSTEM), text).cast("struct<turn:long,role:string,text:string>"),
-    )
+    joined = parts.join(whole, F.col("conv_id") == F.col("whole_id"), "left")
     seen = joined.select(
         "conv_id",
         "part",
         F.size("messages").cast("long").alias("n_turns"),
-        F.when(F.col("parts").isNull(), F.col("messages")).otherwise(F.concat(repeated, "messages")).alias("messages"),
+        "messages",
         F.explode(F.array_sort(F.coalesce("everyone", "own"))).alias("speaker"),
     )
     rendered = F.transform(

@@ -38,6 +38,9 @@ ASIDE_WORDS = frozenset(
     "contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promotion "
     "related replies search share sharing sidebar social sponsor sponsored subscribe".split()
 )
+COMMENT_WORDS = frozenset("comment comments commentlist disqus".split())
+# With these a name tells of a page or an article that may have comments, not of the comments.
+COMMENT_STATES = frozenset("no has with without open opened closed enabled disabled allow show hide".split())
 CONTENT_TAGS = ("article", "main")
 # Tags that an opening tag of the same kind closes, as in lists of paragraphs without end tags.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
@@ -146,13 +149,15 @@ def fold_repeats(parts: list[Node]) -> list[Node]:
 
 @dataclass
 class Opened:
-    """An open element: its tag, the place of its event, and the text and main text before it."""
+    """An open element: its tag, the place of its event, the text and main text before it, and what it is."""
 
     tag: str
     at: int
     text: int
     main: int
+    content: bool
     aside: bool
+    comment: bool
 
 
 def is_aside_name(name: str) -> bool:
@@ -161,6 +166,12 @@ def is_aside_name(name: str) -> bool:
     return all(part in ASIDE_WORDS for part in parts)
 
 
+def is_comment_name(name: str) -> bool:
+    """Whether a class, id or role names reader comments, as ``post-comments``, ``commentList`` and ``comment-12`` do."""
+    parts = {part.lower() for part in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+    return bool(parts & COMMENT_WORDS) and not parts & COMMENT_STATES
+
+
 def label_of(tag: str, marks: list[tuple[str, str]]) -> str:
     """The tag with its first class or id without digits, which would differ from page to page."""
     names = [name for kind, value in marks if kind != "role" for name in value.split()]
@@ -174,11 +185,12 @@ def events(page: str | None) -> list[tuple[str, str]]:
     Elements left open are closed where a browser would close them at the latest. In
     labels ``!`` marks what is beside the content. An element that holds most of the
     text in article and main elements, or of all text on a page without them, is never beside it.
+    Reader comments always are, however long, unless they enclose such an element or all text.
     """
     page = page or ""
     found: list[tuple[str, str]] = []
     stack: list[Opened] = []
-    asides: list[tuple[int, int, int, int]] = []
+    asides: list[tuple[int, int, int, int, bool]] = []
     at = text = main = within = 0
 
     def add_text(part: str) -> None:
@@ -190,12 +202,12 @@ def events(page: str | None) -> list[tuple[str, str]]:
     def close() -> None:
         nonlocal main, within
         opened = stack.pop()
-        if opened.tag in CONTENT_TAGS:
+        if opened.content:
             within -= 1
             if not within:
                 main += text - opened.text
         if opened.aside:
-            asides.append((opened.at, len(found), text - opened.text, main - opened.main))
+            asides.append((opened.at, len(found), text - opened.text, main - opened.main, opened.comment))
         found.append(("close", found[opened.at][1]))
 
     for token in TOKEN.finditer(page):
@@ -217,18 +229,25 @@ def events(page: str | None) -> list[tuple[str, str]]:
         if tag in SELF_CLOSING and stack and stack[-1].tag == tag:
             close()
         marks = [(name.lower(), a or b or c) for name, a, b, c in MARK.findall(token["attributes"] or "")]
-        aside = (tag in ASIDE_TAGS and not (tag == "header" and within)) or (
-            tag not in ("html", "body", *CONTENT_TAGS) and any(is_aside_name(name) for _, value in marks for name in value.split())
+        names = [name for _, value in marks for name in value.split()] if tag not in ("html", "body") else []
+        comment = any(map(is_comment_name, names))
+        aside = comment or (tag in ASIDE_TAGS and not (tag == "header" and within)) or (
+            tag not in CONTENT_TAGS and any(map(is_aside_name, names))
         )
-        stack.append(Opened(tag, len(found), text, main, aside))
-        within += tag in CONTENT_TAGS
+        content = tag in CONTENT_TAGS and not comment
+        stack.append(Opened(tag, len(found), text, main, content, aside, comment))
+        within += content
         found.append(("open", label_of(tag, marks)))
     if at < len(page):
         add_text(page[at:])
     while stack:
         close()
-    for start, end, own_text, own_main in asides:
-        if 2 * own_main <= main if main else 2 * own_text <= text:
+    for start, end, own_text, own_main, comment in asides:
+        if comment and not own_main:
+            beside = own_text < text
+        else:
+            beside = 2 * own_main <= main if main else 2 * own_text <= text
+        if beside:
             found[start] = ("open", found[start][1] + "!")
             found[end] = ("close", found[end][1] + "!")
     return found

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 BATCH_BYTES = 4 << 20
@@ -44,11 +45,13 @@ class Encoder:
     """
 
     def __init__(self, path: str):
+        self.cut: Callable[[str], Iterable[str]] = lambda text: [text]
         if path.endswith(".model"):
             import sentencepiece
 
             processor = sentencepiece.SentencePieceProcessor(model_file=path)
             self._encode = lambda text: np.asarray(processor.encode(text), dtype=np.uint32)
+            self._count = lambda texts: [len(ids) for ids in processor.encode(texts)]
             return
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
@@ -60,6 +63,7 @@ class Encoder:
             tokenizer.no_truncation()
             tokenizer.no_padding()
             self._encode = lambda text: np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+            self._count = lambda texts: [len(found.ids) for found in tokenizer.encode_batch(texts, add_special_tokens=False)]
             return
         import tiktoken
 
@@ -68,11 +72,56 @@ class Encoder:
         self._encode = lambda text: np.concatenate(
             [fast.encode_to_numpy(piece, allowed_special="all") for piece in pieces(text)]
         )
+        self.cut = pieces
+        # A special token parts two texts without changing their tokens, if none can begin within a text and end in the mark.
+        mark = next(iter(special), None)
+        if mark is None or any(mark[0] in token[1:] for token in special):
+            self._count = lambda texts: [len(fast.encode_to_numpy(text, allowed_special="all")) for text in texts]
+            return
+
+        def count(texts: list[str]) -> np.ndarray:
+            ids = fast.encode_to_numpy(mark.join([*texts, ""]), allowed_special="all")
+            marks = np.flatnonzero(ids == special[mark])
+            ends = marks[np.cumsum([text.count(mark) + 1 for text in texts]) - 1]
+            return np.diff(ends, prepend=-1) - 1
+
+        self._count = count
 
     def ids(self, text: str | None) -> np.ndarray:
         """The token ids of ``text`` as unsigned 32-bit numbers; none for a null or empty text."""
         return self._encode(text) if text else np.empty(0, np.uint32)
 
+    def counts(self, texts: Iterable[str | None], batch_bytes: int = BATCH_BYTES) -> np.ndarray:
+        """The number of tokens of each text, encoded in batches of about ``batch_bytes`` bytes.
+
+        Long texts are cut at safe boundaries where the vocabulary has them, so a batch may
+        hold many short texts or a part of a long one.
+        """
+        totals: list[int] = []
+        owners: list[int] = []
+        batch: list[str] = []
+        held = 0
+
+        def encode() -> None:
+            for owner, count in zip(owners, self._count(batch), strict=True):
+                totals[owner] += int(count)
+            owners.clear()
+            batch.clear()
+
+        for at, text in enumerate(texts):
+            totals.append(0)
+            for piece in self.cut(text) if text else ():
+                size = len(piece.encode())
+                if batch and held + size > batch_bytes:
+                    encode()
+                    held = 0
+                owners.append(at)
+                batch.append(piece)
+                held += size
+        if batch:
+            encode()
+        return np.array(totals, np.int64)
+
 
 def byte_ranks(settings: dict) -> dict[bytes, int] | None:
     """The vocabulary as byte strings, if it is plain byte-level and merges in the order of its ids."""
@@ -105,17 +154,6 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _by_bytes(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` that hold about ``limit`` bytes of text each, or one longer text."""
-    sizes = np.cumsum([len(text or "") for text in batch.column("text").to_pylist()])
-    start = 0
-    while start < batch.num_rows:
-        before = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, before + limit, side="right")))
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:
     """Count the UTF-8 bytes and tokens of every whole text.
 
@@ -126,20 +164,15 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
     """
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_path).ids
-        for whole in batches:
-            for batch in _by_bytes(whole, BATCH_BYTES):
-                texts = batch.column("text").to_pylist()
-                counts = np.fromiter((len(encode(text)) for text in texts), np.int64, len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id"),
-                        pa.array([len((text or "").encode()) for text in texts], pa.int64()),
-                        pa.array(counts),
-                        pa.array(counts > limit),
-                    ],
-                    names=["doc_id", "n_bytes", "n_tokens", "over_limit"],
-                )
+        count = encoder(tokenizer_path).counts
+        for batch in batches:
+            texts = batch.column("text")
+            counts = count(text.as_py() for text in texts)
+            n_bytes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), n_bytes, pa.array(counts), pa.array(counts > limit)],
+                names=["doc_id", "n_bytes", "n_tokens", "over_limit"],
+            )
 
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
     return rows.mapInArrow(lengths, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")

@@ -157,16 +157,44 @@ def test_articles_with_ids_of_their_own(spark):
     assert main_texts(spark, bodies) == [f"Text {k}\nMore {k}" for k in range(4)]
 
 
-def test_later_parts_have_all_participants_and_system_messages(spark):
+def rendering(turns: list[tuple], assistant: str) -> str:
+    """The whole conversation from one perspective, rendered in plain Python."""
+    heads = {assistant: "assistant", "system": "system"}
+    return "".join(f"<|start|>{heads.get(role, f'user name={role}')}\n{text}<|end|>\n" for _, _, role, text in turns)
+
+
+@pytest.mark.parametrize("n", [1, 64, 65, 1000])
+def test_joined_parts_are_the_whole_conversation(spark, n):
     # chat turns made up for the test
-    turns = [(1, 0, "system", "Be brief."), (1, 1, "cy", "Hi"), *[(1, k, "ab"[k % 2], f"m{k}") for k in range(2, 70)]]
+    turns = [(1, 0, "cy", "Hi"), *[(1, k, "system" if k % 50 == 7 else "ab"[k % 2], f"m{k}") for k in range(1, n)]]
     rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    found = {(r.part, r.speaker): r for r in chat.rotate_perspectives(rows).collect()}
-    assert set(found) == {(part, speaker) for part in (0, 1) for speaker in ("a", "b", "cy")}
-    assert all(r.text.startswith("<|start|>system\nBe brief.<|end|>\n") and r.text.count("Be brief.") == 1 for r in found.values())
-    late = found[1, "a"]
-    assert late.n_turns == 6 and [late.text[s.start : s.end] for s in late.assistant_spans] == [f"m{k}<|end|>\n" for k in (64, 66, 68)]
-    assert found[1, "cy"].assistant_spans == []
+    found = chat.rotate_perspectives(rows).orderBy("part").collect()
+    for speaker in {role for _, _, role, _ in turns} - {"system"}:
+        parts = [r for r in found if r.speaker == speaker]
+        assert [r.part for r in parts] == list(range((n + 63) // 64)) and sum(r.n_turns for r in parts) == n
+        assert "".join(r.text for r in parts) == rendering(turns, speaker)
+        learned = [r.text[s.start : s.end] for r in parts for s in r.assistant_spans]
+        assert learned == [f"{text}<|end|>\n" for _, _, role, text in turns if role == speaker]
+
+
+def test_turns_without_a_conversation_stay_apart(spark):
+    # chat turns made up for the test
+    turns = [(None, 0, "ann", "Hi"), (None, 0, "bob", "No"), (None, 70, "ann", "Bye"), (None, 0, "system", "x"), (1, 0, "ann", "Hi")]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = sorted((r.conv_id or 0, r.speaker, r.text) for r in chat.rotate_perspectives(rows).collect())
+    assert found == sorted((turn[0] or 0, turn[2], rendering([turn], turn[2])) for turn in turns if turn[2] != "system")
+
+
+@pytest.mark.parametrize("opening", [
+    "<div class='post-comments'>", "<div class='comment-list'>", "<div id='comments-12'>", "<article class='comment'>", "<section id=userComments>",
+])
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("inside", [True, False])
+def test_reader_comments_are_beside_the_main_text(spark, opening, tag, inside):
+    comments = f"{opening}<p>{'I liked this very much. ' * 9}</p></{opening[1:].split()[0]}>"
+    body = f"<{tag} class='comments-open'><p>The text</p>" + (f"{comments}</{tag}>" if inside else f"</{tag}>{comments}")
+    text = page(body)
+    assert extraction.extract(text, extraction.content_paths(extraction.page_expression(text))) == "The text"
 
 
 def test_equal_scores_go_to_the_smallest_ids(spark, monkeypatch):

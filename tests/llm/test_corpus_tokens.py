@@ -46,6 +46,21 @@ def test_cut_texts_keep_their_tokens(text, longest):
     assert [i for piece in cut for i in encoder.ids(piece).tolist()] == plain_ids(FILES[0], text)
 
 
+@pytest.mark.parametrize("name", FILES)
+@pytest.mark.parametrize("batch_bytes", [1, 100, 1 << 20])
+def test_batches_count_as_single_texts_do(name, batch_bytes):
+    texts = [None, *ODD, "<|endoftext|", ">", "end", "<|endoftext|>", "", " next"]
+    expected = [len(plain_ids(name, text)) if text else 0 for text in texts]
+    assert tokens.encoder(path(name)).counts(texts, batch_bytes).tolist() == expected
+
+
+def test_parts_of_long_texts_are_counted_together(monkeypatch):
+    encoder = tokens.encoder(path(FILES[0]))
+    monkeypatch.setattr(encoder, "cut", lambda text: tokens.pieces(text, 50))
+    texts = ["né so " * 300, "x", "<|endoftext|> y " * 40]
+    assert encoder.counts(texts, 200).tolist() == [len(plain_ids(FILES[0], text)) for text in texts]
+
+
 def test_counts(spark):
     rows = [(k, text, "x") for k, text in enumerate([None, *ODD])]
     docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, n_tokens string")
