@@ -59,12 +59,11 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
     parts = parts.withColumn("own", own)
     # Only conversations of several parts need the participants of the other parts.
     whole = (
-        parts.where("conv_id IS NOT NULL")
-        .groupBy(F.col("conv_id").alias("whole_id"))
+        parts.groupBy(F.col("conv_id").alias("whole_id"), "alone")
         .agg(F.count("*").alias("parts"), F.array_distinct(F.flatten(F.collect_set("own"))).alias("everyone"))
         .where("parts > 1")
     )
-    joined = parts.join(whole, F.col("conv_id") == F.col("whole_id"), "left")
+    joined = parts.join(whole, F.col("conv_id").eqNullSafe(F.col("whole_id")), "left")
     seen = joined.select(
         "conv_id",
         "part",
