@@ -13,7 +13,7 @@ from __future__ import annotations
 from datetime import date
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import as_date
@@ -97,9 +97,11 @@ def forecast_from_history(series: DataFrame, horizon_days: int = FORECAST_DAYS,
     )
     factors = factors.withColumn(
         "weekday_factor", F.when(F.col("weekday_factor").isNull() | F.isnan("weekday_factor"), 1.0).otherwise(F.col("weekday_factor"))
-    )
+    ).select(F.col("department").alias("_department"), F.col("weekday").alias("_weekday"), "weekday_factor")
+    # Calls of unknown agents have no department and are forecast as one series.
+    same_weekday = F.col("department").eqNullSafe(F.col("_department")) & (F.col("weekday") == F.col("_weekday"))
     recent = (
-        s.join(factors, ["department", "weekday"])
+        s.join(factors, same_weekday)
         .select(
             "department",
             "_last",
@@ -117,9 +119,7 @@ def forecast_from_history(series: DataFrame, horizon_days: int = FORECAST_DAYS,
     )
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(denom != 0, (F.col("n") * F.col("std") - F.col("st") * F.col("sd")) / denom).otherwise(0.0)
-    model = fit.select("department", "_last", slope.alias("slope")).join(
-        fit.select("department", "n", "st", "sd"), "department"
-    ).select(
+    model = fit.withColumn("slope", slope).select(
         "department", "_last", "slope", ((F.col("sd") - F.col("slope") * F.col("st")) / F.col("n")).alias("intercept")
     )
     days = model.select(
@@ -127,7 +127,7 @@ def forecast_from_history(series: DataFrame, horizon_days: int = FORECAST_DAYS,
     )
     return (
         days.withColumn("weekday", F.dayofweek("forecast_date"))
-        .join(factors, ["department", "weekday"], "left")
+        .join(factors, same_weekday, "left")
         .select(
             "department",
             "forecast_date",
@@ -207,6 +207,11 @@ def score_breach_risk(to_score: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def _has_known_outcome() -> Column:
+    """Finished tickets with a valid resolution time, from which breach rates are learned."""
+    return F.col("status").isin("RESOLVED", "CLOSED") & F.col("is_valid") & F.col("resolution_time_hrs").isNotNull()
+
+
 def sla_breach_risk(clean_tickets: DataFrame, roster: DataFrame, as_of: date | str | None = None) -> DataFrame:
     """Score open tickets with the breach probability learned from tickets already resolved.
 
@@ -215,8 +220,7 @@ def sla_breach_risk(clean_tickets: DataFrame, roster: DataFrame, as_of: date | s
     rows: tickets that are open or in progress, whatever their resolution time says.
     """
     tickets = _with_department(clean_tickets, roster)
-    done = F.col("status").isin("RESOLVED", "CLOSED")
-    labelled = tickets.where(done & F.col("is_valid") & F.col("resolution_time_hrs").isNotNull())
+    labelled = tickets.where(_has_known_outcome())
     if as_of is not None:
         labelled = labelled.where(F.col("ticket_date") < F.lit(as_date(as_of)))
     open_tickets = tickets.where(F.col("status").isin("OPEN", "IN PROGRESS"))
@@ -232,9 +236,7 @@ def sla_breach_risk(clean_tickets: DataFrame, roster: DataFrame, as_of: date | s
 
 def breach_model_brier(clean_tickets: DataFrame, roster: DataFrame, split: date | str) -> DataFrame:
     """Held-out check: Brier score of the model and of the overall base rate on tickets dated from ``split``."""
-    tickets = _with_department(clean_tickets, roster).where(
-        F.col("is_valid") & F.col("resolution_time_hrs").isNotNull()
-    )
+    tickets = _with_department(clean_tickets, roster).where(_has_known_outcome())
     train = tickets.where(F.col("ticket_date") < F.lit(as_date(split)))
     test = tickets.where(F.col("ticket_date") >= F.lit(as_date(split)))
     rates = breach_rates(train)

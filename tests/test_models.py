@@ -43,6 +43,15 @@ def test_smoothing_matches_recursion(spark, model):
     assert all((r["max"] - r["min"]).days + 1 == r["count"] for _, r in spans.iterrows())
 
 
+def test_calls_without_a_department_are_forecast_too(spark):
+    start = date(2024, 1, 1)
+    days = [(name, start + timedelta(days=k), 100 + k) for name in (None, "BILLING") for k in range(28)]
+    history = spark.createDataFrame(days, "department string, activity_date date, calls_offered bigint")
+    found = forecasting.forecast_from_history(history, horizon_days=7).collect()
+    by_department = {name: sorted((r.forecast_date, r.forecast_calls_offered) for r in found if r.department == name) for name in (None, "BILLING")}
+    assert len(by_department[None]) == 7 and by_department[None] == by_department["BILLING"]
+
+
 def test_volume_forecast_recovers_trend_and_weekdays(spark):
     # made-up history: 20 calls a day plus 0.5 a day of growth, doubled on Mondays
     start = date(2024, 1, 1)
