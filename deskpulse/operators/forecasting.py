@@ -27,6 +27,10 @@ HALF_LIFE_DAYS = 28
 FORECAST_DAYS = 28
 # Pseudo-counts pulling a sparse group's breach rate toward its parent group's rate.
 PRIOR_STRENGTH = 20.0
+# Ticket columns that the breach risk reads.
+RISK_COLUMNS = [
+    "raw_id", "source_ticket_id", "agent_id", "ticket_date", "priority", "status", "resolution_time_hrs", "is_sla_met", "is_valid",
+]
 
 
 def daily_calls_by_department(act: DataFrame) -> DataFrame:
