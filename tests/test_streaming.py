@@ -67,6 +67,19 @@ def test_call_landing_and_upsert_survive_a_restart(spark, base):
     assert [r.calls_offered for r in upserts.read_current_calls(wh).where("agent_id = 1").collect()] == [60]
 
 
+def test_a_limit_in_bytes_takes_many_small_files_in_one_batch(spark, base):
+    folder, batches = os.path.join(base, "landing"), {}
+    call_rows(spark, [{"raw_id": i} for i in range(6)]).repartition(6, "raw_id").write.json(folder)
+    files = [name for name in os.listdir(folder) if name.startswith("part-")]
+    for limit in (1, 1 << 30):
+        seen = batches[limit] = []
+        stream = landing.call_file_stream(spark, folder, max_bytes_per_trigger=limit)
+        writer = stream.writeStream.foreachBatch(lambda batch, _id, seen=seen: seen.append(batch.count()))
+        _run(writer.option("checkpointLocation", os.path.join(base, f"ck-{limit}")).trigger(availableNow=True).start())
+    assert len(files) > 1 and len(batches[1]) == len(files)
+    assert batches[1 << 30] == [6] and sum(batches[1]) == 6
+
+
 def test_ticket_text_round_trips_through_csv(spark, base):
     # made-up ticket text with commas, quotes, a line break, padding and an empty value
     odd = 'Printer "jam", then\na  reboot ' + "x" * 3000
