@@ -11,6 +11,7 @@ from deskpulse.operators import cleaning, quality
 from deskpulse.plans import jobs, loads
 from deskpulse.sources import warehouse as storage
 from deskpulse.sources.warehouse import Warehouse
+from deskpulse.streaming import upserts
 
 
 def _plan(df) -> str:
@@ -52,6 +53,18 @@ def test_landed_files_are_stored_without_a_shuffle(spark, tmp_path, monkeypatch)
     assert sorted(r.raw_id for r in loads.read_raw(wh, "ticket_feed").collect()) == [1, 2, 3, 4]
 
 
+def test_a_batch_of_ticket_versions_is_stored_without_a_shuffle(spark, tmp_path, monkeypatch):
+    wh, shuffled = Warehouse(spark, str(tmp_path / "wh")), []
+    rebalanced = storage._rebalanced
+    monkeypatch.setattr(storage, "_rebalanced", lambda df, by: shuffled.append(by) or rebalanced(df, by))
+    for _ in range(2):  # the second time is a replay
+        upserts.store_ticket_versions(wh, _tickets(spark).repartition(3), "a-0")
+    assert shuffled == []
+    assert sorted(r.raw_id for r in wh.read("clean", upserts.TICKET_VERSIONS).collect()) == [1, 2, 3, 4]
+    upserts.store_ticket_versions(wh, _tickets(spark).limit(0), "a-0")
+    assert wh.read("clean", upserts.TICKET_VERSIONS, "raw_id bigint, batch string").count() == 0
+
+
 def test_clean_ticket_versions_are_shuffled_once_when_stored(spark, tmp_path, monkeypatch):
     wh, plans = Warehouse(spark, str(tmp_path / "wh")), []
     append = Warehouse.append_by_day
