@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import roster_rows, ticket_rows, utc
+from conftest import call_rows, roster_rows, ticket_rows, utc
 from pyspark.sql import functions as F
 
 from deskpulse.operators import cleaning, quality
@@ -91,3 +91,13 @@ def test_repeated_keys_are_counted_after_the_shuffle(spark):
     audit = quality.feed_constraint_audit(calls, feed, roster, cleaning.clean_roster(roster, "2024-07-01"))
     assert "REPARTITION_BY_COL" in _plan(audit)
     assert {r.rule: r.violations for r in audit.collect()}["tickets_id_unique"] == 1
+
+
+def test_unique_keys_are_not_collected_in_a_table_of_counts(spark):
+    feed = ticket_rows(spark, [{"ticket_id": ticket} for ticket in ("T1", "T1", "T1", "T2", "T2", "T3", None, None)])
+    calls = call_rows(spark, [{"agent_id": agent} for agent in ("1", "1", "2")])
+    roster = roster_rows(spark, [{"employee_id": "101"}])
+    audit = quality.feed_constraint_audit(calls, feed, roster, cleaning.clean_roster(roster, "2024-07-01"))
+    assert "HashAggregate(keys=[source_ticket_id" not in _plan(audit)
+    found = {r.rule: r.violations for r in audit.collect()}
+    assert (found["tickets_id_unique"], found["calls_agent_day_unique"], found["roster_id_unique"]) == (2, 1, 0)
