@@ -72,6 +72,16 @@ def log_likelihoods(counts: np.ndarray) -> np.ndarray:
     return np.log(np.concatenate([smooth, even])).T.astype(np.float32)
 
 
+def text_scores(texts: pa.Array, table: np.ndarray) -> tuple[list[int], list[list[float]]]:
+    """Number of letters and log likelihoods of each text; the trigrams of only one text are held at a time."""
+    letters, scores = [], []
+    for text in texts:
+        trigrams = letter_trigrams(text.as_py())
+        letters.append(len(trigrams))
+        scores.append((table[trigrams].sum(axis=0, dtype=float) * TEXT_WEIGHT).tolist())
+    return letters, scores
+
+
 def score_texts(records: DataFrame, table: np.ndarray) -> DataFrame:
     """Replace each text by its number of letters and its log likelihood in each language."""
     shared = records.sparkSession.sparkContext.broadcast(table)
@@ -79,11 +89,10 @@ def score_texts(records: DataFrame, table: np.ndarray) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trigrams = [letter_trigrams(text.as_py()) for text in batch.column("text")]
-            sums = [(shared.value[t].sum(axis=0, dtype=float) * TEXT_WEIGHT).tolist() for t in trigrams]
+            letters, scores = text_scores(batch.column("text"), shared.value)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(name) for name in kept]
-                + [pa.array([len(t) for t in trigrams], pa.int64()), pa.array(sums, pa.list_(pa.float64()))],
+                + [pa.array(letters, pa.int64()), pa.array(scores, pa.list_(pa.float64()))],
                 names=[*kept, "letters", "text_scores"],
             )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.sources.warehouse import shared_dir
 
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 50_000
 # Size of the map that spares most texts a shuffle: 8 MB, whatever the number of documents.
 FILTER_BITS = 1 << 26
 

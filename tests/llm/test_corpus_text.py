@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from deskpulse.llm import decontamination, language, licences, near_duplicates, quality
@@ -185,3 +188,16 @@ def test_licence_lines_of_the_documents(spark):
     texts = {k: "\n".join([" ".join(prose(k, 50)), line, " ".join(prose(k + 9, 50))]) for k, line in enumerate(lines)}
     found = {r.doc_id: r.families for r in licences.scan_licences(documents(spark, texts)).collect()}
     assert found == {k: [family] for k, family in enumerate(lines.values())}
+
+
+def test_scoring_a_batch_holds_one_text_at_a_time():
+    texts = pa.array([" ".join(prose(seed, 1000)) for seed in range(500)])
+    table = np.ones((1 << language.BITS, 5), np.float32)
+    language.text_scores(texts[:1], table)
+    tracemalloc.start()
+    letters, scores = language.text_scores(texts, table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(letters) == len(scores) == 500
+    assert scores[0] == pytest.approx([letters[0] * language.TEXT_WEIGHT] * 5)
+    assert peak < 1_000_000
