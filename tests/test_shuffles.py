@@ -53,6 +53,33 @@ def test_landed_files_are_stored_without_a_shuffle(spark, tmp_path, monkeypatch)
     assert sorted(r.raw_id for r in loads.read_raw(wh, "ticket_feed").collect()) == [1, 2, 3, 4]
 
 
+def _last_write(spark) -> str:
+    """Plan of the last statement that wrote files."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(10_000)
+    done = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [done.apply(i).physicalPlanDescription() for i in range(done.size())]
+    return [plan for plan in plans if "InsertIntoHadoopFsRelationCommand" in plan][-1]
+
+
+def test_rows_are_not_sorted_by_partition_before_they_are_stored(spark, tmp_path):
+    wh, setting = Warehouse(spark, str(tmp_path / "wh")), "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    days = spark.range(100).selectExpr("id", "date_add(DATE'2024-01-01', CAST(id % 50 AS INT)) AS day")
+    wanted = sorted({r.day for r in days.collect()})
+    writes = [
+        lambda: wh.append(days, "raw", "a", ["day"]),
+        lambda: wh.append_by_day(days, "raw", "b", "day"),
+        lambda: wh.replace_partitions(days, "raw", "c", "day", wanted),
+        lambda: wh.overwrite_partitions(days, "raw", "d", ["day"]),
+    ]
+    for table, write in zip("abcd", writes, strict=True):
+        write()
+        assert "Sort" not in _last_write(spark)
+        # 50 partitions are more than a task keeps open, and all rows are there
+        assert sorted(map(tuple, wh.read("raw", table).select("id", "day").collect())) == sorted(map(tuple, days.collect()))
+    assert spark.conf.get(setting) == before
+
+
 def test_a_batch_of_ticket_versions_is_stored_without_a_shuffle(spark, tmp_path, monkeypatch):
     wh, shuffled = Warehouse(spark, str(tmp_path / "wh")), []
     rebalanced = storage._rebalanced
