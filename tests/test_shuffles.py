@@ -128,3 +128,14 @@ def test_unique_keys_are_not_collected_in_a_table_of_counts(spark):
     assert "HashAggregate(keys=[source_ticket_id" not in _plan(audit)
     found = {r.rule: r.violations for r in audit.collect()}
     assert (found["tickets_id_unique"], found["calls_agent_day_unique"], found["roster_id_unique"]) == (2, 1, 0)
+
+
+def test_tickets_sent_once_are_not_shuffled_to_find_the_latest_versions(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    loads.write_clean_tickets(wh, _tickets(spark))
+    for words in (cleaning.RESENT_WORDS, 1):  # with one word, tickets share bits
+        monkeypatch.setattr(cleaning, "RESENT_WORDS", words)
+        current = loads.current_clean_tickets(wh)
+        once, again = (current._jdf.queryExecution().optimizedPlan().children().apply(i).toString() for i in (0, 1))
+        assert "_later" in again and "_later" not in once
+        assert {r.raw_id for r in current.collect()} == {2, 3, 4}
