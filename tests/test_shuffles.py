@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from conftest import call_rows, roster_rows, ticket_rows, utc
 from pyspark.sql import functions as F
 
 from deskpulse.operators import cleaning, quality
 from deskpulse.plans import jobs, loads
+from deskpulse.plans.ticket_table import TicketTable
 from deskpulse.sources import warehouse as storage
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming import upserts
@@ -139,3 +141,13 @@ def test_tickets_sent_once_are_not_shuffled_to_find_the_latest_versions(spark, t
         once, again = (current._jdf.queryExecution().optimizedPlan().children().apply(i).toString() for i in (0, 1))
         assert "_later" in again and "_later" not in once
         assert {r.raw_id for r in current.collect()} == {2, 3, 4}
+
+
+def test_tickets_of_a_date_are_found_without_sorting_the_versions_of_all(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    moved = ticket_rows(spark, [{"raw_id": 5, "ticket_id": "T2", "ticket_date": "2024-01-06", "loaded_at": utc(2024, 1, 7, 6)}])
+    loads.write_clean_tickets(wh, _tickets(spark).unionByName(moved))
+    current = TicketTable(wh).current_on([date(2024, 1, 4)])
+    assert "SortAggregate" not in _plan(current)
+    assert {r.raw_id for r in current.collect()} == {2, 4}
+    assert {r.raw_id for r in TicketTable(wh).current_on([date(2024, 1, 6)]).collect()} == {5}
